@@ -240,3 +240,28 @@ def health_timeline(pos: DataFrame, start: int, end: int, tick_s: int = 300) ->
     tl = tl.withColumn("all_healthy", F.col("producer_active") & F.col("data_fresh") & (F.col("total_records") > 0))
     return tl.select("tick_ts", "total_records", "data_age", "data_fresh", "recent_records", "producer_active",
                      "expired_rows", "all_healthy")
+
+
+def path_exists(spark, path: str) -> bool:
+    """Whether ``path`` exists on its file system (a metadata call, no data read)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def table_health(spark, path: str, as_of: int, reader=None) -> DataFrame:
+    """Whether the positions table at ``path`` exists, its size, newest event and age.
+
+    A missing table gives ``table_exists`` false, 0 rows and NULLs; an empty
+    one gives NULL ``latest_ts`` and the no-data age.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame(
+            [(False, 0, None, None)],
+            "table_exists boolean, total_records bigint, latest_ts bigint, data_age bigint")
+    from ..sources.tables import read_positions
+    pos = (reader or read_positions)(spark, path)
+    agg = pos.agg(F.count(F.lit(1)).alias("total_records"), F.max("ts_unix").alias("latest_ts"))
+    age = F.coalesce(F.lit(int(as_of)) - F.col("latest_ts"), F.lit(NO_DATA_AGE).cast("long"))
+    return agg.select(F.lit(True).alias("table_exists"), "total_records", "latest_ts", age.alias("data_age"))

@@ -234,3 +234,11 @@ def fleet_current_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fleet_coverage_footprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status.fleet_coverage_footprints(_pos(spark, tables_dir))
+
+
+def table_health(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    from ..sources.tables import table_path
+    path = table_path(tables_dir, "positions")
+    if as_of is None and health.path_exists(spark, path):
+        as_of = replay_as_of(_pos(spark, tables_dir))
+    return health.table_health(spark, path, 0 if as_of is None else as_of)
