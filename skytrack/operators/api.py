@@ -31,7 +31,7 @@ def _coordinate(v: Column) -> Column:
     kind = F.schema_of_variant(v)
     text = F.variant_get(v, "$", "string")
     return (F.when(kind.isin(*_NUMERIC_TYPES) | kind.startswith("DECIMAL"), F.variant_get(v, "$", "double"))
-            .when((kind == "STRING") & text.rlike(_DECIMAL_TEXT), F.trim(text, " \t\n\r\f\u000b").cast("double")))
+            .when((kind == "STRING") & text.rlike(_DECIMAL_TEXT), F.trim(text, F.lit(" \t\n\r\f\u000b")).cast("double")))
 
 
 def normalize_api_payload(payloads: DataFrame, altitude: float = DEFAULT_ALTITUDE_KM,

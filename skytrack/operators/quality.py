@@ -78,5 +78,5 @@ def new_positions(incoming: DataFrame, stored: DataFrame, key: str = "record_id"
     if prune_days and "event_day" in stored.columns:
         inc = incoming.withColumn("event_day", event_day("ts_unix"))
         st = stored.select("event_day", key)
-        return inc.join(st, ["event_day", key], "left_anti").drop("event_day")
-    return incoming.join(stored.select(key), key, "left_anti")
+        return inc.join(st, ["event_day", key], "left_anti").select(*incoming.columns)
+    return incoming.join(stored.select(key), key, "left_anti").select(*incoming.columns)

@@ -21,3 +21,8 @@ def replay_as_of(pos: DataFrame) -> int:
            .agg(F.max("ts_unix")).first())
     newest = row[0] if row and row[0] is not None else 0
     return int(newest) + REPLAY_LAG_S
+
+
+def log_replay_time(log: DataFrame):
+    """The newest arrival time in a message log (one small aggregate)."""
+    return log.agg(F.max("log_ts")).first()[0]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 
-from . import analytics
+from . import analytics, messages
 
 
 def _public_jobs(*modules):
@@ -16,4 +16,4 @@ def _public_jobs(*modules):
     return jobs
 
 
-JOBS = _public_jobs(analytics)
+JOBS = _public_jobs(analytics, messages)

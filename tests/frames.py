@@ -49,8 +49,18 @@ def normalized(rows, places=6):
     return sorted(out, key=lambda r: tuple((x is None, repr(x)) for x in r))
 
 
+def micros_for_timestamps(df):
+    """Timestamp columns as epoch microseconds, computed in Spark, so instants
+    beyond year 9999 can be collected."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+    return df.select([F.unix_micros(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.TimestampType)
+                      else F.col(f.name) for f in df.schema.fields])
+
+
 def assert_same(spark_df, duck_rel_rows, duck_cols, places=6, ordered=False):
     """Spark rows equal DuckDB rows as multisets (floats rounded to ``places``)."""
+    spark_df = micros_for_timestamps(spark_df)
     cols = spark_df.columns
     assert [c.lower() for c in cols] == [c.lower() for c in duck_cols], (cols, duck_cols)
     s_rows = [tuple(r) for r in spark_df.collect()]

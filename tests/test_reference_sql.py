@@ -19,5 +19,10 @@ ORDERED = {"hourly_stats", "recent_positions"}
 def test_job_matches_reference_sql(spark, sf001, name):
     job = registry.JOBS[name]
     sql = open(os.path.join(SQL_DIR, f"{name}.sql")).read()
-    rel = duck(sf001).sql(sql)
-    assert_same(job(spark, sf001), rel.fetchall(), rel.columns, ordered=name in ORDERED)
+    con = duck(sf001)
+    rel = con.sql(sql)
+    # Timestamps as epoch microseconds on both sides: instants beyond year 9999 are valid results.
+    cols = [f'epoch_us("{c}") AS "{c}"' if str(t).startswith("TIMESTAMP") else f'"{c}"'
+            for c, t in zip(rel.columns, rel.types)]
+    rows = con.sql(f"SELECT {', '.join(cols)} FROM ({sql})").fetchall()
+    assert_same(job(spark, sf001), rows, rel.columns, ordered=name in ORDERED)
