@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.files import path_exists
+
 NO_DATA_AGE = 999999          # age reported when there is no row at all
 FRESH_S = 15                  # newest fix must be younger than this
 ACTIVE_S = 60                 # activity window
@@ -242,14 +244,6 @@ def health_timeline(pos: DataFrame, start: int, end: int, tick_s: int = 300) ->
                      "expired_rows", "all_healthy")
 
 
-def path_exists(spark, path: str) -> bool:
-    """Whether ``path`` exists on its file system (a metadata call, no data read)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def table_health(spark, path: str, as_of: int, reader=None) -> DataFrame:
     """Whether the positions table at ``path`` exists, its size, newest event and age.
 

@@ -237,8 +237,9 @@ def fleet_coverage_footprints(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def table_health(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    from ..sources.files import path_exists
     from ..sources.tables import table_path
     path = table_path(tables_dir, "positions")
-    if as_of is None and health.path_exists(spark, path):
+    if as_of is None and path_exists(spark, path):
         as_of = replay_as_of(_pos(spark, tables_dir))
     return health.table_health(spark, path, 0 if as_of is None else as_of)

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import inspect
 
-from . import analytics, messages
+from . import analytics, messages, store, streams
 
 
 def _public_jobs(*modules):
     jobs = {}
     for m in modules:
         for name, fn in inspect.getmembers(m, inspect.isfunction):
-            if fn.__module__ == m.__name__ and not name.startswith("_"):
+            params = list(inspect.signature(fn).parameters)
+            if (fn.__module__ == m.__name__ and not name.startswith("_")
+                    and params[:2] == ["spark", "tables_dir"]):
                 jobs[name] = fn
     return jobs
 
 
-JOBS = _public_jobs(analytics, messages)
+JOBS = _public_jobs(analytics, messages, store, streams)

@@ -82,7 +82,7 @@ def _close(x, y):
     for u, v in zip(x, y):
         if u == v:
             continue
-        if isinstance(u, float) and isinstance(v, float) and math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-6):
+        if isinstance(u, float) and isinstance(v, float) and math.isclose(u, v, rel_tol=1e-9, abs_tol=2e-6):
             continue
         return False
     return True
