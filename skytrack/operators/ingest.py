@@ -44,14 +44,17 @@ class IngestPlan:
     new_rows: DataFrame
 
 
-def plan_ingest(log: DataFrame, stored: DataFrame, ingested_at=None, prune_days: bool = True) -> IngestPlan:
+def plan_ingest(log: DataFrame, stored: DataFrame, ingested_at=None, prune_days: bool = True,
+                classified: DataFrame | None = None) -> IngestPlan:
     """Split a batch of log rows into rejects and the new position rows to append.
 
     Among accepted rows only the earliest arrival of each key counts (least
     ``log_ts``, then ``log_offset``), and only if the stored table lacks the
-    key. Persist ``classified`` when more than one part is used.
+    key. Persist ``classified`` when more than one part is used; pass an
+    already classified (and persisted) batch as ``classified`` to reuse it.
     """
-    classified = classify(log, ingested_at)
+    if classified is None:
+        classified = classify(log, ingested_at)
     rejected = classified.filter("NOT accepted").select(*QUARANTINE_COLUMNS)
     accepted = classified.filter("accepted").select("log_ts", "log_offset", *POSITIONS_COLUMNS)
     firsts = quality.dedup_positions(accepted)

@@ -91,3 +91,37 @@ def normalize_api_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def api_poll_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api.api_poll_outcomes(api.normalize_api_payload(api_payloads_table(spark, tables_dir)))
+
+
+def republish_positions(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Publish every stored position as a keyed JSON message, and return the
+    messages with their ``record_id``.
+
+    ``target`` is the message log (a file log folder; defaults to a new folder
+    under the session's checkpoint root).
+    """
+    from ..session import work_dir
+    from ..sources.message_log import publish
+    out = messages.positions_to_messages(positions_table(spark, tables_dir))
+    publish(out.select("msg_key", "msg_value"), target or work_dir(spark, "republished-log"))
+    return out
+
+
+def publish_api_fixes(spark: SparkSession, tables_dir: str, target: str | None = None,
+                      name: str | None = None) -> DataFrame:
+    """Publish accepted API polls to the message log and return the published
+    rows (poll id, key text and the eight message fields).
+
+    ``target`` is the message log (a file log folder; defaults to a new folder
+    under the session's checkpoint root). Rejected polls publish nothing.
+    """
+    from pyspark import StorageLevel
+
+    from ..session import work_dir
+    from ..sources.message_log import publish
+    fixes = api.api_fixes(api.normalize_api_payload(api_payloads_table(spark, tables_dir)), name)
+    fixes = fixes.persist(StorageLevel.MEMORY_AND_DISK)
+    publish(fixes.select(F.encode("msg_key", "UTF-8").alias("msg_key"), "msg_value"),
+            target or work_dir(spark, "api-fixes-log"))
+    return fixes.select("poll_id", "msg_key", "name", "id", "latitude", "longitude", "altitude", "velocity",
+                        "timestamp", "visibility")

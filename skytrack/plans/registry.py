@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 
-from . import analytics, messages, store, streams
+from . import analytics, messages, models, store, streams
 
 
 def _public_jobs(*modules):
@@ -18,4 +18,4 @@ def _public_jobs(*modules):
     return jobs
 
 
-JOBS = _public_jobs(analytics, messages, store, streams)
+JOBS = _public_jobs(analytics, messages, models, store, streams)

@@ -22,6 +22,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.keys import event_day
 from ..schema import POSITIONS_COLUMNS, POSITIONS_SCHEMA
@@ -87,10 +88,24 @@ class PositionStore:
         path = self.current()
         if path is None:
             raise FileNotFoundError(f"no committed snapshot under {self.root}")
-        schema = POSITIONS_SCHEMA.add("event_day", "long")
+        schema = T.StructType(POSITIONS_SCHEMA.fields + [T.StructField("event_day", T.LongType())])
         df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
         return df if with_day else df.select(*POSITIONS_COLUMNS)
 
+    def read_days(self, days) -> DataFrame:
+        """Rows of the given event days only (ten columns plus ``event_day``),
+        listing nothing but those day folders."""
+        path = self.current()
+        if path is None:
+            raise FileNotFoundError(f"no committed snapshot under {self.root}")
+        fs, root = _fs(self.spark, path)
+        present = {st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()}
+        wanted = [f"{path}/event_day={d}" for d in sorted(set(days)) if f"event_day={d}" in present]
+        schema = T.StructType(POSITIONS_SCHEMA.fields + [T.StructField("event_day", T.LongType())])
+        if not wanted:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", path).parquet(*wanted)
+
     def create(self, rows: DataFrame, max_records_per_file: int = 1_000_000) -> str:
         """Write ``rows`` as a new snapshot (the first one, or a full replacement)."""
         path = self._next_path()
