@@ -47,16 +47,26 @@ def is_json_object(text: Column) -> Column:
     return text.isNotNull() & F.json_object_keys(text).isNotNull()
 
 
-def decode_fix(text: Column) -> Column:
-    """Struct of the eight message fields plus ``malformed``."""
-    parsed = F.from_json(text, _PARSE_SCHEMA, JSON_OPTIONS)
-    ok = is_json_object(text)
+def parse_fix(text: Column) -> list[Column]:
+    """The parse step of decoding: ``_parsed`` (typed struct) and ``_ok``.
+
+    Select these first and extract fields with :func:`fix_fields` in a second
+    projection, so each value is parsed once rather than once per field.
+    """
+    return [F.from_json(text, _PARSE_SCHEMA, JSON_OPTIONS).alias("_parsed"), is_json_object(text).alias("_ok")]
+
+
+def fix_fields(parsed: Column | None = None, ok: Column | None = None) -> list[Column]:
+    """The eight message fields plus ``malformed`` from the parse step's
+    columns (``_parsed`` and ``_ok`` unless given)."""
+    parsed = F.col("_parsed") if parsed is None else parsed
+    ok = F.col("_ok") if ok is None else ok
     fields = []
     for name, _ in MESSAGE_FIELDS:
         raw = parsed.getField(name)
         value = _text_only(raw) if name in _TEXT_FIELDS else raw
         fields.append(F.when(ok, value).alias(name))
-    return F.struct(*fields, (~ok).alias("malformed"))
+    return fields + [(~ok).alias("malformed")]
 
 
 def encode_fix(*cols: Column) -> Column:

@@ -26,11 +26,14 @@ _DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def _coordinate(v: Column) -> Column:
-    """A JSON number, or text holding a decimal number; NULL for anything else."""
-    kind = F.schema_of_variant(v)
-    text = F.variant_get(v, "$", "string")
-    return (F.when(kind.isin(*_NUMERIC_TYPES) | kind.startswith("DECIMAL"), F.variant_get(v, "$", "double"))
+def _coordinate(prefix: str) -> Column:
+    """A JSON number, or text holding a decimal number; NULL for anything else.
+
+    Reads the ``<prefix>_kind``, ``<prefix>_text`` and ``<prefix>_num``
+    columns of the parse step.
+    """
+    kind, text = F.col(f"{prefix}_kind"), F.col(f"{prefix}_text")
+    return (F.when(kind.isin(*_NUMERIC_TYPES) | kind.startswith("DECIMAL"), F.col(f"{prefix}_num"))
             .when((kind == "STRING") & text.rlike(_DECIMAL_TEXT), F.trim(text, F.lit(" \t\n\r\f\u000b")).cast("double")))
 
 
@@ -44,13 +47,22 @@ def normalize_api_payload(payloads: DataFrame, altitude: float = DEFAULT_ALTITUD
     default measurements; rejected rows get NULL there and nothing invented.
     """
     body = F.col("body")
-    parsed = F.from_json(body, _BODY_SCHEMA, JSON_OPTIONS)
-    ok = is_json_object(body)
-    lat = F.when(ok, _coordinate(parsed["position"]["latitude"]))
-    lon = F.when(ok, _coordinate(parsed["position"]["longitude"]))
-    ts = F.when(ok, parsed["timestamp"])
-    df = payloads.select("poll_id", "object_id", "polled_at", "http_status",
-                         lat.alias("latitude"), lon.alias("longitude"), ts.alias("timestamp"))
+    # One parse per body, behind a one-row generator so later filters are not
+    # pushed down with the parse inlined into each of their terms.
+    parse = F.struct(F.from_json(body, _BODY_SCHEMA, JSON_OPTIONS).alias("_p"), is_json_object(body).alias("_ok"))
+    step = payloads.select("poll_id", "object_id", "polled_at", "http_status", F.inline(F.array(parse)))
+    step = step.select("poll_id", "object_id", "polled_at", "http_status", "_ok",
+                       F.col("_p.position.latitude").alias("_lat"), F.col("_p.position.longitude").alias("_lon"),
+                       F.col("_p.timestamp").alias("_ts"))
+    step = step.select("poll_id", "object_id", "polled_at", "http_status", "_ok", "_ts",
+                       F.schema_of_variant("_lat").alias("_lat_kind"), F.try_variant_get("_lat", "$", "string").alias("_lat_text"),
+                       F.try_variant_get("_lat", "$", "double").alias("_lat_num"),
+                       F.schema_of_variant("_lon").alias("_lon_kind"), F.try_variant_get("_lon", "$", "string").alias("_lon_text"),
+                       F.try_variant_get("_lon", "$", "double").alias("_lon_num"))
+    df = step.select("poll_id", "object_id", "polled_at", "http_status",
+                     F.when(F.col("_ok"), _coordinate("_lat")).alias("latitude"),
+                     F.when(F.col("_ok"), _coordinate("_lon")).alias("longitude"),
+                     F.when(F.col("_ok"), F.col("_ts")).alias("timestamp"))
     accepted = ((F.col("http_status") == 200) & F.col("latitude").isNotNull()
                 & F.col("longitude").isNotNull() & F.col("timestamp").isNotNull())
     df = df.withColumn("accepted", accepted)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json_codec import decode_fix, encode_fix, encode_key
+from ..functions.json_codec import encode_fix, encode_key, fix_fields, parse_fix
 from ..functions.keys import event_time, record_key
 from ..schema import MESSAGE_COLUMNS
 
@@ -15,13 +15,26 @@ from ..schema import MESSAGE_COLUMNS
 ARRIVAL_ORDER = ("log_ts", "log_offset")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the session's default parallelism when it arrives in
+    fewer splits (a few large row groups), so per-row parsing uses every
+    core. Inputs that already have enough splits are left as they are."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def decode_messages(log: DataFrame, keep=("log_offset",)) -> DataFrame:
     """Parse each message value into the eight fields plus ``malformed``.
 
     ``keep`` lists log columns carried through unchanged (the offset by default).
     """
-    decoded = decode_fix(F.col("msg_value").cast("string")).alias("m")
-    return log.select(*keep, decoded).select(*keep, *[f"m.{c}" for c in MESSAGE_COLUMNS], "m.malformed")
+    # The parse result comes out of a one-row generator: filters on decoded
+    # fields then stay above it instead of being pushed down with the parse
+    # inlined into every field they test.
+    parsed = spread(log).select(*keep, F.inline(F.array(F.struct(*parse_fix(F.col("msg_value").cast("string"))))))
+    return parsed.select(*keep, *fix_fields())
 
 
 def message_record_keys(decoded: DataFrame) -> DataFrame:
