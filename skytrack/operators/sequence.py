@@ -16,14 +16,6 @@ from ..functions.geo import lon_jump
 from ..functions.keys import event_day
 
 
-def _eq_null_safe(left: DataFrame, right: DataFrame, keys) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def with_previous(df: DataFrame, cols, key: str = "id", order=("ts_unix", "record_id"),
                   bucket: Column | None = None) -> DataFrame:
     """Add ``prev_<col>`` for each of ``cols``: the value on the previous row of
@@ -31,30 +23,35 @@ def with_previous(df: DataFrame, cols, key: str = "id", order=("ts_unix", "recor
 
     ``bucket`` splits each object's rows into ordered chunks (default: the UTC
     event day of ``ts_unix``); it must be non-decreasing along ``order``.
+
+    One scan and one shuffle of the rows: they are windowed per (key, bucket);
+    the last row of each bucket (found with ``lead`` in the same window) is
+    shifted to the object's next bucket in a small per-bucket table, which is
+    joined back on the same (key, bucket) partitioning, so the rows are not
+    shuffled again. A NULL key is one group, carried by a non-NULL surrogate.
     """
     cols = list(cols)
     order_cols = [F.col(c) for c in order]
     b = bucket if bucket is not None else event_day(order[0])
-    base = df.withColumn("_bucket", b)
-    w = Window.partitionBy(key, "_bucket").orderBy(*order_cols)
-    inner = base.withColumn("_pos", F.row_number().over(w))
+    base = (df.withColumn("_bucket", b)
+            .withColumn("_k", F.coalesce(F.col(key), F.lit(0).cast(df.schema[key].dataType)))
+            .withColumn("_knull", F.col(key).isNull()))
+    parts = ["_k", "_knull", "_bucket"]
+    w = Window.partitionBy(*parts).orderBy(*order_cols)
+    inner = base.withColumn("_first", F.lag(F.lit(1)).over(w).isNull()) \
+        .withColumn("_last", F.lead(F.lit(1)).over(w).isNull())
     for c in cols:
         inner = inner.withColumn(f"prev_{c}", F.lag(c).over(w))
 
-    # Last row of every (key, bucket), then carried to the object's next bucket.
-    last = (base.groupBy(key, "_bucket")
-            .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order_cols)).alias("_last")))
-    carry_w = Window.partitionBy(key).orderBy("_bucket")
-    carry = (last.withColumn("_carry", F.lag("_last").over(carry_w))
-             .select(F.col(key).alias("_ck"), F.col("_bucket").alias("_cb"), "_carry"))
+    # One row per (key, bucket): its last values, moved to the next bucket.
+    last = inner.filter("_last").select(*parts, F.struct(*[F.col(c) for c in cols]).alias("_vals"))
+    carry_w = Window.partitionBy("_k", "_knull").orderBy("_bucket")
+    carry = last.select(*parts, F.lag("_vals").over(carry_w).alias("_carry"))
 
-    joined = inner.join(carry, inner[key].eqNullSafe(carry["_ck"]) & (inner["_bucket"] == carry["_cb"]), "left")
-    out = joined
+    out = inner.join(carry, parts, "left")
     for c in cols:
-        out = out.withColumn(
-            f"prev_{c}",
-            F.when(F.col("_pos") == 1, F.col(f"_carry.{c}")).otherwise(F.col(f"prev_{c}")))
-    return out.drop("_ck", "_cb", "_carry", "_pos")
+        out = out.withColumn(f"prev_{c}", F.when(F.col("_first"), F.col(f"_carry.{c}")).otherwise(F.col(f"prev_{c}")))
+    return out.drop("_k", "_knull", "_carry", "_first", "_last")
 
 
 def _flag_crossings(pos: DataFrame) -> DataFrame:

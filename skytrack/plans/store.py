@@ -15,5 +15,7 @@ def store_positions_by_date(spark: SparkSession, tables_dir: str, target: str |
     ``target`` defaults to a new folder under the session's checkpoint root.
     """
     store = PositionStore(spark, target or work_dir(spark, "positions-by-date"))
-    store.create(positions_table(spark, tables_dir))
+    rows = positions_table(spark, tables_dir)
+    # A Parquet row count reads only file footers; it picks the write layout.
+    store.create(rows, rows.count())
     return store.read(with_day=True)

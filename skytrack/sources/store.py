@@ -28,6 +28,10 @@ from ..functions.keys import event_day
 from ..schema import POSITIONS_COLUMNS, POSITIONS_SCHEMA
 from ..session import configure
 
+# Writes up to this many rows hash whole days over the cores instead of
+# letting adaptive execution rebalance them.
+SMALL_WRITE_ROWS = 2_000_000
+
 _SNAP = re.compile(r"^snap-(\d{8})-[0-9a-f]{8}$")
 
 
@@ -106,27 +110,42 @@ class PositionStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("basePath", path).parquet(*wanted)
 
-    def create(self, rows: DataFrame, max_records_per_file: int = 1_000_000) -> str:
-        """Write ``rows`` as a new snapshot (the first one, or a full replacement)."""
+    def _by_day(self, rows: DataFrame, row_count: int | None) -> DataFrame:
+        """Rows arranged for a day-partitioned write.
+
+        A write known to be small hashes whole days over all cores (one file
+        per day, written in parallel). Otherwise adaptive rebalancing splits a
+        large day over several writers and merges small days, so no task
+        writes a whole busy day.
+        """
+        rows = with_event_day(rows)
+        if row_count is not None and row_count <= SMALL_WRITE_ROWS:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, "event_day")
+        return rows.hint("rebalance", "event_day")
+
+    def create(self, rows: DataFrame, row_count: int | None = None,
+               max_records_per_file: int = 1_000_000) -> str:
+        """Write ``rows`` as a new snapshot (the first one, or a full replacement).
+
+        ``row_count``, when the caller knows it, lets small writes skip the
+        adaptive rebalance.
+        """
         path = self._next_path()
-        # Rebalance lets adaptive execution split a huge day over several
-        # writers and merge small days, instead of one task per day.
-        (with_event_day(rows).hint("rebalance", "event_day")
+        (self._by_day(rows, row_count)
          .write.option("maxRecordsPerFile", max_records_per_file)
          .partitionBy("event_day").parquet(path))
         return path
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, row_count: int | None = None) -> None:
         """Add rows to the current snapshot (creating the store if it is new).
 
         The caller is responsible for key uniqueness (see ``new_positions``).
         """
         path = self.current()
         if path is None:
-            self.create(rows)
+            self.create(rows, row_count)
             return
-        (with_event_day(rows).hint("rebalance", "event_day")
-         .write.mode("append").partitionBy("event_day").parquet(path))
+        self._by_day(rows, row_count).write.mode("append").partitionBy("event_day").parquet(path)
 
     def purge(self, as_of: int, keep_s: int = 86400) -> dict:
         """Drop rows with ``ts_unix < as_of - keep_s`` by writing the survivors
@@ -144,5 +163,5 @@ class PositionStore:
         if deleted:
             first_day = cutoff // 86400
             survivors = current.filter((F.col("event_day") >= first_day) & (F.col("ts_unix") >= cutoff))
-            self.create(survivors.select(*POSITIONS_COLUMNS))
+            self.create(survivors.select(*POSITIONS_COLUMNS), total - deleted)
         return {"deleted_rows": deleted, "remaining_rows": total - deleted}
