@@ -22,10 +22,17 @@ ALTITUDE_RANGE_KM = (400.0, 420.0)
 VELOCITY_RANGE_KMH = (27000.0, 28500.0)
 
 
-def freshness(pos: DataFrame, as_of: int, max_age_s: int = FRESH_S, by=("id",)) -> DataFrame:
-    """Age of each object's newest fix and whether it is under ``max_age_s``."""
+def freshness(pos: DataFrame, as_of: int, max_age_s: int = FRESH_S, by=("id",),
+              zero_age_is_missing: bool = False) -> DataFrame:
+    """Age of each object's newest fix and whether it is under ``max_age_s``.
+
+    With ``zero_age_is_missing`` an age of exactly 0 counts as no data (the
+    no-data age), as a check that tests the age for truth would read it.
+    """
     agg = pos.groupBy(*by).agg(F.max("ts_unix").alias("latest_ts"))
     age = F.lit(int(as_of)) - F.col("latest_ts")
+    if zero_age_is_missing:
+        age = F.when(age == 0, F.lit(NO_DATA_AGE).cast("long")).otherwise(age)
     return agg.select(*by, "latest_ts", age.alias("age_seconds"), (age < max_age_s).alias("data_fresh"))
 
 

@@ -101,13 +101,20 @@ def train_visibility_model(pos: DataFrame, test_share: float = 0.2, max_iter: in
     Returns ``(model, held_out_accuracy)``; the held-out rows never enter
     training.
     """
+    from pyspark import StorageLevel
     from pyspark.ml.classification import LogisticRegression
     labelled = (_with_features(pos).withColumn("label_text", normalized_visibility())
                 .filter(F.col("label_text").isNotNull())
-                .withColumn("label", (F.col("label_text") == "daylight").cast("double")))
-    train = labelled.filter(~held_out(F.col("record_id"), test_share))
+                .withColumn("label", (F.col("label_text") == "daylight").cast("double"))
+                .select("record_id", "features", "label"))
+    # The optimiser passes over the training rows many times: keep them
+    # (memory first, spilling to disk) instead of re-reading the table.
+    train = labelled.filter(~held_out(F.col("record_id"), test_share)).persist(StorageLevel.MEMORY_AND_DISK)
     test = labelled.filter(held_out(F.col("record_id"), test_share))
-    model = LogisticRegression(maxIter=max_iter, regParam=0.0).fit(train)
+    try:
+        model = LogisticRegression(maxIter=max_iter, regParam=0.0).fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(test)
     acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     return model, acc

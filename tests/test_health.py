@@ -29,6 +29,12 @@ def test_freshness_ages(spark):
     assert out == {1: (14, True), 2: (15, False), 3: (-5, True), 4: (0, True)}
 
 
+def test_freshness_zero_age_as_missing(spark):
+    pos = positions_df(spark, [fix(id=4, ts=T), fix(id=5, ts=T - 3)])
+    out = {r["id"]: (r["age_seconds"], r["data_fresh"]) for r in health.freshness(pos, T, zero_age_is_missing=True).collect()}
+    assert out == {4: (999999, False), 5: (3, True)}
+
+
 def test_window_metrics_rates(spark):
     pos = positions_df(spark, [fix(id=1, ts=T - 2), fix(id=1, ts=T - 1), fix(id=1, ts=T), fix(id=2, ts=T - 5),
                                fix(id=3, ts=T - 5000), fix(id=4, ts=0, record_id="4_0")])
