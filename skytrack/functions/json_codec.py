@@ -47,13 +47,23 @@ def is_json_object(text: Column) -> Column:
     return text.isNotNull() & F.json_object_keys(text).isNotNull()
 
 
-def parse_fix(text: Column) -> list[Column]:
-    """The parse step of decoding: ``_parsed`` (typed struct) and ``_ok``.
+def parse_fix(text: Column) -> Column:
+    """The typed parse of a message value (struct of the eight fields).
 
-    Select these first and extract fields with :func:`fix_fields` in a second
-    projection, so each value is parsed once rather than once per field.
+    Decoding is three projections: this parse (once per value, behind a
+    one-row generator), then :func:`object_check`, then :func:`fix_fields`.
     """
-    return [F.from_json(text, _PARSE_SCHEMA, JSON_OPTIONS).alias("_parsed"), is_json_object(text).alias("_ok")]
+    return F.from_json(text, _PARSE_SCHEMA, JSON_OPTIONS)
+
+
+def object_check(text: Column, parsed: Column) -> Column:
+    """True when ``text`` is one complete JSON object.
+
+    A value that yielded any field is an object; only values that yielded
+    none are parsed again to tell ``{}`` from malformed text.
+    """
+    some = parsed.isNotNull() & F.greatest(*[parsed.getField(name).isNotNull() for name, _ in MESSAGE_FIELDS])
+    return text.isNotNull() & (some | F.json_object_keys(text).isNotNull())
 
 
 def fix_fields(parsed: Column | None = None, ok: Column | None = None) -> list[Column]:

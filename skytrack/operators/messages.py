@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json_codec import encode_fix, encode_key, fix_fields, parse_fix
+from ..functions.json_codec import encode_fix, encode_key, fix_fields, object_check, parse_fix
 from ..functions.keys import event_time, record_key
 from ..schema import MESSAGE_COLUMNS
 
@@ -33,8 +33,11 @@ def decode_messages(log: DataFrame, keep=("log_offset",)) -> DataFrame:
     # The parse result comes out of a one-row generator: filters on decoded
     # fields then stay above it instead of being pushed down with the parse
     # inlined into every field they test.
-    parsed = spread(log).select(*keep, F.inline(F.array(F.struct(*parse_fix(F.col("msg_value").cast("string"))))))
-    return parsed.select(*keep, *fix_fields())
+    text = F.col("msg_value").cast("string")
+    parsed = spread(log).select(*keep, text.alias("_text"),
+                                F.inline(F.array(F.struct(parse_fix(text).alias("_parsed")))))
+    checked = parsed.select(*keep, "_parsed", object_check(F.col("_text"), F.col("_parsed")).alias("_ok"))
+    return checked.select(*keep, *fix_fields())
 
 
 def message_record_keys(decoded: DataFrame) -> DataFrame:
