@@ -18,46 +18,99 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.files import path_exists
 
 _BATCH = re.compile(r"^batch=(\d+)$")
 
 
 class SnapshotTable:
-    """A small table written once per batch id; the newest committed one is current."""
+    """A small table written once per batch id; the newest committed one is current.
+
+    The folder is listed once; later commits by this process are tracked in
+    memory, so a long-running stream does not list every past batch again.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: set[int] | None = None
 
-    def _committed(self) -> list[int]:
+    def _fs(self):
         jvm = self.spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return []
-        out = []
-        for st in fs.listStatus(root):
-            m = _BATCH.match(st.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(m.group(1)))
-        return sorted(out)
+        return jvm, root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _committed(self) -> set[int]:
+        if self._known is None:
+            jvm, root, fs = self._fs()
+            self._known = set()
+            if fs.exists(root):
+                for st in fs.listStatus(root):
+                    m = _BATCH.match(st.getPath().getName())
+                    if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                        self._known.add(int(m.group(1)))
+        return self._known
 
     def latest_batch(self) -> int | None:
         done = self._committed()
-        return done[-1] if done else None
+        return max(done) if done else None
 
     def read(self, schema: str, before: int | None = None) -> DataFrame:
         done = [b for b in self._committed() if before is None or b < before]
         if not done:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/batch={done[-1]}")
+        return self.spark.read.schema(schema).parquet(f"{self.root}/batch={max(done)}")
 
     def has(self, batch_id: int) -> bool:
         return batch_id in self._committed()
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/batch={batch_id}")
+        self._committed().add(int(batch_id))
+
+
+class BatchParts:
+    """Output rows appended once per batch id.
+
+    Each batch writes a new attempt folder ``batch=<id>/attempt=<uuid>``; a
+    replayed batch whose earlier attempt committed writes nothing, and one
+    whose earlier attempt did not commit writes a fresh attempt. Readers take
+    one committed attempt per batch. Nothing is read back to stay idempotent.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _attempts(self, batch_id: int) -> list:
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/batch={batch_id}")
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return []
+        return sorted(str(st.getPath().toString()) for st in fs.listStatus(folder)
+                      if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        if self._attempts(batch_id):
+            return
+        import uuid
+        df.coalesce(1).write.parquet(f"{self.root}/batch={batch_id}/attempt={uuid.uuid4().hex[:8]}")
+
+    def read(self, schema: str) -> DataFrame:
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        paths = []
+        if fs.exists(root):
+            for st in fs.listStatus(root):
+                m = _BATCH.match(st.getPath().getName())
+                if m:
+                    attempts = self._attempts(int(m.group(1)))
+                    if attempts:
+                        paths.append(attempts[0])
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 def _moments(prefix: str, col: str) -> list[Column]:
@@ -199,7 +252,7 @@ class HourlyRollupView:
         self.spark = spark
         self.state_table = SnapshotTable(spark, f"{root}/state")
         self.mark_table = SnapshotTable(spark, f"{root}/watermark")
-        self.closed_path = f"{root}/closed"
+        self.closed = BatchParts(spark, f"{root}/closed")
         self.delay_s = int(delay_s)
         self.cols = (ts, alt, vel)
 
@@ -216,13 +269,11 @@ class HourlyRollupView:
         merged = merge_hourly(self.state_table.read(HOURLY_SCHEMA, before=batch_id), hourly_partials(rows, ts, alt, vel))
         merged = merged.persist()
         batch_max = new_rows.agg(F.max(ts)).first()[0]
-        new_max = max(v for v in (prev_max, batch_max) if v is not None) if (prev_max or batch_max) else None
+        seen = [v for v in (prev_max, batch_max) if v is not None]
+        new_max = max(seen) if seen else None
         if watermark is not None:
             closed = merged.filter(F.col("hour_start") + 3600 <= F.lit(watermark))
-            if path_exists(self.spark, self.closed_path):
-                done = self.spark.read.schema(CLOSED_SCHEMA).parquet(self.closed_path).select("id", "hour_start")
-                closed = closed.join(done, ["id", "hour_start"], "left_anti")
-            hourly_view(closed).write.mode("append").parquet(self.closed_path)
+            self.closed.write(hourly_view(closed), batch_id)
             merged_open = merged.filter(F.col("hour_start") + 3600 > F.lit(watermark))
         else:
             merged_open = merged
@@ -233,6 +284,4 @@ class HourlyRollupView:
     def result(self) -> DataFrame:
         """Closed hours plus the hours still open."""
         open_rows = hourly_view(self.state_table.read(HOURLY_SCHEMA))
-        if not path_exists(self.spark, self.closed_path):
-            return open_rows
-        return self.spark.read.schema(CLOSED_SCHEMA).parquet(self.closed_path).unionByName(open_rows)
+        return self.closed.read(CLOSED_SCHEMA).unionByName(open_rows)
