@@ -79,8 +79,10 @@ def window_metrics(pos: DataFrame, as_of: int, seconds: int = METRICS_S, by=("id
     0 for a zero span). Objects without a row in the window have no row.
     """
     recent = pos.filter(F.col("ts_unix") > F.lit(int(as_of) - int(seconds)))
-    agg = recent.groupBy(*by).agg(*_window_aggs(as_of, seconds)).withColumnRenamed(
-        "window_records", "record_count")
+    by = list(by)
+    aggregated = recent.groupBy(*by).agg(*_window_aggs(as_of, seconds)) if by else \
+        recent.agg(*_window_aggs(as_of, seconds)).filter(F.col("window_records") > 0)
+    agg = aggregated.withColumnRenamed("window_records", "record_count")
     agg = agg.withColumn("duration_s", _duration_and_rate("record_count")[0])
     agg = agg.withColumn("records_per_second", _duration_and_rate("record_count")[1])
     return agg.select(*by, "record_count", "avg_altitude", "avg_velocity", "min_altitude", "max_altitude",
