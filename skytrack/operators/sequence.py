@@ -112,7 +112,7 @@ def feed_gaps(pos: DataFrame, gap_s: int = 60) -> DataFrame:
 
 
 def orbital_period(pos: DataFrame, n: int = 100, min_rows: int = 10, default_min: float = 92.68) -> DataFrame:
-    """The dashboard's period estimate per object: over its newest ``n`` fixes,
+    """A quick period estimate per object for display: over its newest ``n`` fixes,
     the sample's time span in minutes if it has at least ``min_rows`` rows and
     crosses the dateline, else ``default_min``."""
     w_new = Window.partitionBy("id").orderBy(F.col("ts_unix").desc(), F.col("record_id").asc())
