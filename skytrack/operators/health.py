@@ -268,3 +268,32 @@ def table_health(spark, path: str, as_of: int, reader=None) -> DataFrame:
     agg = pos.agg(F.count(F.lit(1)).alias("total_records"), F.max("ts_unix").alias("latest_ts"))
     age = F.coalesce(F.lit(int(as_of)) - F.col("latest_ts"), F.lit(NO_DATA_AGE).cast("long"))
     return agg.select(F.lit(True).alias("table_exists"), "total_records", "latest_ts", age.alias("data_age"))
+
+
+def catalog_entries(catalog: DataFrame) -> DataFrame:
+    """One catalog row per object: the newest listing, ties to the smallest bounds."""
+    order = F.struct(
+        F.coalesce(F.bitwise_not(F.unix_micros("listed_at")), F.lit(2 ** 63 - 1)),
+        *[F.coalesce(F.col(c), F.lit(float("inf"))) for c in ("alt_min_km", "alt_max_km", "vel_min_kmh", "vel_max_kmh")],
+        F.coalesce(F.col("object_name"), F.lit("")))
+    best = F.min_by(F.struct("object_name", "object_kind", "operator_code"), order)
+    return catalog.groupBy(F.col("object_id").alias("id")).agg(best.alias("_e")).select("id", "_e.*")
+
+
+def catalog_coverage(pos: DataFrame, catalog: DataFrame, as_of: int, silent_s: int = RETENTION_S) -> DataFrame:
+    """The catalog against the feed: every listed or reporting object once.
+
+    ``listed``: in the catalog; ``reporting``: has stored fixes; ``silent``:
+    listed but without a fix in the last ``silent_s`` seconds (or none at all).
+    """
+    seen = (pos.filter(F.col("id").isNotNull()).groupBy("id")
+            .agg(F.count(F.lit(1)).alias("fixes"), F.max("ts_unix").alias("last_ts")))
+    listed = catalog_entries(catalog).withColumn("listed", F.lit(True))
+    both = listed.join(seen, "id", "full_outer")
+    age = F.lit(int(as_of)) - F.col("last_ts")
+    return both.select(
+        "id", "object_name", "object_kind", "operator_code",
+        F.coalesce("listed", F.lit(False)).alias("listed"),
+        F.col("fixes").isNotNull().alias("reporting"),
+        F.coalesce("fixes", F.lit(0)).cast("long").alias("fixes"), "last_ts", age.alias("age_s"),
+        (F.coalesce("listed", F.lit(False)) & F.coalesce(age > silent_s, F.lit(True))).alias("silent"))

@@ -130,3 +130,28 @@ def approx_altitude_percentiles(pos: DataFrame, accuracy: int = 10000) -> DataFr
     return agg.select("id", "n_values", F.col("_p")[0].alias("p50_alt"), F.col("_p")[1].alias("p90_alt"),
                       F.col("_p")[2].alias("p99_alt"))
 
+
+
+TREND_ORIGIN_S = 1_700_000_000  # 2023-11-14 22:13:20 UTC
+
+
+def altitude_trend(pos: DataFrame, decay_km_per_day: float = -0.05) -> DataFrame:
+    """Least-squares altitude slope per object in km/day, with its r-squared.
+
+    Uses fixes with an altitude and a plausible event second (after 1970,
+    before 2100); objects with fewer than two such fixes are left out.
+    ``decaying`` flags slopes at or below ``decay_km_per_day``.
+    """
+    rows = pos.filter(F.col("id").isNotNull() & is_number("altitude_km")
+                      & (F.col("ts_unix") > 0) & (F.col("ts_unix") < 4102444800))
+    # Time measured from a recent origin keeps the regression well-conditioned
+    # when an object's fixes span seconds but epoch seconds are near 2e9.
+    t = (F.col("ts_unix") - F.lit(TREND_ORIGIN_S)).cast("double")
+    rows = rows.withColumn("_t", t)
+    agg = rows.groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_points"), F.min("ts_unix").alias("first_ts"), F.max("ts_unix").alias("last_ts"),
+        F.regr_slope("altitude_km", "_t").alias("_slope"), F.regr_r2("altitude_km", "_t").alias("r2"))
+    slope = F.col("_slope") * F.lit(86400.0)
+    return agg.filter(F.col("n_points") >= 2).select(
+        "id", "n_points", "first_ts", "last_ts", slope.alias("slope_km_per_day"), "r2",
+        F.coalesce(slope <= F.lit(float(decay_km_per_day)), F.lit(False)).alias("decaying"))

@@ -243,3 +243,12 @@ def table_health(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     if as_of is None and path_exists(spark, path):
         as_of = replay_as_of(_pos(spark, tables_dir))
     return health.table_health(spark, path, 0 if as_of is None else as_of)
+
+
+def altitude_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.altitude_trend(_pos(spark, tables_dir))
+
+
+def catalog_coverage(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    pos = _pos(spark, tables_dir)
+    return health.catalog_coverage(pos, object_catalog_table(spark, tables_dir), _clock(pos, as_of))
