@@ -19,6 +19,8 @@ def spread(df: DataFrame) -> DataFrame:
     """``df`` spread over the session's default parallelism when it arrives in
     fewer splits (a few large row groups), so per-row parsing uses every
     core. Inputs that already have enough splits are left as they are."""
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)

@@ -147,6 +147,11 @@ class PositionStore:
             return
         self._by_day(rows, row_count).write.mode("append").partitionBy("event_day").parquet(path)
 
+    def compact(self) -> str:
+        """Rewrite the current snapshot as the next one with evenly sized files
+        (many small appends leave many small files per day)."""
+        return self.create(self.read())
+
     def purge(self, as_of: int, keep_s: int = 86400) -> dict:
         """Drop rows with ``ts_unix < as_of - keep_s`` by writing the survivors
         as the next snapshot. Returns ``deleted_rows`` and ``remaining_rows``.

@@ -38,10 +38,13 @@ def test_purge_keeps_boundary_and_is_idempotent(spark, store):
     assert len(store.superseded()) == 1
 
 
-def test_append_adds_to_current_snapshot(spark, store):
+def test_append_adds_to_current_snapshot_and_compacts(spark, store):
     store.append(positions_df(spark, [fix(ts=T)]))
     store.append(positions_df(spark, [fix(ts=T + 1)]))
     assert store.read().count() == 2 and len(store.snapshots()) == 1
+    before = sorted(map(tuple, store.read().collect()))
+    store.compact()
+    assert len(store.snapshots()) == 2 and sorted(map(tuple, store.read().collect())) == before
 
 
 def test_database_round_trip_and_key_violation(spark):
