@@ -17,7 +17,7 @@ from ..sources.message_log import read_log_stream, streamable
 from ..sources.store import PositionStore
 from ..sources.tables import table_path
 from ..streaming.ingest import IngestSink, start_ingest
-from ..streaming.views import FleetStatsView, HourlyRollupView, stats_view
+from ..streaming.views import FleetStatsView, HourlyRollupView, SnapshotTable, stats_view
 
 # Event seconds that take part in hourly rollups: after 1970 and before 2100.
 ROLLUP_TS_RANGE = (0, 4102444800)
@@ -76,17 +76,41 @@ def stream_hourly_rollup(spark: SparkSession, tables_dir: str, delay_s: int = 60
 
 
 def stream_live_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest fix and running statistics per object as the positions table grows."""
+    """Latest fix and running statistics per object as the positions table grows.
+
+    A Structured Streaming aggregation over the table's appended rows: Spark's
+    state store keeps one aggregation buffer per object, and every trigger
+    writes the complete view as a snapshot.
+    """
     configure(spark)
     root = work_dir(spark, "live-view")
-    view = FleetStatsView(spark, f"{root}/stats")
     rows = spark.readStream.schema(POSITIONS_SCHEMA).parquet(streamable(spark, table_path(tables_dir, "positions")))
-    query = (rows.filter(F.col("id").isNotNull()).writeStream
-             .foreachBatch(lambda df, bid: view.update(df, bid))
+    view = live_view_aggregation(rows)
+    table = SnapshotTable(spark, f"{root}/view")
+    query = (view.writeStream.outputMode("complete")
+             .foreachBatch(lambda df, bid: None if table.has(bid) else table.write(df, bid))
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    state = stats_view(view.state())
-    return state.select("id", F.col("latest.ts").alias("latest_ts"), F.col("latest.latitude").alias("latest_latitude"),
-                        F.col("latest.longitude").alias("latest_longitude"), "total_records", "min_alt", "max_alt",
-                        "avg_alt", "avg_vel", "stddev_alt", "stddev_vel", "first_record")
+    return table.read(LIVE_VIEW_SCHEMA)
+
+
+LIVE_VIEW_SCHEMA = ("id bigint, latest_ts bigint, latest_latitude double, latest_longitude double, "
+                    "total_records bigint, min_alt double, max_alt double, avg_alt double, avg_vel double, "
+                    "stddev_alt double, stddev_vel double, first_record bigint")
+
+
+def live_view_aggregation(rows: DataFrame) -> DataFrame:
+    """Per-object latest fix and statistics; works on a stream or a batch."""
+    latest = F.max_by(F.struct("ts_unix", "latitude", "longitude"), F.col("ts_unix"))
+    agg = rows.filter(F.col("id").isNotNull()).groupBy("id").agg(
+        latest.alias("_latest"), F.count(F.lit(1)).alias("total_records"),
+        F.min("altitude_km").alias("min_alt"), F.max("altitude_km").alias("max_alt"),
+        F.avg("altitude_km").alias("avg_alt"), F.avg("velocity_kmh").alias("avg_vel"),
+        F.stddev_pop("altitude_km").alias("stddev_alt"), F.stddev_pop("velocity_kmh").alias("stddev_vel"),
+        F.min("ts_unix").alias("first_record"))
+    return agg.select("id", F.col("_latest.ts_unix").alias("latest_ts"),
+                      F.col("_latest.latitude").alias("latest_latitude"),
+                      F.col("_latest.longitude").alias("latest_longitude"),
+                      "total_records", "min_alt", "max_alt", "avg_alt", "avg_vel", "stddev_alt", "stddev_vel",
+                      "first_record")

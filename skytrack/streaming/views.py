@@ -9,6 +9,15 @@ The state grows with the number of objects, never with the number of fixes.
 Statistics merge exactly like Spark's own aggregation buffers: counts and
 extremes directly, means and population deviations through (n, mean, M2)
 moments combined with Chan's parallel formula.
+
+Why not Spark's stateful operators here: these views count each key's
+*first arrival* (least log time, then offset), and a re-send may carry other
+values. ``dropDuplicates`` keeps the first copy it happens to process, not
+the first to arrive, so the views take the ingest's deduplicated rows per
+batch. The hourly view must also report hours that are still open at the end
+of the log, which append-mode windows never emit. A view over the already
+unique positions table needs neither, and is a plain streaming aggregation
+(``plans.streams.stream_live_view``).
 """
 
 from __future__ import annotations
