@@ -19,6 +19,24 @@ REQUIRED_CONF = {
 }
 
 
+# Settings recommended for large clusters; apply them when building the
+# session (some, like the state store provider, cannot change later).
+CLUSTER_CONF = {
+    # Let adaptive execution size shuffle partitions from the data: start
+    # high and coalesce toward ~256 MB per partition.
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    # Parquet splits of about one row group set per task.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Streaming state (per-object views) in RocksDB rather than the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Keep two batches of stream metadata for restarts.
+    "spark.sql.streaming.minBatchesToRetain": "2",
+}
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings in ``REQUIRED_CONF`` to ``spark`` and return it."""
     for key, value in REQUIRED_CONF.items():
