@@ -7,7 +7,7 @@ from skytrack.operators.ingest import plan_ingest
 from skytrack.plans.loads import backfill_positions
 from skytrack.session import checkpoint_root
 from skytrack.sources.store import PositionStore
-from skytrack.streaming.ingest import IngestSink, read_audit, start_ingest
+from skytrack.streaming.ingest import IngestSink, read_audit, read_quarantine, start_ingest
 from skytrack.streaming.views import FleetStatsView, HourlyRollupView, hourly_view, stats_view
 from skytrack.operators import stats
 
@@ -70,7 +70,7 @@ def test_stream_equals_backfill_and_survives_restart(spark):
     assert len({r["batch_id"] for r in audit}) == len(audit) == 4
     assert sum(r["rows_read"] for r in audit) == 12 and sum(r["rows_written"] for r in audit) == 4
     assert all(r["status"] == "ok" and r["rows_rejected"] + r["rows_written"] <= r["rows_read"] for r in audit)
-    assert spark.read.parquet(f"{root}/q").count() == 5
+    assert read_quarantine(spark, f"{root}/q").count() == 5
 
 
 def test_failed_write_fails_the_batch(spark):
