@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-_BATCH = re.compile(r"^batch=(\d+)$")
+_BATCH = re.compile(r"^batch=(-?\d+)$")
 
 
 class SnapshotTable:
@@ -105,6 +105,16 @@ class BatchParts:
         import uuid
         df.coalesce(1).write.parquet(f"{self.root}/batch={batch_id}/attempt={uuid.uuid4().hex[:8]}")
 
+    def batch_ids(self) -> list[int]:
+        """Batch ids with a folder (committed or not)."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        return sorted(int(m.group(1)) for st in fs.listStatus(root)
+                      for m in [_BATCH.match(st.getPath().getName())] if m)
+
     def read(self, schema: str) -> DataFrame:
         jvm = self.spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(self.root)

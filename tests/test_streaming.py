@@ -60,8 +60,10 @@ def test_stream_equals_backfill_and_survives_restart(spark):
 
     b = PositionStore(spark, new_root(spark, "b"))
     b.create(positions_df(spark, stored))
-    backfill_positions(spark, log_df(spark, made_up_log()), b, new_root(spark, "bq"))
-    backfill_positions(spark, log_df(spark, made_up_log()), b, new_root(spark, "bq"))
+    bq = new_root(spark, "bq")
+    backfill_positions(spark, log_df(spark, made_up_log()), b, bq)
+    backfill_positions(spark, log_df(spark, made_up_log()), b, bq)
+    assert read_quarantine(spark, bq).count() == 5
     assert content(a.read()) == content(b.read())
     got = {r["record_id"]: r["altitude_km"] for r in a.read().collect()}
     assert got[f"7_{T}"] == 408.0 and len(got) == 5  # stored + 7_T, 7_T+10, 8_T+5, 7_T-100
