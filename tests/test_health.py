@@ -1,6 +1,5 @@
 import random
 
-import pytest
 
 from skytrack.operators import health, stats, track
 

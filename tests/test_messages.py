@@ -1,8 +1,5 @@
-import json
-
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from skytrack.operators import messages, quality
 from skytrack.operators.ingest import quarantine, reconcile

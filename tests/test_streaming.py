@@ -1,14 +1,11 @@
 import os
 import uuid
 
-from pyspark.sql import functions as F
-
-from skytrack.operators.ingest import plan_ingest
 from skytrack.plans.loads import backfill_positions
 from skytrack.session import checkpoint_root
 from skytrack.sources.store import PositionStore
 from skytrack.streaming.ingest import IngestSink, read_audit, read_quarantine, start_ingest
-from skytrack.streaming.views import FleetStatsView, HourlyRollupView, hourly_view, stats_view
+from skytrack.streaming.views import FleetStatsView, HourlyRollupView, stats_view
 from skytrack.operators import stats
 
 from .rows import fix, fix_message, log_df, message, positions_df
