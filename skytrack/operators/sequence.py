@@ -44,7 +44,9 @@ def with_previous(df: DataFrame, cols, key: str = "id", order=("ts_unix", "recor
         inner = inner.withColumn(f"prev_{c}", F.lag(c).over(w))
 
     # One row per (key, bucket): its last values, moved to the next bucket.
-    last = inner.filter("_last").select(*parts, F.struct(*[F.col(c) for c in cols]).alias("_vals"))
+    # The struct keeps every input column, so this branch reads exactly what
+    # the main branch reads and Spark reuses one shuffle of the rows for both.
+    last = inner.filter("_last").select(*parts, F.struct(*[F.col(c) for c in df.columns]).alias("_vals"))
     carry_w = Window.partitionBy("_k", "_knull").orderBy("_bucket")
     carry = last.select(*parts, F.lag("_vals").over(carry_w).alias("_carry"))
 
