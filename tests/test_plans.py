@@ -45,3 +45,9 @@ def test_no_single_partition_exchange_over_the_table(spark, sf0001, job):
 def test_per_object_top_n_is_cut_before_the_shuffle(spark, sf0001):
     text = plan_text(analytics.fleet_recent_positions(spark, sf0001))
     assert "WindowGroupLimit" in text
+
+
+def test_previous_fix_reuses_one_shuffle_of_the_rows(spark, sf0001):
+    df = analytics.dateline_crossings(spark, sf0001)
+    df.collect()
+    assert "ReusedExchange" in df._jdf.queryExecution().executedPlan().toString()
