@@ -73,7 +73,7 @@ class SnapshotTable:
         return batch_id in self._committed()
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/batch={batch_id}")
+        df.write.mode("errorifexists").parquet(f"{self.root}/batch={batch_id}")
         self._committed().add(int(batch_id))
 
 
@@ -103,7 +103,7 @@ class BatchParts:
         if self._attempts(batch_id):
             return
         import uuid
-        df.coalesce(1).write.parquet(f"{self.root}/batch={batch_id}/attempt={uuid.uuid4().hex[:8]}")
+        df.write.parquet(f"{self.root}/batch={batch_id}/attempt={uuid.uuid4().hex[:8]}")
 
     def batch_ids(self) -> list[int]:
         """Batch ids with a folder (committed or not)."""
