@@ -67,18 +67,19 @@ def _boxes_by_degree(boxes: DataFrame) -> DataFrame:
 def region_lookup(pos: DataFrame, boxes: DataFrame, out: str = "region") -> DataFrame:
     """Add the label of a caller's grid as ``out``.
 
-    Small grids (checked by count) are collected once and compiled into a
-    CASE expression evaluated inside the scan's generated code. Larger grids
+    Small grids (at most ``MAX_CASE_BOXES``, checked by fetching one box more)
+    are compiled into a CASE expression evaluated inside the scan's generated
+    code. Larger grids
     are grouped per latitude degree and joined on the fix's degree, broadcast
     when the grouped table is within ``MAX_BROADCAST_BOX_DEGREES`` pairs and
     shuffled otherwise; no fix is ever paired with every box.
     """
-    n_boxes = boxes.count()
     lat, lon = F.col("latitude"), F.col("longitude")
-    if n_boxes <= MAX_CASE_BOXES:
-        rows = [r.asDict() for r in boxes.select("region_id", "region_name", "lat_lo", "lat_hi",
-                                                  "lon_lo", "lon_hi").collect()]
-        return pos.withColumn(out, _case_from_boxes(rows, lat, lon))
+    # At most MAX_CASE_BOXES + 1 rows reach the driver: enough to decide.
+    head = boxes.select("region_id", "region_name", "lat_lo", "lat_hi", "lon_lo", "lon_hi") \
+        .limit(MAX_CASE_BOXES + 1).collect()
+    if len(head) <= MAX_CASE_BOXES:
+        return pos.withColumn(out, _case_from_boxes([r.asDict() for r in head], lat, lon))
 
     by_deg = _boxes_by_degree(boxes)
     pairs = by_deg.select(F.sum(F.size("_boxes"))).first()[0] or 0
