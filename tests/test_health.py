@@ -128,3 +128,19 @@ def test_health_timeline_matches_brute_force(spark):
     assert got.keys() == want.keys()
     bad = [(t, got[t], want[t]) for t in want if got[t] != want[t]]
     assert not bad, bad[:3]
+
+
+def test_table_health_missing_and_empty(spark, tmp_path):
+    missing = health.table_health(spark, str(tmp_path / "no-such-table"), T).first()
+    assert tuple(missing) == (False, 0, None, None)
+    empty_path = str(tmp_path / "empty")
+    positions_df(spark, []).write.parquet(empty_path)
+    empty = health.table_health(spark, empty_path, T).first()
+    assert tuple(empty) == (True, 0, None, 999999)
+
+
+def test_current_status_has_no_row_for_an_empty_table(spark):
+    from skytrack.operators import status
+    assert status.current_status(positions_df(spark, [])).count() == 0
+    one = status.current_status(positions_df(spark, [fix(id=None, ts=T), fix(id=3, ts=T), fix(id=2, ts=T - 1)])).first()
+    assert one["id"] == 3 and one["total_records"] == 3 and one["uptime_min"] == 1 / 60
