@@ -59,3 +59,17 @@ def test_database_round_trip_and_key_violation(spark):
     with pytest.raises(Exception):
         export_positions(df, url, "P", props)
     assert read_positions_jdbc(spark, url, "P", props).count() == 20
+
+
+def test_monitoring_run_measures_then_purges(spark, store):
+    from skytrack.plans.loads import monitoring_cycle
+    rows = [fix(ts=T - 90000), fix(ts=T - 86401), fix(ts=T - 86400), fix(ts=T - 30), fix(ts=T - 5)]
+    store.create(positions_df(spark, rows))
+    reports = os.path.join(checkpoint_root(spark), f"reports-{uuid.uuid4().hex[:8]}")
+    r = monitoring_cycle(spark, store, T, reports).first()
+    assert (r["total_records"], r["expired_rows"], r["deleted_rows"], r["recent_records"]) == (5, 2, 2, 2)
+    assert r["data_age"] == 5 and r["all_healthy"]
+    assert sorted(x["ts_unix"] for x in store.read().collect()) == [T - 86400, T - 30, T - 5]
+    assert spark.read.parquet(reports).count() == 1
+    again = monitoring_cycle(spark, store, T, reports).first()
+    assert again["deleted_rows"] == 0 and again["total_records"] == 3
