@@ -43,9 +43,12 @@ def feed_activity(pos: DataFrame, as_of: int, seconds: int = ACTIVE_S, by=("id",
     return agg.select(*by, "recent_records", (F.col("recent_records") > 0).alias("producer_active"))
 
 
-def expired_count(pos: DataFrame, as_of: int, keep_s: int = RETENTION_S) -> DataFrame:
-    """Rows the retention purge would delete: ``ts_unix < as_of - keep_s``."""
-    return pos.agg(F.count_if(F.col("ts_unix") < F.lit(int(as_of) - int(keep_s))).alias("expired_rows"))
+def expired_count(pos: DataFrame, as_of: int, keep_s: int = RETENTION_S, by=()) -> DataFrame:
+    """Rows the retention purge would delete: ``ts_unix < as_of - keep_s``
+    (one row, or one per ``by`` group)."""
+    expired = F.count_if(F.col("ts_unix") < F.lit(int(as_of) - int(keep_s))).alias("expired_rows")
+    by = list(by)
+    return pos.groupBy(*by).agg(expired) if by else pos.agg(expired)
 
 
 def _window_aggs(as_of: int, seconds: int) -> list[Column]:

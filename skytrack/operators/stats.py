@@ -33,16 +33,23 @@ def track_statistics(pos: DataFrame, by=()) -> DataFrame:
     return pos.groupBy(*by).agg(*aggs) if by else pos.agg(*aggs)
 
 
-def hourly_stats(pos: DataFrame, as_of: int, window_s: int = 86400) -> DataFrame:
+def hourly_stats(pos: DataFrame, as_of: int, window_s: int = 86400, by=()) -> DataFrame:
     """Last day's rows grouped by the ``HH:00`` UTC hour-of-day label (no date,
-    so both days' parts of the current hour share a row), label descending."""
+    so both days' parts of the current hour share a row), label descending.
+
+    With ``by`` (for example ``["id"]``) the labels are per object, at most 24
+    each, ordered by object then label descending.
+    """
+    by = list(by)
     recent = trailing_window(pos, as_of, window_s)
-    return (recent.groupBy(hour_label("ts_unix").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("record_count"),
-                 F.avg("altitude_km").alias("avg_altitude"),
-                 F.avg("velocity_kmh").alias("avg_velocity"))
-            .orderBy(F.col("hour").desc())
-            .limit(24))
+    agg = (recent.groupBy(*by, hour_label("ts_unix").alias("hour"))
+           .agg(F.count(F.lit(1)).alias("record_count"),
+                F.avg("altitude_km").alias("avg_altitude"),
+                F.avg("velocity_kmh").alias("avg_velocity")))
+    if by:
+        # At most 24 labels per object exist, so this sort is over a small table.
+        return agg.orderBy(*by, F.col("hour").desc())
+    return agg.orderBy(F.col("hour").desc()).limit(24)
 
 
 def hourly_summary(hourly: DataFrame) -> DataFrame:

@@ -144,3 +144,12 @@ def test_current_status_has_no_row_for_an_empty_table(spark):
     assert status.current_status(positions_df(spark, [])).count() == 0
     one = status.current_status(positions_df(spark, [fix(id=None, ts=T), fix(id=3, ts=T), fix(id=2, ts=T - 1)])).first()
     assert one["id"] == 3 and one["total_records"] == 3 and one["uptime_min"] == 1 / 60
+
+
+def test_per_object_options(spark):
+    as_of = 1706617800
+    pos = positions_df(spark, [fix(id=1, ts=as_of - 900), fix(id=2, ts=as_of - 900), fix(id=2, ts=as_of - 90000)])
+    hourly = [(r["id"], r["hour"], r["record_count"]) for r in stats.hourly_stats(pos, as_of, by=["id"]).collect()]
+    assert hourly == [(1, "12:00", 1), (2, "12:00", 1)]
+    expired = {r["id"]: r["expired_rows"] for r in health.expired_count(pos, as_of, by=["id"]).collect()}
+    assert expired == {1: 0, 2: 1}
