@@ -51,3 +51,10 @@ def test_previous_fix_reuses_one_shuffle_of_the_rows(spark, sf0001):
     df = analytics.dateline_crossings(spark, sf0001)
     df.collect()
     assert "ReusedExchange" in df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [analytics.health_report, analytics.fleet_health_report, analytics.current_status,
+                                 analytics.fleet_current_status], ids=lambda j: j.__name__)
+def test_reports_read_the_positions_table_once(spark, sf0001, job):
+    text = plan_text(job(spark, sf0001, as_of=1_756_000_000) if "health" in job.__name__ else job(spark, sf0001))
+    assert text.count("positions.parquet") == 1
