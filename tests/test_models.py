@@ -62,3 +62,39 @@ def test_visibility_classifier_learns_terminator(spark):
     assert acc > 0.95
     filled = out.filter(F.col("source") == "predicted").count()
     assert filled == 300
+
+
+def _great_circle_deg(a_lat, a_lon, b_lat, b_lon):
+    la1, lo1, la2, lo2 = map(math.radians, (a_lat, a_lon, b_lat, b_lon))
+    c = math.sin(la1) * math.sin(la2) + math.cos(la1) * math.cos(la2) * math.cos(lo1 - lo2)
+    return math.degrees(math.acos(max(-1.0, min(1.0, c))))
+
+
+def test_forecast_predicts_held_out_newest_fixes(spark, sf001):
+    from pyspark.sql import Window
+    from skytrack.sources.tables import positions_table
+    pos = positions_table(spark, sf001).filter(
+        "id IS NOT NULL AND latitude IS NOT NULL AND ts_unix > 0 AND ts_unix < 4102444800")
+    ranked = pos.withColumn("_r", F.row_number().over(Window.partitionBy("id").orderBy(F.col("ts_unix").desc())))
+    hidden = {r["id"]: r for r in ranked.filter("_r = 1").collect()}
+    known = ranked.filter("_r > 1").drop("_r")
+    newest_known = {r[0]: r[1] for r in known.groupBy("id").agg(F.max("ts_unix")).collect()}
+    by_gap = {}
+    for oid, t in newest_known.items():
+        gap = hidden[oid]["ts_unix"] - t
+        if 0 < gap <= 600:
+            by_gap.setdefault(gap, []).append(oid)
+    errors = []
+    for gap, ids in by_gap.items():
+        for r in models.position_forecast(known.filter(F.col("id").isin(ids)), horizon_s=gap).collect():
+            h = hidden[r["id"]]
+            errors.append(_great_circle_deg(r["latitude"], r["longitude"], h["latitude"], h["longitude"]))
+    errors.sort()
+    assert len(errors) >= 10
+    assert errors[int(0.9 * (len(errors) - 1))] < 0.05
+
+
+def test_visibility_classifier_held_out_accuracy_on_the_table(spark, sf001):
+    from skytrack.sources.tables import positions_table
+    _, accuracy = models.train_visibility_model(positions_table(spark, sf001))
+    assert accuracy > 0.95
