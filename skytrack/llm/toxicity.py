@@ -35,7 +35,7 @@ PREFIXES = range(4, 8)
 MOST_CANDIDATES = 4000
 MOST_TERMS = 500
 # A term must explain this many documents, and this share of the toxic ones.
-FEWEST_DOCUMENTS, LEAST_SHARE = 5, 0.01
+FEWEST_DOCUMENTS, LEAST_SHARE = 3, 0.005
 
 
 @dataclass(frozen=True)
