@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytrack.llm.steps import extended
+from skytrack.llm.steps import extended, small_batches
 
 # Cyrillic and Greek letters that look like Latin ones, and the letters they pass for.
 HOMOGLYPHS = ("авеѕіјкмнорстухԁӏαεικνορτυχ", "abesijkmhopctyxdlaeiknoptyx")
@@ -32,6 +32,7 @@ EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "class clown"
 
 WORD = re.compile(r"[^\W_]+")
 PREFIXES = range(4, 8)
+TERMS_HELD = 300_000
 MOST_CANDIDATES = 4000
 MOST_TERMS = 500
 # A term must explain this many documents, and this share of the toxic ones.
@@ -131,13 +132,19 @@ def _candidates(sample: DataFrame, totals: dict[int, int]) -> list[str]:
     """The terms that most favour toxic documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen = (Counter(), Counter())
+        seen = (Counter(), Counter())
+        for batch in small_batches(batches):
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 seen[toxic].update(text_terms(text))
-            terms = list(seen[0].keys() | seen[1].keys())
-            clean, toxic = ([s[t] for t in terms] for s in seen)
-            yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), pa.array(clean, pa.int64()), pa.array(toxic, pa.int64())], ["term", "clean", "toxic"])
+            if len(seen[0]) + len(seen[1]) > TERMS_HELD:
+                yield tally(*seen)
+                seen = (Counter(), Counter())
+        yield tally(*seen)
+
+    def tally(clean: Counter, toxic: Counter) -> pa.RecordBatch:
+        terms = list(clean.keys() | toxic.keys())
+        numbers = [pa.array([count[t] for t in terms], pa.int64()) for count in (clean, toxic)]
+        return pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), *numbers], ["term", "clean", "toxic"])
 
     counts = sample.mapInArrow(count, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     rates = (F.col("toxic") / totals[1]) / (F.col("toxic") / totals[1] + (F.col("clean") + 0.5) / totals[0])
@@ -151,7 +158,7 @@ def _term_sets(sample: DataFrame, candidates: list[str]) -> list[tuple[int, list
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = set(candidates)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [sorted(text_terms(text) & wanted) for text in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found, pa.list_(pa.string()))], ["toxic", "terms"])
 
@@ -205,7 +212,7 @@ def _fit(sample: DataFrame, terms: dict[str, float]) -> ToxicityModel:
 def _densities(sample: DataFrame, model: ToxicityModel) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(model.terms, model.exceptions)
-        for batch in batches:
+        for batch in small_batches(batches):
             values = [round(density(lexicon.find(t), t), 2) for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(values, pa.float64())], ["toxic", "density"])
 
@@ -224,7 +231,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(model.terms, model.exceptions)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [t or "" for t in batch.column(at).to_pylist()]
             x = np.array([density(lexicon.find(t), t) for t in texts])
             scores = 1 / (1 + np.exp(-np.clip(model.slope * x + model.offset, -50, 50)))
