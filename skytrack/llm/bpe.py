@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from skytrack.llm.hashing import slice_hashes
-from skytrack.llm.steps import extended
+from skytrack.llm.steps import extended, small_batches
 
 # The split pattern that belongs to the public byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,8 +31,8 @@ EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 WIDTHS = (4, 6, 8, 10, 12, 16, 20, 24, 32, 48, 64, 96, 128, 256)
 MATRIX_CELLS = 1 << 18
-CACHED_PIECES = 300_000
-SLICE_CHARS = 1 << 20
+CACHED_PIECES = 200_000
+SLICE_CHARS = 1 << 19
 
 
 LETTER, NUMBER, SPACE, OTHER = range(4)
@@ -287,7 +287,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_c
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = codec(shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [t or "" for t in batch.column(batch.num_columns - 1).to_pylist()]
             ids = pa.array(bpe.encode(texts), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*names, ids_col])
@@ -306,7 +306,7 @@ def decode_ids(rows: DataFrame, ranks_path: str, ids_col: str = "token_ids", byt
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = codec(shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [bpe.decode(ids or b"") for ids in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*names, bytes_col])
 

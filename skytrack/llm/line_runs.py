@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytrack.llm.hashing import mix, slice_hashes
-from skytrack.llm.steps import extended, save_step
+from skytrack.llm.steps import extended, save_step, small_batches
 from skytrack.llm.text_words import WHITE_SPACE, text_bytes, text_slices
 
 NEW_LINE = 10
@@ -116,7 +116,7 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_
     at = names.index(text_col)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             cuts, columns = batch.column(batch.num_columns - 1), list(batch.columns[:-1])
             removed = np.zeros(batch.num_rows, np.int32)
             touched = np.flatnonzero(cuts.is_valid().to_numpy(zero_copy_only=False)).tolist()

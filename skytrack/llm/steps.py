@@ -28,6 +28,13 @@ def extended(schema: StructType, columns: str) -> StructType:
     return StructType([*schema.fields, *StructType.fromDDL(columns).fields])
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, to bound what is held as Python objects."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Cut a stream that is sorted by ``key`` into one table per key value.
 
