@@ -1,9 +1,9 @@
 """Streaming jobs over the tables: ``job(spark, tables_dir)``.
 
-Each job starts a Structured Streaming query that drains its source
-(``availableNow``), keeps its state and side tables in a new folder under the
-session's checkpoint root, and returns the view's final rows. In production
-the same classes run with a processing-time trigger over a live log.
+Each job starts Structured Streaming queries that drain their source
+(``availableNow``), keeps state and side tables in a new folder under the
+session's checkpoint root, and returns the view's current rows. In production
+the same views run with a processing-time trigger beside a live ingest.
 """
 
 from __future__ import annotations
@@ -17,100 +17,60 @@ from ..sources.message_log import read_log_stream, streamable
 from ..sources.store import PositionStore
 from ..sources.tables import table_path
 from ..streaming.ingest import IngestSink, start_ingest
-from ..streaming.views import FleetStatsView, HourlyRollupView, SnapshotTable, stats_view
+from ..streaming.views import FLEET_SCHEMA, HOURLY_SCHEMA, View, fleet_statistics, hourly_statistics
 
 # Event seconds that take part in hourly rollups: after 1970 and before 2100.
 ROLLUP_TS_RANGE = (0, 4102444800)
+DRAIN = {"availableNow": True}
 
 
-def run_message_views(spark: SparkSession, log_path: str, root: str, views, max_per_trigger=None) -> None:
-    """Drain the log through the ingest rules into a private key store and feed
-    every batch's new rows to ``views`` (objects with ``update(rows, batch_id)``)."""
+def accepted_fixes(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Drain the message log through the ingest, and stream the new rows it saved for each batch."""
     configure(spark)
-    store = PositionStore(spark, f"{root}/keys")
+    sink = IngestSink(spark, PositionStore(spark, f"{root}/keys"), f"{root}/quarantine", f"{root}/audit")
+    log = read_log_stream(spark, table_path(tables_dir, "fix_messages"))
+    start_ingest(spark, log, sink, f"{root}/checkpoint", DRAIN).awaitTermination()
+    return sink.stream_new_rows()
 
-    def feed(rows: DataFrame, batch_id: int) -> None:
-        for view in views:
-            view.update(rows, batch_id)
 
-    sink = IngestSink(spark, store, f"{root}/quarantine", f"{root}/audit", on_new_rows=feed)
-    stream = read_log_stream(spark, log_path, max_per_trigger=max_per_trigger)
-    query = start_ingest(spark, stream, sink, f"{root}/checkpoint", {"availableNow": True})
-    query.awaitTermination()
+def _message_statistics(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    root = work_dir(spark, name)
+    view = View(spark, f"{root}/view", FLEET_SCHEMA, ["id"])
+    view.start(fleet_statistics(accepted_fixes(spark, tables_dir, root)), DRAIN).awaitTermination()
+    return view.current()
 
 
 def stream_latest_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every object's latest accepted fix, maintained from the message stream."""
-    root = work_dir(spark, "stream-latest")
-    view = FleetStatsView(spark, f"{root}/stats")
-    run_message_views(spark, table_path(tables_dir, "fix_messages"), root, [view])
-    return view.state().select("id", F.col("latest.ts").alias("timestamp"), "latest.latitude", "latest.longitude",
-                               "latest.altitude", "latest.velocity", "latest.visibility")
+    return _message_statistics(spark, tables_dir, "stream-latest").select(
+        "id", F.col("latest.ts_unix").alias("timestamp"), "latest.latitude", "latest.longitude",
+        F.col("latest.altitude_km").alias("altitude"), F.col("latest.velocity_kmh").alias("velocity"), "latest.visibility")
 
 
 def stream_track_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-object running statistics computed straight from the message stream."""
-    root = work_dir(spark, "stream-stats")
-    view = FleetStatsView(spark, f"{root}/stats")
-    run_message_views(spark, table_path(tables_dir, "fix_messages"), root, [view])
-    return stats_view(view.state()).select("id", "total_records", "min_alt", "max_alt", "avg_alt", "avg_vel",
-                                           "stddev_alt", "stddev_vel", "first_record", "last_record")
-
-
-class _InRange:
-    def __init__(self, view, ts="ts_unix"):
-        self.view, self.ts = view, ts
-
-    def update(self, rows: DataFrame, batch_id: int) -> None:
-        lo, hi = ROLLUP_TS_RANGE
-        self.view.update(rows.filter((F.col(self.ts) > lo) & (F.col(self.ts) < hi)), batch_id)
+    return _message_statistics(spark, tables_dir, "stream-stats").drop("latest")
 
 
 def stream_hourly_rollup(spark: SparkSession, tables_dir: str, delay_s: int = 600) -> DataFrame:
     """Per-object hourly counts and means from the message stream, each hour
     closed once the event-time watermark passes its end."""
     root = work_dir(spark, "stream-hourly")
-    view = HourlyRollupView(spark, f"{root}/hourly", delay_s=delay_s)
-    run_message_views(spark, table_path(tables_dir, "fix_messages"), root, [_InRange(view)])
-    return view.result()
+    lo, hi = ROLLUP_TS_RANGE
+    rows = accepted_fixes(spark, tables_dir, root).filter((F.col("ts_unix") > lo) & (F.col("ts_unix") < hi))
+    view = View(spark, f"{root}/view", HOURLY_SCHEMA, ["id", "hour_start"])
+    view.start(hourly_statistics(rows, delay_s), DRAIN).awaitTermination()
+    return view.current()
 
 
 def stream_live_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest fix and running statistics per object as the positions table grows.
-
-    A Structured Streaming aggregation over the table's appended rows: Spark's
-    state store keeps one aggregation buffer per object, and every trigger
-    writes the complete view as a snapshot.
-    """
+    """Latest fix and running statistics per object as the positions table grows."""
     configure(spark)
     root = work_dir(spark, "live-view")
     rows = spark.readStream.schema(POSITIONS_SCHEMA).parquet(streamable(spark, table_path(tables_dir, "positions")))
-    view = live_view_aggregation(rows)
-    table = SnapshotTable(spark, f"{root}/view")
-    query = (view.writeStream.outputMode("complete")
-             .foreachBatch(lambda df, bid: None if table.has(bid) else table.write(df, bid))
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return table.read(LIVE_VIEW_SCHEMA)
-
-
-LIVE_VIEW_SCHEMA = ("id bigint, latest_ts bigint, latest_latitude double, latest_longitude double, "
-                    "total_records bigint, min_alt double, max_alt double, avg_alt double, avg_vel double, "
-                    "stddev_alt double, stddev_vel double, first_record bigint")
-
-
-def live_view_aggregation(rows: DataFrame) -> DataFrame:
-    """Per-object latest fix and statistics; works on a stream or a batch."""
-    latest = F.max_by(F.struct("ts_unix", "latitude", "longitude"), F.col("ts_unix"))
-    agg = rows.filter(F.col("id").isNotNull()).groupBy("id").agg(
-        latest.alias("_latest"), F.count(F.lit(1)).alias("total_records"),
-        F.min("altitude_km").alias("min_alt"), F.max("altitude_km").alias("max_alt"),
-        F.avg("altitude_km").alias("avg_alt"), F.avg("velocity_kmh").alias("avg_vel"),
-        F.stddev_pop("altitude_km").alias("stddev_alt"), F.stddev_pop("velocity_kmh").alias("stddev_vel"),
-        F.min("ts_unix").alias("first_record"))
-    return agg.select("id", F.col("_latest.ts_unix").alias("latest_ts"),
-                      F.col("_latest.latitude").alias("latest_latitude"),
-                      F.col("_latest.longitude").alias("latest_longitude"),
-                      "total_records", "min_alt", "max_alt", "avg_alt", "avg_vel", "stddev_alt", "stddev_vel",
-                      "first_record")
+    view = View(spark, root, FLEET_SCHEMA, ["id"])
+    view.start(fleet_statistics(rows), DRAIN).awaitTermination()
+    return view.current().select(
+        "id", F.col("latest.ts_unix").alias("latest_ts"), F.col("latest.latitude").alias("latest_latitude"),
+        F.col("latest.longitude").alias("latest_longitude"), "total_records", "min_alt", "max_alt", "avg_alt",
+        "avg_vel", "stddev_alt", "stddev_vel", "first_record")

@@ -1,82 +1,22 @@
-"""Per-object views kept current micro-batch by micro-batch.
+"""Per-object views kept current by Structured Streaming aggregations.
 
-Each view is a small state table (one row per object, or per object and open
-hour) stored as a snapshot per batch under the view's folder. A batch's new
-rows are aggregated, merged with the previous state and written as the next
-snapshot; replaying a batch id rewrites nothing that is already committed.
-The state grows with the number of objects, never with the number of fixes.
-
-Statistics merge exactly like Spark's own aggregation buffers: counts and
-extremes directly, means and population deviations through (n, mean, M2)
-moments combined with Chan's parallel formula.
-
-Why not Spark's stateful operators here: these views count each key's
-*first arrival* (least log time, then offset), and a re-send may carry other
-values. ``dropDuplicates`` keeps the first copy it happens to process, not
-the first to arrive, so the views take the ingest's deduplicated rows per
-batch. The hourly view must also report hours that are still open at the end
-of the log, which append-mode windows never emit. A view over the already
-unique positions table needs neither, and is a plain streaming aggregation
-(``plans.streams.stream_live_view``).
+A view reads a stream of rows that hold each fix once: the stored positions, or
+the new rows that the ingest saves for every micro-batch. Spark's state store
+holds one aggregation buffer per object (and open hour). Each trigger writes
+only the rows that changed; a view's current content is each key's latest row.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 _BATCH = re.compile(r"^batch=(-?\d+)$")
 
 
-class SnapshotTable:
-    """A small table written once per batch id; the newest committed one is current.
-
-    The folder is listed once; later commits by this process are tracked in
-    memory, so a long-running stream does not list every past batch again.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._known: set[int] | None = None
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _committed(self) -> set[int]:
-        if self._known is None:
-            jvm, root, fs = self._fs()
-            self._known = set()
-            if fs.exists(root):
-                for st in fs.listStatus(root):
-                    m = _BATCH.match(st.getPath().getName())
-                    if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                        self._known.add(int(m.group(1)))
-        return self._known
-
-    def latest_batch(self) -> int | None:
-        done = self._committed()
-        return max(done) if done else None
-
-    def read(self, schema: str, before: int | None = None) -> DataFrame:
-        done = [b for b in self._committed() if before is None or b < before]
-        if not done:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/batch={max(done)}")
-
-    def has(self, batch_id: int) -> bool:
-        return batch_id in self._committed()
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("errorifexists").parquet(f"{self.root}/batch={batch_id}")
-        self._committed().add(int(batch_id))
-
-
 class BatchParts:
     """Output rows appended once per batch id.
 
@@ -90,217 +30,85 @@ class BatchParts:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _attempts(self, batch_id: int) -> list:
+    def _list(self, path: str) -> list:
         jvm = self.spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/batch={batch_id}")
+        folder = jvm.org.apache.hadoop.fs.Path(path)
         fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(folder):
-            return []
-        return sorted(str(st.getPath().toString()) for st in fs.listStatus(folder)
-                      if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+        return [st.getPath() for st in fs.listStatus(folder)] if fs.exists(folder) else []
+
+    def attempts(self, batch_id: int) -> list[str]:
+        """The committed attempts of a batch."""
+        folders = [str(p.toString()) for p in self._list(f"{self.root}/batch={batch_id}")]
+        return sorted(f for f in folders if any(p.getName() == "_SUCCESS" for p in self._list(f)))
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        if self._attempts(batch_id):
-            return
-        import uuid
-        df.write.parquet(f"{self.root}/batch={batch_id}/attempt={uuid.uuid4().hex[:8]}")
+        if not self.attempts(batch_id):
+            df.write.parquet(f"{self.root}/batch={batch_id}/attempt={uuid.uuid4().hex[:8]}")
 
     def batch_ids(self) -> list[int]:
         """Batch ids with a folder (committed or not)."""
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return []
-        return sorted(int(m.group(1)) for st in fs.listStatus(root)
-                      for m in [_BATCH.match(st.getPath().getName())] if m)
+        return sorted(int(m.group(1)) for p in self._list(self.root) for m in [_BATCH.match(p.getName())] if m)
 
-    def read(self, schema: str) -> DataFrame:
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        paths = []
-        if fs.exists(root):
-            for st in fs.listStatus(root):
-                m = _BATCH.match(st.getPath().getName())
-                if m:
-                    attempts = self._attempts(int(m.group(1)))
-                    if attempts:
-                        paths.append(attempts[0])
+    def read(self, schema: str, batch_ids: list[int] | None = None) -> DataFrame:
+        """The rows of the given batches (all by default), and their ``batch`` if the schema has it."""
+        ids = self.batch_ids() if batch_ids is None else batch_ids
+        paths = [found[0] for found in map(self.attempts, ids) if found]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-
-def _moments(prefix: str, col: str) -> list[Column]:
-    """(n, mean, M2) of the non-NULL values of ``col``."""
-    return [F.count(col).alias(f"{prefix}_n"), F.avg(col).alias(f"{prefix}_mean"),
-            (F.coalesce(F.var_pop(col), F.lit(0.0)) * F.count(col)).alias(f"{prefix}_m2")]
-
+        rows = self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
+        return rows.drop("attempt") if "batch " in schema else rows.drop("attempt", "batch")
 
-def _merge_moments(a: str, b: str, prefix: str) -> list[Column]:
-    na, nb = F.coalesce(F.col(f"{a}.{prefix}_n"), F.lit(0)), F.coalesce(F.col(f"{b}.{prefix}_n"), F.lit(0))
-    ma, mb = F.col(f"{a}.{prefix}_mean"), F.col(f"{b}.{prefix}_mean")
-    qa, qb = F.coalesce(F.col(f"{a}.{prefix}_m2"), F.lit(0.0)), F.coalesce(F.col(f"{b}.{prefix}_m2"), F.lit(0.0))
-    n = na + nb
-    delta = mb - ma
-    mean = (F.when(na == 0, mb).when(nb == 0, ma)
-            .otherwise(ma + delta * nb / n))
-    m2 = (F.when(na == 0, qb).when(nb == 0, qa)
-          .otherwise(qa + qb + delta * delta * na * nb / n))
-    return [n.alias(f"{prefix}_n"), mean.alias(f"{prefix}_mean"), m2.alias(f"{prefix}_m2")]
 
+class View:
+    """A streaming aggregation's changed rows, batch by batch, and its current content."""
 
-def _least(a, b):
-    return F.least(F.col(a), F.col(b))
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str]):
+        self.parts = BatchParts(spark, f"{root}/changes")
+        self.checkpoint = f"{root}/checkpoint"
+        self.schema, self.keys = schema, keys
 
+    def start(self, aggregation: DataFrame, trigger: dict | None = None):
+        """Keep the view current with a streaming aggregation that yields its columns."""
+        writer = aggregation.writeStream.outputMode("update").foreachBatch(self.parts.write)
+        writer = writer.option("checkpointLocation", self.checkpoint)
+        return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()
 
-def _greatest(a, b):
-    return F.greatest(F.col(a), F.col(b))
+    def current(self) -> DataFrame:
+        """The latest row of every key."""
+        rows = self.parts.read(f"{self.schema}, batch bigint")
+        others = [c for c in rows.columns if c not in (*self.keys, "batch")]
+        latest = F.max_by(F.struct(*others), "batch").alias("_row")
+        return rows.groupBy(*self.keys).agg(latest).select(*self.keys, "_row.*")
 
 
-STATS_SCHEMA = ("id bigint, total_records bigint, min_alt double, max_alt double, alt_n bigint, alt_mean double, "
-                "alt_m2 double, vel_n bigint, vel_mean double, vel_m2 double, first_record bigint, "
-                "last_record bigint, latest struct<ts bigint, latitude double, longitude double, "
-                "altitude double, velocity double, visibility string>")
+FLEET_SCHEMA = ("id bigint, latest struct<ts_unix: bigint, latitude: double, longitude: double, altitude_km: double, "
+                "velocity_kmh: double, visibility: string>, total_records bigint, min_alt double, max_alt double, "
+                "avg_alt double, avg_vel double, stddev_alt double, stddev_vel double, first_record bigint, "
+                "last_record bigint")
 
 
-def stats_partials(rows: DataFrame, ts: str, alt: str, vel: str, lat: str = "latitude", lon: str = "longitude",
-                   vis: str = "visibility") -> DataFrame:
-    """One state row per object for a batch of new fixes."""
-    latest = F.max_by(F.struct(F.col(ts).alias("ts"), F.col(lat).alias("latitude"), F.col(lon).alias("longitude"),
-                               F.col(alt).alias("altitude"), F.col(vel).alias("velocity"),
-                               F.col(vis).alias("visibility")), F.col(ts))
-    return rows.groupBy("id").agg(
-        F.count(F.lit(1)).alias("total_records"), F.min(alt).alias("min_alt"), F.max(alt).alias("max_alt"),
-        *_moments("alt", alt), *_moments("vel", vel),
-        F.min(ts).alias("first_record"), F.max(ts).alias("last_record"), latest.alias("latest"))
+def fleet_statistics(rows: DataFrame) -> DataFrame:
+    """Per object its latest fix and running statistics; works on a stream or a batch."""
+    fix = F.struct("ts_unix", "latitude", "longitude", "altitude_km", "velocity_kmh", "visibility")
+    return rows.filter(F.col("id").isNotNull()).groupBy("id").agg(
+        F.max_by(fix, F.col("ts_unix")).alias("latest"), F.count(F.lit(1)).alias("total_records"),
+        F.min("altitude_km").alias("min_alt"), F.max("altitude_km").alias("max_alt"),
+        F.avg("altitude_km").alias("avg_alt"), F.avg("velocity_kmh").alias("avg_vel"),
+        F.stddev_pop("altitude_km").alias("stddev_alt"), F.stddev_pop("velocity_kmh").alias("stddev_vel"),
+        F.min("ts_unix").alias("first_record"), F.max("ts_unix").alias("last_record"))
 
 
-def merge_stats(old: DataFrame, new: DataFrame) -> DataFrame:
-    """State after adding a batch's partial rows to the previous state."""
-    j = old.alias("a").join(new.alias("b"), F.col("a.id").eqNullSafe(F.col("b.id")), "full_outer")
-    newer = F.when(F.col("a.latest").isNull(), F.col("b.latest")).when(F.col("b.latest").isNull(), F.col("a.latest")) \
-        .when(F.col("b.latest.ts") > F.col("a.latest.ts"), F.col("b.latest")).otherwise(F.col("a.latest"))
-    return j.select(
-        F.coalesce("a.id", "b.id").alias("id"),
-        (F.coalesce("a.total_records", F.lit(0)) + F.coalesce("b.total_records", F.lit(0))).alias("total_records"),
-        _least("a.min_alt", "b.min_alt").alias("min_alt"), _greatest("a.max_alt", "b.max_alt").alias("max_alt"),
-        *_merge_moments("a", "b", "alt"), *_merge_moments("a", "b", "vel"),
-        _least("a.first_record", "b.first_record").alias("first_record"),
-        _greatest("a.last_record", "b.last_record").alias("last_record"),
-        newer.alias("latest"))
+HOURLY_SCHEMA = "id bigint, hour_start bigint, record_count bigint, avg_altitude double, avg_velocity double"
 
 
-def _pop_stddev(prefix: str) -> Column:
-    return F.when(F.col(f"{prefix}_n") > 0, F.sqrt(F.greatest(F.col(f"{prefix}_m2"), F.lit(0.0)) / F.col(f"{prefix}_n")))
+def hourly_statistics(rows: DataFrame, delay_s: int = 600) -> DataFrame:
+    """Per object and hour the number of fixes and mean altitude and velocity.
 
-
-def stats_view(state: DataFrame) -> DataFrame:
-    """Readable statistics from the state rows."""
-    return state.select(
-        "id", "total_records", "min_alt", "max_alt",
-        F.when(F.col("alt_n") > 0, F.col("alt_mean")).alias("avg_alt"),
-        F.when(F.col("vel_n") > 0, F.col("vel_mean")).alias("avg_vel"),
-        _pop_stddev("alt").alias("stddev_alt"), _pop_stddev("vel").alias("stddev_vel"),
-        "first_record", "last_record", "latest")
-
-
-HOURLY_SCHEMA = ("id bigint, hour_start bigint, record_count bigint, alt_n bigint, alt_sum double, "
-                 "vel_n bigint, vel_sum double")
-
-
-def hourly_partials(rows: DataFrame, ts: str, alt: str, vel: str) -> DataFrame:
-    hour = F.col(ts) - F.pmod(F.col(ts), F.lit(3600))
-    return rows.groupBy("id", hour.alias("hour_start")).agg(
-        F.count(F.lit(1)).alias("record_count"), F.count(alt).alias("alt_n"), F.sum(alt).alias("alt_sum"),
-        F.count(vel).alias("vel_n"), F.sum(vel).alias("vel_sum"))
-
-
-def merge_hourly(old: DataFrame, new: DataFrame) -> DataFrame:
-    keys = F.col("a.id").eqNullSafe(F.col("b.id")) & (F.col("a.hour_start") == F.col("b.hour_start"))
-    j = old.alias("a").join(new.alias("b"), keys, "full_outer")
-
-    def add(c, zero):
-        return (F.coalesce(f"a.{c}", F.lit(zero)) + F.coalesce(f"b.{c}", F.lit(zero))).alias(c)
-
-    def add_sum(c):
-        return F.when(F.col(f"a.{c}").isNull(), F.col(f"b.{c}")).when(F.col(f"b.{c}").isNull(), F.col(f"a.{c}")) \
-            .otherwise(F.col(f"a.{c}") + F.col(f"b.{c}")).alias(c)
-
-    return j.select(F.coalesce("a.id", "b.id").alias("id"), F.coalesce("a.hour_start", "b.hour_start").alias("hour_start"),
-                    add("record_count", 0), add("alt_n", 0), add_sum("alt_sum"), add("vel_n", 0), add_sum("vel_sum"))
-
-
-def hourly_view(state: DataFrame) -> DataFrame:
-    return state.select("id", "hour_start", "record_count",
-                        F.when(F.col("alt_n") > 0, F.col("alt_sum") / F.col("alt_n")).alias("avg_altitude"),
-                        F.when(F.col("vel_n") > 0, F.col("vel_sum") / F.col("vel_n")).alias("avg_velocity"))
-
-
-class FleetStatsView:
-    """Running per-object statistics and latest fix."""
-
-    def __init__(self, spark: SparkSession, root: str, ts="ts_unix", alt="altitude_km", vel="velocity_kmh"):
-        self.table = SnapshotTable(spark, root)
-        self.cols = (ts, alt, vel)
-
-    def update(self, new_rows: DataFrame, batch_id: int) -> None:
-        if self.table.has(batch_id):
-            return
-        ts, alt, vel = self.cols
-        old = self.table.read(STATS_SCHEMA, before=batch_id)
-        self.table.write(merge_stats(old, stats_partials(new_rows, ts, alt, vel)), batch_id)
-
-    def state(self) -> DataFrame:
-        return self.table.read(STATS_SCHEMA)
-
-
-CLOSED_SCHEMA = "id bigint, hour_start bigint, record_count bigint, avg_altitude double, avg_velocity double"
-MARK_SCHEMA = "max_ts bigint"
-
-
-class HourlyRollupView:
-    """Per-object hourly counts and means, closing each hour once the event-time
-    watermark (newest timestamp of earlier batches minus ``delay_s``) passes
-    its end. Closed hours move to an output table and leave the state; a row
-    arriving for an already closed hour is dropped."""
-
-    def __init__(self, spark: SparkSession, root: str, delay_s: int = 600, ts="ts_unix", alt="altitude_km",
-                 vel="velocity_kmh"):
-        self.spark = spark
-        self.state_table = SnapshotTable(spark, f"{root}/state")
-        self.mark_table = SnapshotTable(spark, f"{root}/watermark")
-        self.closed = BatchParts(spark, f"{root}/closed")
-        self.delay_s = int(delay_s)
-        self.cols = (ts, alt, vel)
-
-    def update(self, new_rows: DataFrame, batch_id: int) -> None:
-        if self.state_table.has(batch_id):
-            return
-        ts, alt, vel = self.cols
-        mark_row = self.mark_table.read(MARK_SCHEMA, before=batch_id).first()
-        prev_max = None if mark_row is None else mark_row["max_ts"]
-        watermark = None if prev_max is None else prev_max - self.delay_s
-        rows = new_rows
-        if watermark is not None:
-            rows = rows.filter(F.col(ts) - F.pmod(F.col(ts), F.lit(3600)) + 3600 > F.lit(watermark))
-        merged = merge_hourly(self.state_table.read(HOURLY_SCHEMA, before=batch_id), hourly_partials(rows, ts, alt, vel))
-        merged = merged.persist()
-        batch_max = new_rows.agg(F.max(ts)).first()[0]
-        seen = [v for v in (prev_max, batch_max) if v is not None]
-        new_max = max(seen) if seen else None
-        if watermark is not None:
-            closed = merged.filter(F.col("hour_start") + 3600 <= F.lit(watermark))
-            self.closed.write(hourly_view(closed), batch_id)
-            merged_open = merged.filter(F.col("hour_start") + 3600 > F.lit(watermark))
-        else:
-            merged_open = merged
-        self.state_table.write(merged_open, batch_id)
-        self.mark_table.write(self.spark.createDataFrame([(new_max,)], MARK_SCHEMA), batch_id)
-        merged.unpersist()
-
-    def result(self) -> DataFrame:
-        """Closed hours plus the hours still open."""
-        open_rows = hourly_view(self.state_table.read(HOURLY_SCHEMA))
-        return self.closed.read(CLOSED_SCHEMA).unionByName(open_rows)
+    On a stream an hour is closed, and its state dropped, once the newest event
+    of earlier batches is ``delay_s`` past its end; later rows for it are left out.
+    """
+    timed = rows.withColumn("_at", F.timestamp_seconds("ts_unix")).withWatermark("_at", f"{int(delay_s)} seconds")
+    hours = timed.groupBy("id", F.window("_at", "1 hour").alias("_hour")).agg(
+        F.count(F.lit(1)).alias("record_count"), F.avg("altitude_km").alias("avg_altitude"),
+        F.avg("velocity_kmh").alias("avg_velocity"))
+    return hours.select("id", F.unix_seconds("_hour.start").alias("hour_start"), "record_count", "avg_altitude", "avg_velocity")

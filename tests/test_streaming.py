@@ -1,12 +1,14 @@
 import os
 import uuid
 
+import pytest
+
 from skytrack.plans.loads import backfill_positions
 from skytrack.session import checkpoint_root
 from skytrack.sources.store import PositionStore
 from skytrack.streaming.ingest import IngestSink, read_audit, read_quarantine, start_ingest
-from skytrack.streaming.views import FleetStatsView, HourlyRollupView, stats_view
-from skytrack.operators import stats
+from skytrack.schema import POSITIONS_SCHEMA
+from skytrack.streaming.views import FLEET_SCHEMA, HOURLY_SCHEMA, View, fleet_statistics, hourly_statistics
 
 from .rows import fix, fix_message, log_df, message, positions_df
 
@@ -74,7 +76,7 @@ def test_stream_equals_backfill_and_survives_restart(spark):
 
 def test_failed_write_fails_the_batch(spark):
     class Broken(PositionStore):
-        def append(self, rows):
+        def append(self, rows, row_count=None):
             raise OSError("disk full (made up for the test)")
 
     store = Broken(spark, new_root(spark, "broken"))
@@ -88,31 +90,74 @@ def test_failed_write_fails_the_batch(spark):
         raised = True
     assert raised
     audit = read_audit(spark, f"{root}/audit").collect()
-    assert [r["status"] for r in audit] == ["failed"]
+    assert [r["status"] for r in audit] == ["failed"] and "disk full" in audit[0]["error"]
+
+
+@pytest.mark.parametrize("step", ["before store", "after store", "audit"])
+def test_a_stopped_batch_is_completed_by_its_replay(spark, monkeypatch, step):
+    log_folder = new_root(spark, "log")
+    write_log_files(spark, made_up_log(), log_folder, per_file=12)
+    whole = PositionStore(spark, new_root(spark, "whole"))
+    plain_root = new_root(spark, "plain")
+    plain = run_stream(spark, whole, log_folder, plain_root)
+
+    root, store = new_root(spark, "stopped"), PositionStore(spark, new_root(spark, "store"))
+    append, audit = PositionStore.append, IngestSink._audit
+
+    def stopped_append(self, rows, row_count=None):
+        if step == "after store":
+            append(self, rows, row_count)
+        raise OSError("stopped (made up for the test)")
+
+    def stopped_audit(self, *values):
+        raise OSError("stopped (made up for the test)")
+
+    monkeypatch.setattr(*((IngestSink, "_audit", stopped_audit) if step == "audit" else (PositionStore, "append", stopped_append)))
+    with pytest.raises(Exception):
+        run_stream(spark, store, log_folder, root)
+    monkeypatch.setattr(PositionStore, "append", append)
+    monkeypatch.setattr(IngestSink, "_audit", audit)
+    sink = run_stream(spark, store, log_folder, root)
+
+    assert content(store.read()) == content(whole.read())
+    assert read_audit(spark, f"{root}/audit").collect() == read_audit(spark, f"{plain_root}/audit").collect()
+    views = []
+    for s in (plain, sink):
+        view = View(spark, new_root(spark, "view"), FLEET_SCHEMA, ["id"])
+        view.start(fleet_statistics(s.stream_new_rows()), {"availableNow": True}).awaitTermination()
+        views.append(sorted(view.current().collect()))
+    assert views[0] == views[1] and sum(v["total_records"] for v in views[0]) == store.read().count()
+
+
+def stream_of(spark, batches):
+    """A stream that delivers each list of rows as one micro-batch."""
+    folder = new_root(spark, "rows")
+    for rows in batches:
+        positions_df(spark, rows).coalesce(1).write.mode("append").parquet(folder)
+    return spark.readStream.schema(POSITIONS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(folder)
 
 
-def test_views_equal_batch_statistics(spark):
+def test_view_equals_batch_statistics(spark):
     rows = [fix(id=i % 3, ts=T + 37 * i, alt=400.0 + (i * 7) % 11, vel=None if i % 5 == 0 else 27000.0 + i)
             for i in range(60)]
-    view = FleetStatsView(spark, new_root(spark, "view"))
-    for b in range(3):
-        view.update(positions_df(spark, rows[b * 20:(b + 1) * 20]), b)
-    view.update(positions_df(spark, rows[40:60]), 2)  # a replayed batch id changes nothing
-    got = {r["id"]: r for r in stats_view(view.state()).collect()}
-    want = {r["id"]: r for r in stats.track_statistics(positions_df(spark, rows[:60]), by=["id"]).collect()}
+    view = View(spark, new_root(spark, "view"), FLEET_SCHEMA, ["id"])
+    stream = stream_of(spark, [rows[40:], rows[:20], rows[20:40]])
+    for _ in range(2):  # the second run resumes from the checkpoint and finds nothing new
+        view.start(fleet_statistics(stream), {"availableNow": True}).awaitTermination()
+    got = {r["id"]: r for r in view.current().collect()}
+    want = {r["id"]: r for r in fleet_statistics(positions_df(spark, rows)).collect()}
+    assert len(view.parts.batch_ids()) >= 3 and got.keys() == want.keys()
     for k, w in want.items():
-        g = got[k]
-        assert g["total_records"] == w["total_records"] and g["min_alt"] == w["min_alt"]
-        for c in ("avg_alt", "avg_vel", "stddev_alt", "stddev_vel"):
-            assert abs(g[c] - w[c]) < 1e-9
-        assert g["latest"]["ts"] == w["last_record"]
+        assert got[k]["latest"] == w["latest"] and got[k]["total_records"] == w["total_records"] == 20
+        for c in ("min_alt", "max_alt", "avg_alt", "avg_vel", "stddev_alt", "stddev_vel"):
+            assert abs(got[k][c] - w[c]) < 1e-9
 
 
 def test_hourly_view_closes_hours_and_drops_late_rows(spark):
-    view = HourlyRollupView(spark, new_root(spark, "hourly"), delay_s=600)
     h = T - T % 3600
-    view.update(positions_df(spark, [fix(ts=h + 10), fix(ts=h + 20)]), 0)
-    view.update(positions_df(spark, [fix(ts=h + 7300)]), 1)        # watermark still h + 20 - 600
-    view.update(positions_df(spark, [fix(ts=h + 30), fix(ts=h + 7400)]), 2)  # hour h closed: late row dropped
-    got = {(r["id"], r["hour_start"]): r["record_count"] for r in view.result().collect()}
-    assert got == {(7, h): 2, (7, h + 7200): 2}
+    # Rows are late once the watermark of the batch before last has passed their hour.
+    stream = stream_of(spark, [[fix(ts=h + 10), fix(ts=h + 20)], [fix(ts=h + 7300)], [fix(ts=h + 7350)], [fix(ts=h + 30), fix(ts=h + 7400)]])
+    view = View(spark, new_root(spark, "hourly"), HOURLY_SCHEMA, ["id", "hour_start"])
+    view.start(hourly_statistics(stream), {"availableNow": True}).awaitTermination()
+    got = {(r["id"], r["hour_start"]): r["record_count"] for r in view.current().collect()}
+    assert got == {(7, h): 2, (7, h + 7200): 3}
