@@ -15,85 +15,38 @@ from ..functions.geo import is_number
 from ..functions.regions import OCEAN, UNKNOWN, default_region
 from .track import trailing_window
 
-# Grids up to this many boxes become one CASE expression (no join at all);
-# larger grids are matched through a latitude-degree lookup table.
-MAX_CASE_BOXES = 256
-# Largest number of (box, latitude degree) pairs broadcast to every task.
-MAX_BROADCAST_BOX_DEGREES = 2_000_000
-
-
 def region_lookup_default_grid(pos: DataFrame, out: str = "region") -> DataFrame:
     """Add the built-in grid's label as ``out``."""
     return pos.withColumn(out, default_region("latitude", "longitude"))
 
 
-def _box_contains(lat: Column, lon: Column, lat_lo, lat_hi, lon_lo, lon_hi) -> Column:
-    band = (lat >= lat_lo) & (lat < lat_hi)
-    whole_band = lon_lo.isNull() & lon_hi.isNull() if isinstance(lon_lo, Column) else None
-    in_box = is_number(lon) & (lon >= lon_lo) & (lon < lon_hi)
-    return band & (whole_band | in_box) if whole_band is not None else band & in_box
-
-
-def _case_from_boxes(boxes: list, lat: Column, lon: Column) -> Column:
-    label = None
-    for b in sorted(boxes, key=lambda r: r["region_id"]):
-        band = (lat >= F.lit(b["lat_lo"])) & (lat < F.lit(b["lat_hi"]))
-        if b["lon_lo"] is None and b["lon_hi"] is None:
-            cond = band
-        elif b["lon_lo"] is None or b["lon_hi"] is None:
-            continue  # a half-open longitude range holds no fix
-        else:
-            cond = band & is_number(lon) & (lon >= F.lit(b["lon_lo"])) & (lon < F.lit(b["lon_hi"]))
-        label = F.when(cond, F.lit(b["region_name"])) if label is None else label.when(cond, F.lit(b["region_name"]))
-    any_band = F.lit(False)
-    for b in boxes:
-        any_band = any_band | ((lat >= F.lit(b["lat_lo"])) & (lat < F.lit(b["lat_hi"])))
-    ocean = F.when(any_band, F.lit(OCEAN)).otherwise(F.lit(UNKNOWN))
-    expr = ocean if label is None else label.otherwise(ocean)
-    return F.when(is_number(lat), expr).otherwise(F.lit(UNKNOWN))
+def _degree(lat: Column) -> Column:
+    """The whole degree of a latitude; all beyond the poles share one on each side."""
+    return F.greatest(F.least(F.floor(lat), F.lit(90)), F.lit(-91)).cast("int")
 
 
 def _boxes_by_degree(boxes: DataFrame) -> DataFrame:
-    """One row per integer latitude degree with the boxes whose band touches it,
-    sorted by region_id."""
-    lo = F.greatest(F.floor("lat_lo"), F.lit(-91)).cast("int")
-    hi = F.least(F.ceil("lat_hi") - 1, F.lit(91)).cast("int")
-    exploded = (boxes.filter(lo <= hi)
-                .select(F.explode(F.sequence(lo, hi)).alias("_deg"),
-                        F.struct("region_id", "region_name", "lat_lo", "lat_hi", "lon_lo", "lon_hi").alias("b")))
-    return exploded.groupBy("_deg").agg(F.array_sort(F.collect_list("b")).alias("_boxes"))
+    """One row per latitude degree with the boxes whose band touches it, sorted by region_id."""
+    box = F.struct("region_id", "region_name", "lat_lo", "lat_hi", "lon_lo", "lon_hi").alias("_box")
+    touched = F.sequence(_degree(F.col("lat_lo")), _degree(F.col("lat_hi")))
+    degrees = boxes.filter("lat_lo < lat_hi").select(F.explode(touched).alias("_deg"), box)
+    return degrees.groupBy("_deg").agg(F.array_sort(F.collect_list("_box")).alias("_boxes"))
 
 
 def region_lookup(pos: DataFrame, boxes: DataFrame, out: str = "region") -> DataFrame:
     """Add the label of a caller's grid as ``out``.
 
-    Small grids (at most ``MAX_CASE_BOXES``, checked by fetching one box more)
-    are compiled into a CASE expression evaluated inside the scan's generated
-    code. Larger grids
-    are grouped per latitude degree and joined on the fix's degree, broadcast
-    when the grouped table is within ``MAX_BROADCAST_BOX_DEGREES`` pairs and
-    shuffled otherwise; no fix is ever paired with every box.
+    The boxes are gathered by the latitude degrees they touch (at most 182
+    rows) and joined on a fix's degree, so a fix only meets boxes near its
+    latitude. Spark sends that table to every task if it is small.
     """
     lat, lon = F.col("latitude"), F.col("longitude")
-    # At most MAX_CASE_BOXES + 1 rows reach the driver: enough to decide.
-    head = boxes.select("region_id", "region_name", "lat_lo", "lat_hi", "lon_lo", "lon_hi") \
-        .limit(MAX_CASE_BOXES + 1).collect()
-    if len(head) <= MAX_CASE_BOXES:
-        return pos.withColumn(out, _case_from_boxes([r.asDict() for r in head], lat, lon))
-
-    by_deg = _boxes_by_degree(boxes)
-    pairs = by_deg.select(F.sum(F.size("_boxes"))).first()[0] or 0
-    if pairs <= MAX_BROADCAST_BOX_DEGREES:
-        by_deg = F.broadcast(by_deg)
-    deg = F.when(is_number(lat), F.floor(lat).cast("int"))
-    keyed = pos.withColumn("_deg", deg)
-    joined = keyed.join(by_deg, "_deg", "left")
-    has = F.filter("_boxes", lambda b: _box_contains(lat, lon, b["lat_lo"], b["lat_hi"], b["lon_lo"], b["lon_hi"]))
-    band = F.exists("_boxes", lambda b: (lat >= b["lat_lo"]) & (lat < b["lat_hi"]))
-    label = (F.when(~is_number(lat) | F.col("_boxes").isNull(), F.lit(UNKNOWN))
-             .when(F.size(has) > 0, F.element_at(has, 1)["region_name"])
-             .when(band, F.lit(OCEAN))
-             .otherwise(F.lit(UNKNOWN)))
+    joined = pos.withColumn("_deg", F.when(is_number(lat), _degree(lat))).join(_boxes_by_degree(boxes), "_deg", "left")
+    band = F.filter("_boxes", lambda b: (lat >= b["lat_lo"]) & (lat < b["lat_hi"]))
+    joined = joined.withColumn("_boxes", band)
+    held = F.filter("_boxes", lambda b: (b["lon_lo"].isNull() & b["lon_hi"].isNull())
+                    | (is_number(lon) & (lon >= b["lon_lo"]) & (lon < b["lon_hi"])))
+    label = F.coalesce(F.get(held, F.lit(0))["region_name"], F.when(F.size("_boxes") > 0, F.lit(OCEAN)), F.lit(UNKNOWN))
     return joined.withColumn(out, label).drop("_deg", "_boxes")
 
 

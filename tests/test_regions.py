@@ -26,18 +26,29 @@ def brute(lat, lon, boxes):
     return "Ocean" if any(b[2] <= lat < b[3] for b in boxes) else "Unknown"
 
 
-@pytest.mark.parametrize("max_case", [256, 0])
-def test_region_lookup_both_paths_match_brute_force(spark, monkeypatch, max_case):
-    monkeypatch.setattr(regions, "MAX_CASE_BOXES", max_case)
+def made_up_grid(n):
+    """Boxes of any size, some beyond the poles, some whole bands."""
+    rng = random.Random(n)
+    out = []
+    for i in range(n):
+        lat, lon = rng.uniform(-110, 100), rng.uniform(-190, 150)
+        bounds = (None, None) if i % 50 == 7 else (lon, lon + rng.uniform(1, 40))
+        out.append((i, f"Box {i}", lat, lat + rng.uniform(0.1, 4), *bounds))
+    return out
+
+
+@pytest.mark.parametrize("grid", [BOXES, made_up_grid(21), made_up_grid(1000), [(1, "Polar", 90.0, 100.0, None, None)]])
+def test_region_lookup_matches_brute_force(spark, grid):
     rng = random.Random(11)
     pts = [(rng.uniform(-95, 95), rng.uniform(-185, 185)) for _ in range(300)]
+    pts += [(rng.uniform(-120, 120), rng.uniform(-185, 185)) for _ in range(200)]
     pts += [(None, 1.0), (float("nan"), 1.0), (15.0, None), (15.0, float("nan")), (70.0, None), (90.0, 0.0),
             (15.0, 110.0), (29.9999, -60.0), (0.0, -60.0), (-30.0, 180.0)]
     rows = [fix(record_id=f"p{i}", lat=a, lon=b) for i, (a, b) in enumerate(pts)]
-    boxes = spark.createDataFrame(BOXES, "region_id int, region_name string, lat_lo double, lat_hi double, "
-                                         "lon_lo double, lon_hi double")
+    boxes = spark.createDataFrame(grid, "region_id int, region_name string, lat_lo double, lat_hi double, "
+                                        "lon_lo double, lon_hi double")
     got = {r["record_id"]: r["region"] for r in regions.region_lookup(positions_df(spark, rows), boxes).collect()}
-    want = {f"p{i}": brute(a, b, BOXES) for i, (a, b) in enumerate(pts)}
+    want = {f"p{i}": brute(a, b, grid) for i, (a, b) in enumerate(pts)}
     assert got == want
 
 
