@@ -8,7 +8,9 @@ other fields keep their values. Text is kept exactly as sent.
 
 Text fields are read as variants so their JSON type can be checked; numeric
 fields use the parser's own strict typing. A value is malformed when it is
-NULL or not one complete JSON object.
+NULL, not UTF-8, or not one complete JSON object. The parser stops behind the
+first JSON value, so a value is parsed as the first element of an array that
+ends in a marker: anything else that follows the object breaks that shape.
 """
 
 from __future__ import annotations
@@ -31,6 +33,23 @@ JSON_OPTIONS = {
 
 _TEXT_FIELDS = {name for name, dtype in MESSAGE_FIELDS if isinstance(dtype, T.StringType)}
 
+# The field of the marker that ends the array around a value.
+_END = "~end"
+
+
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """The fields of ``text``, which must be one complete UTF-8 JSON object; else NULL."""
+    inside = T.ArrayType(T.StructType([*schema.fields, T.StructField(_END, T.BooleanType())]))
+    wrapped = F.concat(F.lit("["), F.when(F.is_valid_utf8(text), text), F.lit(f', {{"{_END}": true}}]'))
+    return F.from_json(wrapped, inside, JSON_OPTIONS)
+
+
+def whole_object(parsed: Column) -> Column:
+    """The element that :func:`parse_object` found, if it stood alone; else NULL."""
+    alone = (F.size(parsed) == 2) & F.coalesce(F.get(parsed, F.lit(1)).getField(_END), F.lit(False))
+    return F.when(alone, F.get(parsed, F.lit(0)))
+
+
 _PARSE_SCHEMA = T.StructType([
     T.StructField(name, T.VariantType() if name in _TEXT_FIELDS else dtype, True)
     for name, dtype in MESSAGE_FIELDS
@@ -42,28 +61,9 @@ def _text_only(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is one complete JSON object."""
-    return text.isNotNull() & F.json_object_keys(text).isNotNull()
-
-
 def parse_fix(text: Column) -> Column:
-    """The typed parse of a message value (struct of the eight fields).
-
-    Decoding is three projections: this parse (once per value, behind a
-    one-row generator), then :func:`object_check`, then :func:`fix_fields`.
-    """
-    return F.from_json(text, _PARSE_SCHEMA, JSON_OPTIONS)
-
-
-def object_check(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is one complete JSON object.
-
-    A value that yielded any field is an object; only values that yielded
-    none are parsed again to tell ``{}`` from malformed text.
-    """
-    some = parsed.isNotNull() & F.greatest(*[parsed.getField(name).isNotNull() for name, _ in MESSAGE_FIELDS])
-    return text.isNotNull() & (some | F.json_object_keys(text).isNotNull())
+    """The typed parse of a message value, to be read by :func:`whole_object` in a later projection."""
+    return parse_object(text, _PARSE_SCHEMA)
 
 
 def fix_fields(parsed: Column | None = None, ok: Column | None = None) -> list[Column]:

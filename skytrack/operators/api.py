@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.json_codec import JSON_OPTIONS, encode_fix
+from ..functions.json_codec import encode_fix, parse_object, whole_object
 
 # Measurements the position API does not report, filled on accepted polls.
 DEFAULT_ALTITUDE_KM = 408.0
@@ -49,12 +49,10 @@ def normalize_api_payload(payloads: DataFrame, altitude: float = DEFAULT_ALTITUD
     body = F.col("body")
     # One parse per body, behind a one-row generator so later filters are not
     # pushed down with the parse inlined into each of their terms.
-    parse = F.struct(F.from_json(body, _BODY_SCHEMA, JSON_OPTIONS).alias("_p"))
-    step = payloads.select("poll_id", "object_id", "polled_at", "http_status", "body", F.inline(F.array(parse)))
-    # A body that yielded a field is an object; others are checked by a second parse.
-    some = F.col("_p").isNotNull() & (F.col("_p.timestamp").isNotNull() | F.col("_p.position").isNotNull())
-    step = step.select("poll_id", "object_id", "polled_at", "http_status", "_p",
-                       (body.isNotNull() & (some | F.json_object_keys(body).isNotNull())).alias("_ok"))
+    parse = F.struct(parse_object(body, _BODY_SCHEMA).alias("_all"))
+    step = payloads.select("poll_id", "object_id", "polled_at", "http_status", F.inline(F.array(parse)))
+    step = step.select("poll_id", "object_id", "polled_at", "http_status", whole_object(F.col("_all")).alias("_p"))
+    step = step.withColumn("_ok", F.col("_p").isNotNull())
     step = step.select("poll_id", "object_id", "polled_at", "http_status", "_ok",
                        F.col("_p.position.latitude").alias("_lat"), F.col("_p.position.longitude").alias("_lon"),
                        F.col("_p.timestamp").alias("_ts"))

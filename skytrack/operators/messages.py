@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json_codec import encode_fix, encode_key, fix_fields, object_check, parse_fix
+from ..functions.json_codec import encode_fix, encode_key, fix_fields, parse_fix, whole_object
 from ..functions.keys import event_time, record_key
 from ..schema import MESSAGE_COLUMNS
 
@@ -36,10 +36,9 @@ def decode_messages(log: DataFrame, keep=("log_offset",)) -> DataFrame:
     # fields then stay above it instead of being pushed down with the parse
     # inlined into every field they test.
     text = F.col("msg_value").cast("string")
-    parsed = spread(log).select(*keep, text.alias("_text"),
-                                F.inline(F.array(F.struct(parse_fix(text).alias("_parsed")))))
-    checked = parsed.select(*keep, "_parsed", object_check(F.col("_text"), F.col("_parsed")).alias("_ok"))
-    return checked.select(*keep, *fix_fields())
+    parsed = spread(log).select(*keep, F.inline(F.array(F.struct(parse_fix(text).alias("_all")))))
+    whole = parsed.select(*keep, whole_object(F.col("_all")).alias("_parsed"))
+    return whole.select(*keep, *fix_fields(ok=F.col("_parsed").isNotNull()))
 
 
 def message_record_keys(decoded: DataFrame) -> DataFrame:

@@ -33,6 +33,13 @@ def test_normalize_accepts_only_complete_numeric_fixes(spark):
     assert out[11]["timestamp"] is None
 
 
+def test_bodies_with_more_than_one_object_are_rejected(spark):
+    good = BODIES[0][3]
+    rows = [(i, 1, None, 200, b) for i, b in enumerate([good, good + " x", good + good, good.replace('"', "'")])]
+    df = spark.createDataFrame(rows, payloads(spark).schema)
+    assert [r["accepted"] for r in api.normalize_api_payload(df).orderBy("poll_id").collect()] == [True, False, False, False]
+
+
 def test_poll_outcomes_law(spark):
     out = {r["object_id"]: r for r in api.api_poll_outcomes(api.normalize_api_payload(payloads(spark))).collect()}
     one = out[1]

@@ -38,6 +38,14 @@ def test_decode_types_are_strict_and_malformed_is_flagged(spark):
     assert d[11]["latitude"] is None and d[11]["id"] == 1
 
 
+def test_only_one_complete_utf8_object_is_accepted(spark):
+    good = '{"id": 5, "timestamp": 1}'
+    bad = [good + " trailing", good + good, f"{good}, {good}", good + "]", good + "] x", f"{good}, {good}] x", f"[{good}]",
+           "{'id': 5, 'timestamp': 1}", b'{"id": 5, "name": "\xff\xfe"}', good + ","]
+    d = decoded_rows(spark, [good, f"  {good}\n", "{}", *bad])
+    assert [d[i]["malformed"] for i in range(len(d))] == [False] * 3 + [True] * len(bad)
+
+
 text = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=30)
 finite = st.floats(allow_nan=False, allow_infinity=False, width=64)
 longs = st.integers(min_value=-(2 ** 63), max_value=2 ** 63 - 1)
