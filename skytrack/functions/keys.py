@@ -50,3 +50,8 @@ def hour_label(ts_col="ts_unix") -> Column:
     """Hour of day as ``HH:00`` text in UTC, without the date."""
     hour = (second_of_day(ts_col) / F.lit(3600)).cast("int")
     return F.concat(F.lpad(hour.cast("string"), 2, "0"), F.lit(":00"))
+
+
+def plausible_second(ts="ts_unix") -> Column:
+    """Whether an event time is a second from 1970 to 2099, and not 0 or a millisecond value."""
+    return (F.col(ts) > 0) & (F.col(ts) < 4102444800)

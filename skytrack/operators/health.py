@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.keys import plausible_second
 from ..sources.files import path_exists
 
 NO_DATA_AGE = 999999          # age reported when there is no row at all
@@ -288,9 +289,10 @@ def catalog_coverage(pos: DataFrame, catalog: DataFrame, as_of: int, silent_s: i
 
     ``listed``: in the catalog; ``reporting``: has stored fixes; ``silent``:
     listed but without a fix in the last ``silent_s`` seconds (or none at all).
+    ``last_ts`` is the newest plausible event second.
     """
     seen = (pos.filter(F.col("id").isNotNull()).groupBy("id")
-            .agg(F.count(F.lit(1)).alias("fixes"), F.max("ts_unix").alias("last_ts")))
+            .agg(F.count(F.lit(1)).alias("fixes"), F.max(F.when(plausible_second(), F.col("ts_unix"))).alias("last_ts")))
     listed = catalog_entries(catalog).withColumn("listed", F.lit(True))
     both = listed.join(seen, "id", "full_outer")
     age = F.lit(int(as_of)) - F.col("last_ts")

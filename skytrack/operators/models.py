@@ -1,6 +1,6 @@
 """Fitted models of the fleet's motion and lighting.
 
-* ``orbit_element_fit``: inclination, nodal period and phase per object.
+* ``orbit_element_fit``: inclination, period and phase per object.
 * ``visibility_classifier``: day/eclipse from position and time, learned from
   reported labels with Spark ML, used to fill missing visibility.
 * ``position_forecast``: each object's position at a future instant by
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import EARTH_RADIUS_KM, is_number
-from ..functions.keys import second_of_day
+from ..functions.keys import plausible_second, second_of_day
 from .sequence import with_previous
 
 EARTH_MU_KM3_S2 = 398600.4418        # Earth's gravitational parameter
@@ -27,36 +27,96 @@ SECONDS_PER_DAY = 86400.0
 
 # Orbit elements.
 
-def orbit_element_fit(pos: DataFrame, max_gap_s: int = 21600) -> DataFrame:
-    """Per object: inclination from the highest latitude reached, nodal period
-    from the median time between northbound equator crossings (gaps over
-    ``max_gap_s`` skipped), the Kepler period of a circular orbit at the mean
-    altitude, and the phase (argument of latitude) of the newest fix counted
-    from the last ascending node."""
-    rows = pos.filter(F.col("id").isNotNull() & is_number("latitude")).select(
-        "id", "record_id", "ts_unix", "latitude", "altitude_km")
-    prev = with_previous(rows, ["latitude"])
-    nodes = prev.filter((F.col("latitude") >= 0) & (F.col("prev_latitude") < 0)).select("id", "ts_unix")
-    # A few crossings per orbit: this window stays small per object.
-    w = Window.partitionBy("id").orderBy("ts_unix")
-    gaps = nodes.withColumn("gap", F.col("ts_unix") - F.lag("ts_unix").over(w))
-    node_stats = gaps.groupBy("id").agg(
-        F.count(F.lit(1)).alias("crossings"),
-        F.median(F.when(F.col("gap") <= max_gap_s, F.col("gap"))).alias("period_s"),
-        F.max("ts_unix").alias("epoch_ts"))
-    shape = rows.groupBy("id").agg(
-        F.count(F.lit(1)).alias("fixes"),
-        F.percentile_approx(F.abs("latitude"), 0.999, 10000).alias("inclination_deg"),
-        F.avg("altitude_km").alias("mean_altitude_km"),
-        F.max("ts_unix").alias("latest_ts"))
-    out = shape.join(node_stats, "id", "left")
-    a = F.lit(EARTH_RADIUS_KM) + F.col("mean_altitude_km")
-    kepler_min = F.lit(2 * math.pi) * F.sqrt(a * a * a / F.lit(EARTH_MU_KM3_S2)) / F.lit(60.0)
-    phase = F.pmod((F.col("latest_ts") - F.col("epoch_ts")) / F.col("period_s") * F.lit(360.0), F.lit(360.0))
-    return out.select(
-        "id", "fixes", F.coalesce("crossings", F.lit(0)).alias("crossings"), "inclination_deg",
-        (F.col("period_s") / F.lit(60.0)).alias("period_min"), kepler_min.alias("kepler_period_min"),
-        "mean_altitude_km", "epoch_ts", F.when(F.col("period_s") > 0, phase).alias("phase_deg"))
+def _unit(lat: Column, lon: Column):
+    la, lo = F.radians(lat), F.radians(lon)
+    return F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)
+
+
+def _rotate_z(v, angle: Column):
+    x, y, z = v
+    c, s = F.cos(angle), F.sin(angle)
+    return x * c - y * s, x * s + y * c, z
+
+
+def _cross(a, b):
+    return (a[1] * b[2] - a[2] * b[1], a[2] * b[0] - a[0] * b[2], a[0] * b[1] - a[1] * b[0])
+
+
+def _dot(a, b):
+    return a[0] * b[0] + a[1] * b[1] + a[2] * b[2]
+
+
+def _earth_angle(ts: Column) -> Column:
+    return F.lit(EARTH_ROTATION_RAD_S) * ts % (2 * math.pi)
+
+
+def _kepler_rate(altitude_km: Column) -> Column:
+    """Radians a second on a circular orbit at this altitude."""
+    a = F.lit(EARTH_RADIUS_KM) + altitude_km
+    return F.sqrt(F.lit(EARTH_MU_KM3_S2) / (a * a * a))
+
+
+def _orbit_through(a, b):
+    """The circular orbit through two fixes of one object, ``b`` the later one.
+
+    Returns the inertial unit vector of ``b``, the orbit's normal (before
+    scaling: its length is the second item's), and the angular rate. Two fixes
+    leave open which way round and how many times the object went between
+    them; of all possible angles the one closest to what Kepler's law gives for
+    the altitude is taken. Without an altitude it is the shortest way.
+    """
+    ra = _rotate_z(_unit(a["latitude"], a["longitude"]), _earth_angle(a["ts_unix"]))
+    rb = _rotate_z(_unit(b["latitude"], b["longitude"]), _earth_angle(b["ts_unix"]))
+    normal = _cross(ra, rb)
+    length = F.sqrt(_dot(normal, normal))
+    angle = F.atan2(length, _dot(ra, rb))
+    seconds = b["ts_unix"] - a["ts_unix"]
+    likely = F.coalesce(_kepler_rate(b["altitude_km"]) * seconds, angle)
+    turn = F.lit(2 * math.pi)
+    onward = angle + turn * F.greatest(F.round((likely - angle) / turn), F.lit(0.0))
+    around = -angle + turn * F.greatest(F.round((likely + angle) / turn), F.lit(1.0))
+    forward = F.abs(onward - likely) <= F.abs(around - likely)
+    sign = F.when(forward, F.lit(1.0)).otherwise(F.lit(-1.0))
+    rate = F.when(forward, onward).otherwise(around) / seconds
+    return rb, tuple(sign * c / length for c in normal), length, rate
+
+
+def _fixes(pos: DataFrame) -> DataFrame:
+    """Fixes with an object, a plausible second and a place on Earth."""
+    return pos.filter(F.col("id").isNotNull() & plausible_second() & is_number("latitude") & is_number("longitude")
+                      & (F.abs("latitude") <= 90))
+
+
+def orbit_element_fit(pos: DataFrame) -> DataFrame:
+    """Per object: inclination, period and the newest fix's phase on its orbit.
+
+    Every two consecutive fixes give an orbit plane and an angular rate; an
+    object's elements are the medians over its pairs, so single bad fixes do
+    not matter. ``phase_deg`` is the argument of latitude (the angle from the
+    northbound equator crossing) at ``epoch_ts``, the newest fix. Beside them
+    stands the Kepler period of a circular orbit at the mean altitude. Objects
+    with a single usable fix have no elements.
+    """
+    rows = _fixes(pos).select("id", "record_id", "ts_unix", "latitude", "longitude", "altitude_km")
+    pairs = with_previous(rows, ["ts_unix", "latitude", "longitude"])
+    a = {c: F.col(f"prev_{c}") for c in ("ts_unix", "latitude", "longitude")}
+    b = {c: F.col(c) for c in ("ts_unix", "latitude", "longitude", "altitude_km")}
+    rb, normal, length, rate = _orbit_through(a, b)
+    usable = (F.col("ts_unix") > F.col("prev_ts_unix")) & (length > 1e-9)
+    incl = F.acos(F.least(F.greatest(normal[2], F.lit(-1.0)), F.lit(1.0)))
+    # From the ascending node (z x normal) to the fix, around the normal.
+    phase = F.atan2(rb[2], normal[0] * rb[1] - normal[1] * rb[0])
+    fit = pairs.select("id", "ts_unix", "altitude_km", *[F.when(usable, c).alias(n) for n, c in
+                                                         (("incl", incl), ("rate", rate), ("phase", phase))])
+    out = fit.groupBy("id").agg(
+        F.count(F.lit(1)).alias("fixes"), F.count("rate").alias("pairs"),
+        F.degrees(F.percentile_approx("incl", 0.5, 1000)).alias("inclination_deg"),
+        (F.lit(2 * math.pi / 60) / F.percentile_approx("rate", 0.5, 1000)).alias("period_min"),
+        F.avg("altitude_km").alias("mean_altitude_km"), F.max("ts_unix").alias("epoch_ts"),
+        F.degrees(F.max_by("phase", "ts_unix")).alias("phase_deg"))
+    kepler = F.lit(2 * math.pi / 60) / _kepler_rate(F.col("mean_altitude_km"))
+    return out.select("id", "fixes", "pairs", "inclination_deg", "period_min", kepler.alias("kepler_period_min"),
+                      "mean_altitude_km", "epoch_ts", F.pmod("phase_deg", F.lit(360.0)).alias("phase_deg"))
 
 
 # Visibility model.
@@ -85,9 +145,12 @@ def lighting_features(lat="latitude", lon="longitude", ts="ts_unix") -> Column:
 
 
 def _with_features(df: DataFrame) -> DataFrame:
+    """``df`` with ``usable`` (it has a place and a plausible second) and the model's ``features``."""
     from pyspark.ml.functions import array_to_vector
-    usable = is_number("latitude") & is_number("longitude") & F.col("ts_unix").isNotNull()
-    return df.filter(usable).withColumn("features", array_to_vector(lighting_features()))
+    usable = is_number("latitude") & is_number("longitude") & F.coalesce(plausible_second(), F.lit(False))
+    zeros = F.array(*[F.lit(0.0)] * 7)
+    features = F.when(F.col("usable"), lighting_features()).otherwise(zeros)
+    return df.withColumn("usable", usable).withColumn("features", array_to_vector(features))
 
 
 def held_out(record_id: Column, share: float) -> Column:
@@ -104,7 +167,7 @@ def train_visibility_model(pos: DataFrame, test_share: float = 0.2, max_iter: in
     from pyspark import StorageLevel
     from pyspark.ml.classification import LogisticRegression
     labelled = (_with_features(pos).withColumn("label_text", normalized_visibility())
-                .filter(F.col("label_text").isNotNull())
+                .filter(F.col("usable") & F.col("label_text").isNotNull())
                 .withColumn("label", (F.col("label_text") == "daylight").cast("double"))
                 .select("record_id", "features", "label"))
     # The optimiser passes over the training rows many times: keep them
@@ -121,86 +184,55 @@ def train_visibility_model(pos: DataFrame, test_share: float = 0.2, max_iter: in
 
 
 def visibility_classifier(pos: DataFrame, test_share: float = 0.2) -> DataFrame:
-    """Reported visibility where it is recognisable, else the model's call.
+    """Every row's reported visibility, or the model's call where none was reported.
 
-    Columns: record_id, visibility_filled, source (``reported``/``predicted``),
-    p_daylight (the model's probability for every usable row) and the
-    held-out accuracy of the model that made the call.
+    Columns: record_id, visibility_filled, source (``reported``, ``predicted``,
+    or ``unknown`` for a missing value without a place or time to judge by),
+    p_daylight (the model's probability where there is a place and time) and
+    the held-out accuracy of the model that made the call.
     """
     from pyspark.ml.functions import vector_to_array
     model, acc = train_visibility_model(pos, test_share)
     scored = model.transform(_with_features(pos.select("record_id", "latitude", "longitude", "ts_unix",
                                                        "visibility")))
-    p_day = vector_to_array("probability")[1]
-    reported = normalized_visibility()
-    predicted = F.when(F.col("prediction") == 1.0, F.lit("daylight")).otherwise(F.lit("eclipsed"))
+    predicted = F.when(F.col("usable"), F.when(F.col("prediction") == 1.0, F.lit("daylight")).otherwise(F.lit("eclipsed")))
+    source = F.when(F.col("visibility").isNotNull(), F.lit("reported")).when(F.col("usable"), F.lit("predicted"))
     return scored.select(
         "record_id",
-        F.coalesce(reported, predicted).alias("visibility_filled"),
-        F.when(reported.isNotNull(), F.lit("reported")).otherwise(F.lit("predicted")).alias("source"),
-        p_day.alias("p_daylight"),
+        F.coalesce("visibility", predicted).alias("visibility_filled"),
+        F.coalesce(source, F.lit("unknown")).alias("source"),
+        F.when(F.col("usable"), vector_to_array("probability")[1]).alias("p_daylight"),
         F.lit(acc).cast("double").alias("held_out_accuracy"))
 
 
 # Forecast.
 
-def _unit(lat: Column, lon: Column):
-    la, lo = F.radians(lat), F.radians(lon)
-    return F.cos(la) * F.cos(lo), F.cos(la) * F.sin(lo), F.sin(la)
-
-
-def _rotate_z(v, angle: Column):
-    x, y, z = v
-    c, s = F.cos(angle), F.sin(angle)
-    return x * c - y * s, x * s + y * c, z
-
-
-def _cross(a, b):
-    return (a[1] * b[2] - a[2] * b[1], a[2] * b[0] - a[0] * b[2], a[0] * b[1] - a[1] * b[0])
-
-
-def _dot(a, b):
-    return a[0] * b[0] + a[1] * b[1] + a[2] * b[2]
-
-
-def position_forecast(pos: DataFrame, horizon_s: int = 600, max_pair_gap_s: int = 1200) -> DataFrame:
+def position_forecast(pos: DataFrame, horizon_s: int = 600) -> DataFrame:
     """Each object's position ``horizon_s`` seconds after its newest fix.
 
-    The two newest fixes (at most ``max_pair_gap_s`` apart) are turned into
-    inertial unit vectors; the orbit plane is their cross product and the
-    angular rate their angle over the time between them. The newest vector is
-    rotated on, then Earth's rotation is taken back out to give latitude and
-    longitude. Objects without such a pair get no forecast.
+    The two newest fixes of different seconds give the orbit plane and the
+    angular rate. The newest one is moved on along the orbit, then Earth's
+    rotation is taken back out to give latitude and longitude. An object with
+    fixes of a single second, or that did not move, stays where it is.
     """
-    usable = pos.filter(F.col("id").isNotNull() & is_number("latitude") & is_number("longitude"))
-    w = Window.partitionBy("id").orderBy(F.col("ts_unix").desc(), F.col("record_id").asc())
-    # Keeps two rows per object inside every task before the shuffle.
-    top2 = usable.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= 2)
-    pair = top2.groupBy("id").agg(
-        F.max_by(F.struct("ts_unix", "latitude", "longitude", "altitude_km"), F.col("ts_unix")).alias("b"),
-        F.min_by(F.struct("ts_unix", "latitude", "longitude", "altitude_km"), F.col("ts_unix")).alias("a"),
-        F.count(F.lit(1)).alias("_n"))
-    pair = pair.filter((F.col("_n") == 2) & (F.col("b.ts_unix") > F.col("a.ts_unix"))
-                       & (F.col("b.ts_unix") - F.col("a.ts_unix") <= max_pair_gap_s))
-    omega = F.lit(EARTH_ROTATION_RAD_S)
-    ra = _rotate_z(_unit(F.col("a.latitude"), F.col("a.longitude")), omega * F.col("a.ts_unix") % (2 * math.pi))
-    rb = _rotate_z(_unit(F.col("b.latitude"), F.col("b.longitude")), omega * F.col("b.ts_unix") % (2 * math.pi))
-    n = _cross(ra, rb)
-    n_len = F.sqrt(_dot(n, n))
-    nu = tuple(c / n_len for c in n)
-    angle = F.acos(F.least(F.greatest(_dot(ra, rb), F.lit(-1.0)), F.lit(1.0)))
-    rate = angle / (F.col("b.ts_unix") - F.col("a.ts_unix"))
-    target = F.col("b.ts_unix") + F.lit(int(horizon_s))
+    usable = _fixes(pos)
+    w = Window.partitionBy("id").orderBy(F.col("ts_unix").desc())
+    # Keeps the rows of two seconds per object inside every task before the shuffle.
+    newest = usable.withColumn("_r", F.dense_rank().over(w)).filter(F.col("_r") <= 2)
+    fix = F.struct("ts_unix", "latitude", "longitude", "altitude_km")
+    pair = newest.groupBy("id").agg(F.max(fix).alias("b"), F.min(fix).alias("a"))
+    rb, normal, length, rate = _orbit_through(F.col("a"), F.col("b"))
+    moved = (F.col("b.ts_unix") > F.col("a.ts_unix")) & (length > 1e-12)
     theta = rate * F.lit(float(horizon_s))
     # Rodrigues rotation of rb about the plane normal by theta.
-    k_x_r = _cross(nu, rb)
-    k_dot_r = _dot(nu, rb)
-    r_new = tuple(rb[i] * F.cos(theta) + k_x_r[i] * F.sin(theta) + nu[i] * k_dot_r * (1 - F.cos(theta))
-                  for i in range(3))
-    r_fixed = _rotate_z(r_new, -(omega * target % (2 * math.pi)))
-    lat = F.degrees(F.asin(F.least(F.greatest(r_fixed[2], F.lit(-1.0)), F.lit(1.0))))
-    lon = F.degrees(F.atan2(r_fixed[1], r_fixed[0]))
-    return pair.filter(n_len > 1e-12).select(
+    turned, along = _cross(normal, rb), _dot(normal, rb)
+    ahead = tuple(rb[i] * F.cos(theta) + turned[i] * F.sin(theta) + normal[i] * along * (1 - F.cos(theta)) for i in range(3))
+    target = F.col("b.ts_unix") + F.lit(int(horizon_s))
+    place = _rotate_z(ahead, -_earth_angle(target))
+    lat = F.degrees(F.asin(F.least(F.greatest(place[2], F.lit(-1.0)), F.lit(1.0))))
+    lon = F.degrees(F.atan2(place[1], place[0]))
+    return pair.select(
         "id", F.col("b.ts_unix").alias("from_ts"), target.alias("target_ts"),
-        lat.alias("latitude"), lon.alias("longitude"), F.col("b.altitude_km").alias("altitude_km"),
-        (rate * F.lit(86400.0 / (2 * math.pi))).alias("revs_per_day"))
+        F.when(moved, lat).otherwise(F.col("b.latitude")).alias("latitude"),
+        F.when(moved, lon).otherwise(F.col("b.longitude")).alias("longitude"), F.col("b.altitude_km").alias("altitude_km"),
+        F.when(moved, rate * F.lit(86400.0 / (2 * math.pi))).alias("revs_per_day"))
