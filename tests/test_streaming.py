@@ -5,6 +5,7 @@ import pytest
 
 from skytrack.plans.loads import backfill_positions
 from skytrack.session import checkpoint_root
+from skytrack.sources.jdbc import DatabasePositions, create_positions_table
 from skytrack.sources.store import PositionStore
 from skytrack.streaming.ingest import IngestSink, read_audit, read_quarantine, start_ingest
 from skytrack.schema import POSITIONS_SCHEMA
@@ -129,6 +130,32 @@ def test_a_stopped_batch_is_completed_by_its_replay(spark, monkeypatch, step):
     assert views[0] == views[1] and sum(v["total_records"] for v in views[0]) == store.read().count()
 
 
+def test_ingest_into_a_database_survives_a_replay(spark, monkeypatch):
+    url = f"jdbc:derby:memory:ingest_{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    create_positions_table(spark, url, "FIXES", props, text_type="CLOB")
+    table = DatabasePositions(spark, url, "FIXES", props)
+    table.append(positions_df(spark, [fix(ts=T + 30)]))
+    log_folder, root = new_root(spark, "log"), new_root(spark, "database")
+    write_log_files(spark, made_up_log(), log_folder, per_file=6)
+
+    append = DatabasePositions.append
+
+    def half_append(self, rows, row_count=None):
+        append(self, rows.orderBy("record_id").limit(1))
+        raise OSError("stopped half way (made up for the test)")
+
+    monkeypatch.setattr(DatabasePositions, "append", half_append)
+    with pytest.raises(Exception):
+        run_stream(spark, table, log_folder, root, max_files=1)
+    monkeypatch.setattr(DatabasePositions, "append", append)
+    run_stream(spark, table, log_folder, root, max_files=1)
+    keys = sorted(r["record_id"] for r in table.read().collect())
+    assert keys == sorted([f"7_{T}", f"7_{T + 10}", f"7_{T + 30}", f"8_{T + 5}", f"7_{T - 100}"])
+    assert table.purge(T + 86400 + 5) == 2 and table.purge(T + 86400 + 5) == 0
+    assert table.read().count() == 3
+
+
 def stream_of(spark, batches):
     """A stream that delivers each list of rows as one micro-batch."""
     folder = new_root(spark, "rows")
