@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from skytrack.llm.steps import extended, small_batches
 
 # Cyrillic and Greek letters that look like Latin ones, and the letters they pass for.
-HOMOGLYPHS = ("авеѕіјкмнорстухԁӏαεικνορτυχ", "abesijkmhopctyxdlaeiknoptyx")
+HOMOGLYPHS = ("авеѕіјкмнорстухԁӏαεικνορτυχ", "abesijkmhopctyxdlaeikvoptux")
 # Digits and signs used in place of letters.
 SUBSTITUTES = ("013457@$", "oieastas")
 FOLD = str.maketrans(HOMOGLYPHS[0] + SUBSTITUTES[0], HOMOGLYPHS[1] + SUBSTITUTES[1])
