@@ -75,6 +75,25 @@ def test_stream_equals_backfill_and_survives_restart(spark):
     assert read_quarantine(spark, f"{root}/q").count() == 5
 
 
+def test_backfill_reads_only_the_days_it_touches(spark):
+    class Watched(PositionStore):
+        read_from = []
+
+        def read(self, with_day=False):
+            raise AssertionError("the whole table was read")
+
+        def read_days(self, days):
+            rows = super().read_days(days)
+            self.read_from.extend(rows.inputFiles())
+            return rows
+
+    store = Watched(spark, new_root(spark, "watched"))
+    store.create(positions_df(spark, [fix(ts=T + 30), fix(ts=T - 10 * 86400), fix(ts=T + 10 * 86400)]))
+    done = backfill_positions(spark, log_df(spark, made_up_log()), store, new_root(spark, "quarantine"))
+    assert done == {"rows_written": 4}
+    assert {f.split("event_day=")[1].split("/")[0] for f in store.read_from} == {str(T // 86400)}
+
+
 def test_failed_write_fails_the_batch(spark):
     class Broken(PositionStore):
         def append(self, rows, row_count=None):
