@@ -56,29 +56,43 @@ def _kepler_rate(altitude_km: Column) -> Column:
     return F.sqrt(F.lit(EARTH_MU_KM3_S2) / (a * a * a))
 
 
-def _orbit_through(a, b):
-    """The circular orbit through two fixes of one object, ``b`` the later one.
-
-    Returns the inertial unit vector of ``b``, the orbit's normal (before
-    scaling: its length is the second item's), and the angular rate. Two fixes
-    leave open which way round and how many times the object went between
-    them; of all possible angles the one closest to what Kepler's law gives for
-    the altitude is taken. Without an altitude it is the shortest way.
+def _columns(*names: str):
+    return tuple(F.col(n) for n in names)
+
+
+def _with_orbit(pairs: DataFrame, a, b) -> DataFrame:
+    """Add the circular orbit through two fixes of one object, ``b`` the later one.
+
+    New columns: the inertial unit vector of ``b`` (``_bx``, ``_by``, ``_bz``),
+    the orbit's unit normal (``_nx``, ``_ny``, ``_nz``), its length before
+    scaling (``_length``) and the angular rate (``_rate``). Two fixes leave
+    open which way round and how many times the object went between them; of
+    all possible angles the one closest to what Kepler's law gives for the
+    altitude is taken. Without an altitude it is the shortest way. All are NULL
+    for fixes of the same second or place.
+
+    Each step is a projection of its own, so that no term is written out again
+    in all terms that use it.
     """
     ra = _rotate_z(_unit(a["latitude"], a["longitude"]), _earth_angle(a["ts_unix"]))
     rb = _rotate_z(_unit(b["latitude"], b["longitude"]), _earth_angle(b["ts_unix"]))
-    normal = _cross(ra, rb)
-    length = F.sqrt(_dot(normal, normal))
-    angle = F.atan2(length, _dot(ra, rb))
-    seconds = b["ts_unix"] - a["ts_unix"]
-    likely = F.coalesce(_kepler_rate(b["altitude_km"]) * seconds, angle)
-    turn = F.lit(2 * math.pi)
-    onward = angle + turn * F.greatest(F.round((likely - angle) / turn), F.lit(0.0))
-    around = -angle + turn * F.greatest(F.round((likely + angle) / turn), F.lit(1.0))
-    forward = F.abs(onward - likely) <= F.abs(around - likely)
-    sign = F.when(forward, F.lit(1.0)).otherwise(F.lit(-1.0))
-    rate = F.when(forward, onward).otherwise(around) / seconds
-    return rb, tuple(sign * c / length for c in normal), length, rate
+    seconds = F.when(b["ts_unix"] > a["ts_unix"], b["ts_unix"] - a["ts_unix"])
+    pairs = pairs.withColumns(dict(zip(("_ax", "_ay", "_az", "_bx", "_by", "_bz"), ra + rb))
+                              | {"_seconds": seconds, "_kepler": _kepler_rate(b["altitude_km"]) * seconds})
+    ra, rb, normal = _columns("_ax", "_ay", "_az"), _columns("_bx", "_by", "_bz"), _columns("_nx", "_ny", "_nz")
+    pairs = pairs.withColumns(dict(zip(("_nx", "_ny", "_nz"), _cross(ra, rb))) | {"_dot": _dot(ra, rb)})
+    pairs = pairs.withColumn("_squared", _dot(normal, normal))
+    pairs = pairs.withColumn("_length", F.when(F.col("_squared") > 1e-20, F.sqrt("_squared")))
+    pairs = pairs.withColumn("_angle", F.atan2("_length", "_dot"))
+    pairs = pairs.withColumn("_likely", F.coalesce("_kepler", "_angle"))
+    angle, likely, turn = F.col("_angle"), F.col("_likely"), F.lit(2 * math.pi)
+    pairs = pairs.withColumns({
+        "_onward": angle + turn * F.greatest(F.round((likely - angle) / turn), F.lit(0.0)),
+        "_around": -angle + turn * F.greatest(F.round((likely + angle) / turn), F.lit(1.0))})
+    pairs = pairs.withColumn("_forward", F.abs(F.col("_onward") - likely) <= F.abs(F.col("_around") - likely))
+    scale = F.when(F.col("_forward"), F.col("_length")).otherwise(-F.col("_length"))
+    swept = F.when(F.col("_forward"), F.col("_onward")).otherwise(F.col("_around"))
+    return pairs.withColumns({n: F.col(n) / scale for n in ("_nx", "_ny", "_nz")} | {"_rate": swept / F.col("_seconds")})
 
 
 def _fixes(pos: DataFrame) -> DataFrame:
@@ -101,13 +115,12 @@ def orbit_element_fit(pos: DataFrame) -> DataFrame:
     pairs = with_previous(rows, ["ts_unix", "latitude", "longitude"])
     a = {c: F.col(f"prev_{c}") for c in ("ts_unix", "latitude", "longitude")}
     b = {c: F.col(c) for c in ("ts_unix", "latitude", "longitude", "altitude_km")}
-    rb, normal, length, rate = _orbit_through(a, b)
-    usable = (F.col("ts_unix") > F.col("prev_ts_unix")) & (length > 1e-9)
-    incl = F.acos(F.least(F.greatest(normal[2], F.lit(-1.0)), F.lit(1.0)))
+    pairs = _with_orbit(pairs, a, b)
+    incl = F.acos(F.least(F.greatest(F.col("_nz"), F.lit(-1.0)), F.lit(1.0)))
     # From the ascending node (z x normal) to the fix, around the normal.
-    phase = F.atan2(rb[2], normal[0] * rb[1] - normal[1] * rb[0])
-    fit = pairs.select("id", "ts_unix", "altitude_km", *[F.when(usable, c).alias(n) for n, c in
-                                                         (("incl", incl), ("rate", rate), ("phase", phase))])
+    phase = F.atan2(F.col("_bz"), F.col("_nx") * F.col("_by") - F.col("_ny") * F.col("_bx"))
+    fit = pairs.select("id", "ts_unix", "altitude_km", F.when(F.col("_rate").isNotNull(), incl).alias("incl"),
+                       F.col("_rate").alias("rate"), phase.alias("phase"))
     out = fit.groupBy("id").agg(
         F.count(F.lit(1)).alias("fixes"), F.count("rate").alias("pairs"),
         F.degrees(F.percentile_approx("incl", 0.5, 1000)).alias("inclination_deg"),
@@ -221,18 +234,20 @@ def position_forecast(pos: DataFrame, horizon_s: int = 600) -> DataFrame:
     newest = usable.withColumn("_r", F.dense_rank().over(w)).filter(F.col("_r") <= 2)
     fix = F.struct("ts_unix", "latitude", "longitude", "altitude_km")
     pair = newest.groupBy("id").agg(F.max(fix).alias("b"), F.min(fix).alias("a"))
-    rb, normal, length, rate = _orbit_through(F.col("a"), F.col("b"))
-    moved = (F.col("b.ts_unix") > F.col("a.ts_unix")) & (length > 1e-12)
-    theta = rate * F.lit(float(horizon_s))
-    # Rodrigues rotation of rb about the plane normal by theta.
+    pair = _with_orbit(pair, F.col("a"), F.col("b"))
+    rb, normal = _columns("_bx", "_by", "_bz"), _columns("_nx", "_ny", "_nz")
+    moved = F.col("_rate").isNotNull()
+    # Rodrigues rotation of rb about the plane normal.
+    theta = F.col("_rate") * F.lit(float(horizon_s))
     turned, along = _cross(normal, rb), _dot(normal, rb)
     ahead = tuple(rb[i] * F.cos(theta) + turned[i] * F.sin(theta) + normal[i] * along * (1 - F.cos(theta)) for i in range(3))
+    pair = pair.withColumns(dict(zip(("_x", "_y", "_z"), ahead)))
     target = F.col("b.ts_unix") + F.lit(int(horizon_s))
-    place = _rotate_z(ahead, -_earth_angle(target))
+    place = _rotate_z(_columns("_x", "_y", "_z"), -_earth_angle(target))
     lat = F.degrees(F.asin(F.least(F.greatest(place[2], F.lit(-1.0)), F.lit(1.0))))
     lon = F.degrees(F.atan2(place[1], place[0]))
     return pair.select(
         "id", F.col("b.ts_unix").alias("from_ts"), target.alias("target_ts"),
         F.when(moved, lat).otherwise(F.col("b.latitude")).alias("latitude"),
         F.when(moved, lon).otherwise(F.col("b.longitude")).alias("longitude"), F.col("b.altitude_km").alias("altitude_km"),
-        F.when(moved, rate * F.lit(86400.0 / (2 * math.pi))).alias("revs_per_day"))
+        (F.col("_rate") * F.lit(86400.0 / (2 * math.pi))).alias("revs_per_day"))
