@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("positions", "fix_messages", "api_payloads", "object_catalog", "region_boxes")
+TABLES = ("store_snapshots", "snapshot_files", "positions", "fix_messages", "api_payloads", "object_catalog", "region_boxes")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
