@@ -74,3 +74,19 @@ def stream_live_view(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id", F.col("latest.ts_unix").alias("latest_ts"), F.col("latest.latitude").alias("latest_latitude"),
         F.col("latest.longitude").alias("latest_longitude"), "total_records", "min_alt", "max_alt", "avg_alt",
         "avg_vel", "stddev_alt", "stddev_vel", "first_record")
+
+
+def archive_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message as it arrived, in Parquet files laid out by UTC arrival day.
+
+    Spark's file sink lists what each micro-batch added, so a restart neither
+    loses nor repeats a message.
+    """
+    configure(spark)
+    root = work_dir(spark, "message-archive")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("log_ts") / 86400).cast("int"))
+    log = read_log_stream(spark, table_path(tables_dir, "fix_messages")).withColumn("arrival_day", day)
+    writer = log.writeStream.partitionBy("arrival_day").option("checkpointLocation", f"{root}/checkpoint")
+    writer.trigger(**DRAIN).start(f"{root}/archive", format="parquet").awaitTermination()
+    return spark.read.schema(log.schema).parquet(f"{root}/archive").select(
+        "log_offset", "log_partition", "log_ts", "msg_key", "msg_value", "arrival_day")
