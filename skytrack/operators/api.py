@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,6 +101,37 @@ def api_poll_outcomes(normalized: DataFrame) -> DataFrame:
                     F.coalesce("stale", F.lit(0)).cast("long").alias("stale"), "last_ok_at"))
 
 
+def api_outages(normalized: DataFrame) -> DataFrame:
+    """Runs of failed polls of the API, over all objects, from the first failure to recovery.
+
+    Polls are taken in the order of ``polled_at``, then ``poll_id``. A poll's
+    number is how many accepted polls came before it, so the polls of an outage
+    share a number with the accepted poll that ends it. They are counted within
+    minutes, and a small table of minutes gives each its first number.
+    ``recovered_at`` is NULL for an outage that still lasts.
+    """
+    micros = F.coalesce(F.unix_micros("polled_at"), F.lit(0))
+    polls = normalized.select("poll_id", "object_id", "polled_at", "http_status", "accepted",
+                              F.floor(micros / F.lit(60_000_000)).alias("_minute"))
+    good = F.col("accepted").cast("long")
+    before = Window.orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = polls.groupBy("_minute").agg(F.sum(good).alias("_good"))
+    minutes = minutes.select("_minute", F.coalesce(F.sum("_good").over(before), F.lit(0)).alias("_first"))
+    inside = Window.partitionBy("_minute").orderBy("polled_at", "poll_id").rowsBetween(Window.unboundedPreceding, -1)
+    polls = polls.withColumn("_within", F.coalesce(F.sum(good).over(inside), F.lit(0))).join(minutes, "_minute")
+
+    failed = ~F.col("accepted")
+    first = F.min(F.when(failed, F.struct("polled_at", "poll_id"))).alias("_start")
+    runs = polls.groupBy((F.col("_first") + F.col("_within")).alias("_number")).agg(
+        first, F.max(F.when(failed, F.col("polled_at"))).alias("last_failed_at"),
+        F.max(F.when(F.col("accepted"), F.col("polled_at"))).alias("recovered_at"),
+        F.count_if(failed).alias("failed_polls"), F.count_if(failed & (F.col("http_status") != 200)).alias("http_errors"),
+        F.count_distinct(F.when(failed, F.col("object_id"))).alias("objects"))
+    return runs.filter("failed_polls > 0").select(
+        F.col("_start.poll_id").alias("first_poll_id"), F.col("_start.polled_at").alias("started_at"), "last_failed_at",
+        "recovered_at", "failed_polls", "http_errors", "objects")
+
+
 def api_fixes(normalized: DataFrame, name: str | None = None) -> DataFrame:
     """Accepted polls as message rows: key text, the eight fields and the JSON value."""
     acc = normalized.filter("accepted")

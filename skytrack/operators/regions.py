@@ -20,15 +20,15 @@ def region_lookup_default_grid(pos: DataFrame, out: str = "region") -> DataFrame
     return pos.withColumn(out, default_region("latitude", "longitude"))
 
 
-def _degree(lat: Column) -> Column:
+def latitude_degree(lat: Column) -> Column:
     """The whole degree of a latitude; all beyond the poles share one on each side."""
     return F.greatest(F.least(F.floor(lat), F.lit(90)), F.lit(-91)).cast("int")
 
 
-def _boxes_by_degree(boxes: DataFrame) -> DataFrame:
+def boxes_by_degree(boxes: DataFrame) -> DataFrame:
     """One row per latitude degree with the boxes whose band touches it, sorted by region_id."""
     box = F.struct("region_id", "region_name", "lat_lo", "lat_hi", "lon_lo", "lon_hi").alias("_box")
-    touched = F.sequence(_degree(F.col("lat_lo")), _degree(F.col("lat_hi")))
+    touched = F.sequence(latitude_degree(F.col("lat_lo")), latitude_degree(F.col("lat_hi")))
     degrees = boxes.filter("lat_lo < lat_hi").select(F.explode(touched).alias("_deg"), box)
     return degrees.groupBy("_deg").agg(F.array_sort(F.collect_list("_box")).alias("_boxes"))
 
@@ -41,7 +41,7 @@ def region_lookup(pos: DataFrame, boxes: DataFrame, out: str = "region") -> Data
     latitude. Spark sends that table to every task if it is small.
     """
     lat, lon = F.col("latitude"), F.col("longitude")
-    joined = pos.withColumn("_deg", F.when(is_number(lat), _degree(lat))).join(_boxes_by_degree(boxes), "_deg", "left")
+    joined = pos.withColumn("_deg", F.when(is_number(lat), latitude_degree(lat))).join(boxes_by_degree(boxes), "_deg", "left")
     band = F.filter("_boxes", lambda b: (lat >= b["lat_lo"]) & (lat < b["lat_hi"]))
     joined = joined.withColumn("_boxes", band)
     held = F.filter("_boxes", lambda b: (b["lon_lo"].isNull() & b["lon_hi"].isNull())

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import health, regions, sequence, stats, status, track
+from ..operators import encounters, health, passes, regions, sequence, stats, status, track
 from ..sources.tables import object_catalog_table, positions_table, region_boxes_table
 from .clock import replay_as_of
 
@@ -86,6 +86,10 @@ def region_traffic(spark: SparkSession, tables_dir: str, as_of=None) -> DataFram
     return regions.region_traffic(pos, region_boxes_table(spark, tables_dir), _clock(pos, as_of))
 
 
+def location_passes(spark: SparkSession, tables_dir: str, gap_s: int = 60) -> DataFrame:
+    return passes.location_passes(_pos(spark, tables_dir), region_boxes_table(spark, tables_dir), gap_s)
+
+
 # Newest fixes and tracks.
 
 def latest_position(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,3 +256,7 @@ def altitude_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalog_coverage(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     pos = _pos(spark, tables_dir)
     return health.catalog_coverage(pos, object_catalog_table(spark, tables_dir), _clock(pos, as_of))
+
+
+def closest_approach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return encounters.closest_approach(_pos(spark, tables_dir))

@@ -93,6 +93,10 @@ def api_poll_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api.api_poll_outcomes(api.normalize_api_payload(api_payloads_table(spark, tables_dir)))
 
 
+def api_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return api.api_outages(api.normalize_api_payload(api_payloads_table(spark, tables_dir)))
+
+
 def republish_positions(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Publish every stored position as a keyed JSON message, and return the
     messages with their ``record_id``.
