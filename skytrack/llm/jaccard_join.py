@@ -164,9 +164,11 @@ def _verified_links(rows: DataFrame, classes: DataFrame, loose: DataFrame, words
         found: list[tuple[int, int]] = []
         for group in sorted_groups(batches, "tile"):
             if group.num_rows > 1:
-                names = group.column("name").to_pylist()
-                sets = [s for chunk in group.column("text").chunks for s in text_sets(chunk, words)]
-                found += [(names[a], names[b]) for a, b in find_links(sets, percent)]
+                sets = (s for chunk in group.column("text").chunks for s in text_sets(chunk, words))
+                # Where an id is repeated, its other texts came along and are not the class's own.
+                own = {n: s for n, s in zip(group.column("name").to_pylist(), sets) if n == set_name(s)}
+                names = list(own)
+                found += [(names[a], names[b]) for a, b in find_links(list(own.values()), percent)]
             if len(found) > 10_000:
                 yield _pairs(found)
                 found = []

@@ -138,6 +138,13 @@ def test_similar_groups_odd_rows(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1}
 
 
+def test_similar_groups_keep_the_texts_of_a_repeated_id_apart(spark):
+    one, two = words(21, 80), words(22, 80)
+    rows = [(5, one), (5, two), (3, one + " end"), (7, two + " end")]
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(3, 3), (5, 3), (5, 5), (7, 5)]
+
+
 def brute_cut(texts, min_words):
     """Lines in any run of at least ``min_words`` words that also begins at an earlier place."""
     places = [(d, i) for d, t in enumerate(texts) for i in range(len(t))]
