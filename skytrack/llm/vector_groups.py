@@ -1,9 +1,10 @@
 """Groups of vectors that point in nearly the same direction.
 
-Vectors are sorted by concatenated random hashes, several times with other
-hashes, and each is compared with its neighbours in each order. Pairs that the
-exact cosine confirms are united. Within the resulting groups every pair is
-then compared, in blocks, to count each vector's links.
+Random planes cut the space into cells, several times with other planes, and
+all pairs within a cell are compared. Pairs that the exact cosine confirms are
+united. Within the resulting groups every pair is then compared to count each
+vector's links. Both comparisons run in tiles of bounded size, so that a cell or
+group may hold any number of vectors.
 """
 
 from __future__ import annotations
@@ -19,21 +20,22 @@ from pyspark.sql import functions as F
 from skytrack.llm.components import connected_components
 from skytrack.llm.steps import save_step, sorted_groups
 
-WINDOW = 10
-MISSED = 1e-4
+MISSED = 1e-6
 BLOCK = 1024
-HASH_BITS = 63
 
 
-def passes_needed(rows: int, cosine: float) -> int:
-    """Sorted passes after which a pair at ``cosine`` was never within the window with chance ``MISSED``.
+def cuts_needed(rows: int, cosine: float) -> tuple[int, int]:
+    """How many planes make the cells of a pass, and after how many passes a pair at ``cosine`` never shared a cell with chance ``MISSED``.
 
-    A random plane parts the pair with chance angle / pi. The pair lands in one
-    window about when it shares the log2(rows / window) leading bits.
+    Evenly spread vectors fill cells of up to ``BLOCK``. A random plane parts
+    the pair with chance angle / pi, wherever the other vectors lie. Without
+    planes, one pass compares all pairs.
     """
-    bits = max(1.0, math.log2(max(rows, 2) / WINDOW))
-    together = (1 - math.acos(cosine) / math.pi) ** bits
-    return max(2, math.ceil(math.log(MISSED) / math.log(1 - min(together, 0.99))))
+    planes = max(0, math.ceil(math.log2(max(rows, 1) / BLOCK)))
+    if not planes:
+        return 0, 1
+    together = (1 - math.acos(cosine) / math.pi) ** planes
+    return planes, math.ceil(math.log(MISSED) / math.log1p(-together)) if together < 1 else 1
 
 
 def units(column: pa.Array) -> np.ndarray:
@@ -60,9 +62,9 @@ def vector_groups(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_i
     same = rows.where("v is not null").groupBy("name")
     classes = save_step(same.agg(F.min("vec").alias("vec"), F.count("*").alias("copies"), F.first("v").alias("v")), "vector-classes")
 
-    links = _neighbour_links(classes, cosine)
+    links = _cell_links(classes, cosine)
     groups = save_step(connected_components(links), "vector-components").withColumnRenamed("node", "name")
-    counts = _count_links(classes.join(groups, "name"), cosine)
+    counts = _count_links(groups, classes, cosine)
 
     named = classes.select("name", "vec", "copies").join(groups, "name", "left").join(counts, "name", "left")
     named = named.withColumn("component", F.coalesce("component", "name"))
@@ -73,80 +75,98 @@ def vector_groups(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_i
     return out.select(F.col("vec").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), F.coalesce(F.col("vec") == component, F.lit(True)).alias("kept"))
 
 
-def _neighbour_links(classes: DataFrame, cosine: float) -> DataFrame:
-    """Confirmed links between neighbours in every sorted pass."""
-    passes = passes_needed(classes.count(), cosine)
-    weights = (1 << np.arange(HASH_BITS, dtype=np.int64))[::-1]
+def _cell_links(classes: DataFrame, cosine: float) -> DataFrame:
+    """Links that connect all vectors which confirmed pairs within cells connect."""
+    planes, passes = cuts_needed(classes.count(), cosine)
+    weights = 1 << np.arange(planes, dtype=np.int64)
 
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = np.diff(batch.column(1).offsets.to_numpy())
             for n in np.unique(lengths).tolist():
                 part = batch.take(pa.array(np.flatnonzero(lengths == n)))
                 rows = units(part.column(1))
                 for k in range(passes):
-                    planes = np.random.default_rng([n, k]).standard_normal((n, HASH_BITS))
-                    key = (rows @ planes > 0) @ weights
+                    sides = rows @ np.random.default_rng([n, k]).standard_normal((n, planes)) > 0
                     order = pa.array(np.full(part.num_rows, n * passes + k), pa.int64())
-                    yield pa.RecordBatch.from_arrays([order, pa.array(key, pa.int64()), part.column(0), part.column(1)], ["pass", "key", "name", "v"])
-
-    spread = classes.select("name", "v").mapInArrow(project, "pass long, key long, name long, v array<double>")
-    ordered = spread.repartitionByRange("pass", "key").sortWithinPartitions("pass", "key")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail = None
-        for batch in batches:
-            if tail is not None:
-                batch = pa.Table.from_batches([tail, batch]).combine_chunks().to_batches()[0]
-            order = batch.column(0).to_numpy()
-            names = batch.column(2).to_numpy()
-            for k in np.unique(order).tolist():
-                a, b = np.searchsorted(order, k), np.searchsorted(order, k, "right")
-                rows, own = units(batch.column(3).slice(a, b - a)), names[a:b]
-                for step in range(1, min(WINDOW, len(own) - 1) + 1):
-                    near = np.flatnonzero(np.einsum("ij,ij->i", rows[step:], rows[:-step]) >= cosine)
-                    if len(near):
-                        yield pa.RecordBatch.from_arrays([pa.array(own[near]), pa.array(own[near + step])], ["a", "b"])
-            tail = batch.slice(max(0, batch.num_rows - WINDOW))
-
-    return ordered.mapInArrow(compare, "a long, b long")
-
-
-def _count_links(members: DataFrame, cosine: float) -> DataFrame:
-    """For each vector of a group, how many other vectors of the group it links with, copies included.
-
-    A large group is cut into hashed blocks, and every pair of blocks is a unit
-    of work of bounded size.
+                    yield pa.RecordBatch.from_arrays([order, pa.array(sides @ weights, pa.int64()), part.column(0)], ["pass", "cell", "name"])
+
+    cells = classes.select("name", "v").mapInArrow(place, "pass long, cell long, name long")
+    cells = save_step(cells.select(F.xxhash64("pass", "cell").alias("component"), "name"), "vector-cells")
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in sorted_groups(batches, "tile"):
+            a, b, linked = _compare(tile, cosine)
+            i, j = np.nonzero(linked)
+            if len(i):
+                names = tile.column("name").to_numpy()
+                first = _first_reached(a[i], b[j], len(names))
+                rest = np.flatnonzero(first != np.arange(len(names)))
+                yield pa.RecordBatch.from_arrays([pa.array(names[first[rest]]), pa.array(names[rest])], ["a", "b"])
+
+    return _tiles(cells, classes).mapInArrow(connect, "a long, b long")
+
+
+def _first_reached(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` places, the first place that the links from ``a`` to ``b`` lead to."""
+    first = np.arange(count)
+    while True:
+        low = np.minimum(first[a], first[b])
+        after = first.copy()
+        np.minimum.at(after, a, low)
+        np.minimum.at(after, b, low)
+        after = after[after]
+        if np.array_equal(after, first):
+            return first
+        first = after
+
+
+def _tiles(groups: DataFrame, classes: DataFrame) -> DataFrame:
+    """The vectors of each group, sorted by ``tile``, with every pair of a group in one tile.
+
+    ``groups`` has ``component`` and ``name``. A large group is cut into hashed
+    blocks, and every pair of blocks is a tile of bounded size.
     """
-    blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    members = members.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("name"), F.col("blocks")))
+    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    members = groups.join(blocks, "component").join(classes.select("name", "copies", "v"), "name")
+    members = members.withColumn("own", F.pmod(F.xxhash64("name"), F.col("blocks")))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     low = F.least("own", "other")
     tile = F.xxhash64("component", low, F.greatest("own", "other"))
     tiles = members.select(tile.alias("tile"), (F.col("own") == low).alias("left"), (F.col("own") == F.col("other")).alias("whole"), "name", "copies", "v")
-    tiles = tiles.repartition("tile").sortWithinPartitions("tile")
+    return tiles.repartition("tile").sortWithinPartitions("tile")
+
+
+def _compare(tile: pa.Table, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of a tile's two blocks (twice the same for a block with itself), and which pairs link."""
+    rows = units(tile.column("v").combine_chunks())
+    if tile.column("whole")[0].as_py():
+        both = np.arange(len(rows))
+        linked = rows @ rows.T >= cosine
+        np.fill_diagonal(linked, False)
+        return both, both, linked
+    left = tile.column("left").to_numpy()
+    return np.flatnonzero(left), np.flatnonzero(~left), rows[left] @ rows[~left].T >= cosine
+
+
+def _count_links(groups: DataFrame, classes: DataFrame, cosine: float) -> DataFrame:
+    """For each vector of a group, how many other vectors of the group it links with, copies included."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, counts = [], []
-        for group in sorted_groups(batches, "tile"):
-            group = group.combine_chunks()
-            rows, copies = units(group.column("v").chunk(0)), group.column("copies").to_numpy()
-            name = group.column("name").to_numpy()
-            if group.column("whole")[0].as_py():
-                linked = rows @ rows.T >= cosine
-                np.fill_diagonal(linked, False)
-                names, counts = [*names, name], [*counts, linked @ copies]
-            else:
-                left = group.column("left").to_numpy(zero_copy_only=False)
-                linked = rows[left] @ rows[~left].T >= cosine
-                names, counts = [*names, name[left], name[~left]], [*counts, linked @ copies[~left], linked.T @ copies[left]]
+        for tile in sorted_groups(batches, "tile"):
+            a, b, linked = _compare(tile, cosine)
+            name, copies = tile.column("name").to_numpy(), tile.column("copies").to_numpy()
+            names, counts = [*names, name[a]], [*counts, linked @ copies[b]]
+            if a is not b:
+                names, counts = [*names, name[b]], [*counts, linked.T @ copies[a]]
             if len(names) > 1000:
                 yield _counts(names, counts)
                 names, counts = [], []
         if names:
             yield _counts(names, counts)
 
-    return tiles.mapInArrow(count, "name long, n long").groupBy("name").agg(F.sum("n").alias("others"))
+    return _tiles(groups, classes).mapInArrow(count, "name long, n long").groupBy("name").agg(F.sum("n").alias("others"))
 
 
 def _counts(names: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:

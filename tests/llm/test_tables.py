@@ -160,3 +160,19 @@ def test_vector_groups_equal_all_pairs(spark, monkeypatch):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, name int")
     assert {r.vec_id: tuple(r)[1:] for r in vector_groups.vector_groups(table).collect()} == expected
     assert vector_groups.vector_groups(table.limit(0)).count() == 0
+
+
+def test_vector_groups_within_a_dense_direction(spark, monkeypatch):
+    monkeypatch.setattr(vector_groups, "BLOCK", 64)
+    rng = np.random.default_rng(8)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    # All at a cosine of about 0.85 to each other, and 300 of them with a partner at 0.955.
+    dense = unit(0.85 ** 0.5 * unit(rng.standard_normal(64)) + 0.15 ** 0.5 * unit(rng.standard_normal((4000, 64))))
+    aside = rng.standard_normal((300, 64))
+    aside = unit(aside - (aside * dense[:300]).sum(axis=1, keepdims=True) * dense[:300])
+    vectors = np.concatenate([dense, 0.955 * dense[:300] + (1 - 0.955 ** 2) ** 0.5 * aside])
+    links = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+    assert links.sum() >= 600
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in vector_groups.vector_groups(table).collect()}
+    assert found == dict(enumerate(links.tolist()))
