@@ -11,6 +11,7 @@ and answer word by word.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,8 +42,8 @@ class ItemIndex:
         items = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
         # A question and its answer are one text here: its last words are the answer.
         cuts = [max(1, round(len(w) * (1 - answer_share))) for w in items]
-        self.questions = [runs(w[:c]) for w, c in zip(items, cuts)]
-        self.answers = [runs(w[max(0, c - 2):]) for w, c in zip(items, cuts)]
+        self.questions = [(runs(w[:c]), np.unique(w[:c])) for w, c in zip(items, cuts)]
+        self.answers = [(runs(w[max(0, c - 2):]), np.unique(w[max(0, c - 2):])) for w, c in zip(items, cuts)]
         self.passage = max([SHORTEST_PASSAGE, *map(len, items)])
         item = np.repeat(np.arange(len(items)), [len(w) for w in items])
         pairs, tf = np.unique(np.rec.fromarrays([words.hashes, item], names="term,place"), return_counts=True)
@@ -106,9 +107,21 @@ def runs(words: np.ndarray) -> np.ndarray:
     return np.unique(mix((words[:-2] * factor + words[1:-1]) * factor + words[2:]))
 
 
-def overlap(wanted: np.ndarray, there: np.ndarray) -> float:
-    """The share of ``wanted`` that is in ``there``."""
-    return float(np.isin(wanted, there).mean()) if len(wanted) else 0.0
+def contains(words: np.ndarray, there: np.ndarray, part: tuple[np.ndarray, np.ndarray], least: float) -> tuple[float, bool]:
+    """The share of a part's runs that is in a passage, and whether the passage contains the part.
+
+    One changed word takes away three runs, so ``least`` of the runs stands for
+    a third of the rest in changed words. In a short part that is less than one
+    word, or less than fall there by chance; it is rounded up to whole words. A
+    passage that lacks no more than these words and their runs contains the part.
+    """
+    wanted, own = part
+    found = np.isin(wanted, there)
+    share = float(found.mean()) if len(wanted) else 0.0
+    changed = math.ceil((1 - least) / 3 * len(own) - 1e-9)
+    if share >= least or not found.any() or np.count_nonzero(~found) > 3 * changed:
+        return share, share >= least
+    return share, np.count_nonzero(~np.isin(own, words)) <= changed
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, question: float = 0.7, answer: float = 0.7, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
@@ -117,7 +130,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float =
     Words are runs of letters and digits in lower case. A passage is retrieved
     when its words make up ``threshold`` of the item's own BM25 score; it
     contains the item when it also has the given shares of the three-word runs
-    of the question (the item's first two thirds) and the answer (the rest).
+    of the question (the item's first two thirds) and the answer (the rest), or
+    lacks no more than as many changed words take away: a tenth of the words of
+    either, rounded up, for a share of 0.7.
     The values are those of the document's best passage. Passages overlap by
     half and are twice as long as the longest item, so no item is cut apart.
 
@@ -137,7 +152,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float =
 
 
 def _search_documents(rows: DataFrame, items: list, schema, shares: tuple[float, float, float]) -> DataFrame:
-    threshold, question, answer = shares
     shared = rows.sparkSession.sparkContext.broadcast([tuple(r) for r in items])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,9 +163,8 @@ def _search_documents(rows: DataFrame, items: list, schema, shares: tuple[float,
             for a, b in text_slices(edges):
                 part = edges[a:b + 1]
                 words = find_words(raw[part[0]:part[-1]], part - part[0], PUNCTUATION)
-                for text, item, *values in best_matches(index, words.hashes, words.first, threshold):
-                    if values[1] >= question and values[2] >= answer:
-                        hits.append((a + text, names[item], *values))
+                for text, item, *values in best_matches(index, words.hashes, words.first, *shares):
+                    hits.append((a + text, names[item], *values))
             if hits:
                 at, item, *values = zip(*hits)
                 columns = [batch.column(0).take(pa.array(at)), pa.array(item, to_arrow_type(schema[1].dataType)), *map(pa.array, values, [pa.float64()] * 3)]
@@ -160,8 +173,8 @@ def _search_documents(rows: DataFrame, items: list, schema, shares: tuple[float,
     return rows.mapInArrow(search, schema)
 
 
-def best_matches(index: ItemIndex, hashes: np.ndarray, first: np.ndarray, threshold: float) -> list[tuple]:
-    """For texts whose words begin at ``first``: text, item, score and both overlaps of each item's best passage."""
+def best_matches(index: ItemIndex, hashes: np.ndarray, first: np.ndarray, threshold: float, question: float, answer: float) -> list[tuple]:
+    """For texts whose words begin at ``first``: text, item, score and both overlaps of the best passage that contains the item."""
     half = index.passage
     sizes = np.diff(first)
     counts = np.maximum(1, -(-sizes // half) - 1)
@@ -181,8 +194,11 @@ def best_matches(index: ItemIndex, hashes: np.ndarray, first: np.ndarray, thresh
         live = np.bincount(query, index.best[terms], len(some))[query] >= threshold
         for k, item, score in zip(*(x.tolist() for x in index.search(query[live], terms[live], threshold))):
             k = some[k]
-            there = runs(hashes[start[k]:end[k]])
-            values = score, overlap(index.questions[item], there), overlap(index.answers[item], there)
-            key = int(text[k]), item
-            best[key] = max(best.get(key, values), values, key=lambda v: (v[1] + v[2], v[0]))
+            words = hashes[start[k]:end[k]]
+            there = runs(words)
+            asked, has_question = contains(words, there, index.questions[item], question)
+            answered, has_answer = contains(words, there, index.answers[item], answer)
+            if has_question and has_answer:
+                key, values = (int(text[k]), item), (score, asked, answered)
+                best[key] = max(best.get(key, values), values, key=lambda v: (v[1] + v[2], v[0]))
     return [(*key, *values) for key, values in best.items()]

@@ -202,6 +202,24 @@ def test_contamination_finds_hidden_items(spark):
     assert find_contamination(docs, spark.createDataFrame([], "item_id int, text string")).count() == 0
 
 
+def test_contamination_finds_items_with_a_changed_word(spark):
+    items = {n: words(2000 + n, n) for n in range(12, 33, 4)}
+    rows, expected = [], set()
+    for n, item in items.items():
+        for at in range(n):
+            # One word of the item is replaced by an invented one.
+            copy = item.split(" ")
+            copy[at] = "changed"
+            expected.add((len(rows), n))
+            rows.append((len(rows), f"{words(at, 90)} {' '.join(copy)} {words(at + 50, 40)}"))
+        cut = round(n * 2 / 3)
+        rows.append((len(rows), " ".join([*item.split(" ")[:cut + 1], words(n, n - cut - 1)])))
+        rows.append((len(rows), words(n + 300, 400)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = find_contamination(docs, spark.createDataFrame(list(items.items()), "item_id int, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+
+
 def test_index_search_equals_full_scoring():
     pick = random.Random(4)
     index = ItemIndex([words(i, 30, 20) for i in range(100)])
