@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytrack.llm.steps import save_step
+
 TURNS = 64
+# Messages in a row of the result, where many share their turn numbers.
+MESSAGES = 1024
 
 
 def rotate_perspectives(messages: DataFrame, turns: int = TURNS) -> DataFrame:
     """For every speaker of every conversation, the dialogue with that speaker as the assistant.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns
-    are not read. Returns ``conv_id``, ``speaker``, ``part``, ``text``,
+    are not read. Returns ``conv_id``, ``speaker``, ``part``, ``start``, ``text``,
     ``n_messages``, and ``learn``: the character ranges (start, end) of the
     speaker's own words, the only ones a model should learn from.
 
@@ -21,24 +25,41 @@ def rotate_perspectives(messages: DataFrame, turns: int = TURNS) -> DataFrame:
     own. Angle-bar marks inside texts and names are broken up with a blank, so
     that text cannot pose as a mark. A dialogue is cut into parts of ``turns``
     turn numbers, so that a conversation of any length stays in small pieces;
-    a part in which the speaker is silent has no ranges.
+    a part of more than ``MESSAGES`` messages takes several rows. ``start`` is
+    the character at which a row's text begins in the whole dialogue: the texts
+    of a conversation and speaker, joined in this order, are the dialogue. A
+    part in which the speaker is silent has no ranges.
 
     Messages are in order of turn, then speaker, then text, and repeated ones
-    stay. Those without a turn come in parts of their own, numbered below 0. A
+    stay. Those without a turn come last, in parts of their own, numbered below 0. A
     null role is a speaker named ``unknown``, a null text is empty, and a null
     conversation is a conversation.
     """
     plain = lambda c: F.replace(F.coalesce(c, F.lit("")), F.lit("<|"), F.lit("< |"))
     rows = messages.select("conv_id", F.col("turn").cast("long").alias("turn"), plain(F.coalesce("role", F.lit("unknown"))).alias("role"), plain(F.col("text")).alias("text"))
     loose = -1 - F.pmod(F.xxhash64("text"), F.lit(1024))
-    rows = rows.withColumn("part", F.coalesce(F.floor(F.col("turn") / turns), loose))
-    speakers = rows.select(F.col("conv_id").alias("_conv"), F.col("role").alias("speaker")).distinct()
-    parts = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("said"))
-    parts = parts.join(speakers, parts.conv_id.eqNullSafe(speakers._conv)).drop("_conv")
+    numbered = F.when(F.col("turn").isNotNull(), F.floor(F.greatest("turn", F.lit(0)) / turns))
+    rows = rows.withColumn("part", F.coalesce(numbered, loose))
+    place = F.row_number().over(Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text"))
+    rows = rows.withColumn("piece", F.floor((place - 1) / MESSAGES))
+    said = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+    tail = "\n<|end|>\n"
+    size = F.sum((F.length("role") + F.length("text") + len("<|user:|>\n" + tail)).cast("long"))
+    parts = save_step(rows.groupBy("conv_id", "part", "piece").agg(said.alias("said"), F.collect_list("role").alias("roles"), size.alias("size")), "dialogue-parts")
+
+    # Where each row begins follows from the lengths alone, without the texts.
+    sizes = parts.select(F.col("conv_id").alias("_conv"), F.col("part").alias("_part"), F.col("piece").alias("_piece"), "roles", "size")
+    speakers = sizes.select(F.col("_conv").alias("_of"), F.explode(F.array_distinct("roles")).alias("speaker")).distinct()
+    sizes = sizes.join(speakers, F.col("_conv").eqNullSafe(F.col("_of")))
+    spoken = F.size(F.filter("roles", lambda name: name == F.col("speaker")))
+    length = F.col("size") + spoken * (len("<|assistant|>") - len("<|user:|>") - F.length("speaker"))
+    earlier = Window.partitionBy("_conv", "speaker").orderBy(F.col("_part") < 0, "_part", "_piece").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_conv", "_part", "_piece", "speaker", F.coalesce(F.sum(length).over(earlier), F.lit(0)).alias("start"))
+    same = parts.conv_id.eqNullSafe(starts._conv) & (parts.part == starts._part) & (parts.piece == starts._piece)
+    parts = parts.join(starts, same)
 
     own = lambda m: m.role == F.col("speaker")
     head = lambda m: F.when(own(m), F.lit("<|assistant|>\n")).otherwise(F.concat(F.lit("<|user:"), m.role, F.lit("|>\n")))
-    tail = "\n<|end|>\n"
     written = F.transform("said", lambda m: F.struct(own(m).alias("own"), F.length(head(m)).alias("head"), F.length(m.text).alias("body"), F.concat(head(m), m.text, F.lit(tail)).alias("text")))
     parts = parts.withColumn("written", written)
 
@@ -53,4 +74,4 @@ def rotate_perspectives(messages: DataFrame, turns: int = TURNS) -> DataFrame:
 
     learn = F.aggregate("written", begin, add, lambda state: state.learn)
     text = F.array_join(F.transform("written", lambda m: m.text), "")
-    return parts.select("conv_id", "speaker", "part", text.alias("text"), F.size("written").alias("n_messages"), learn.alias("learn"))
+    return parts.select("conv_id", "speaker", "part", "start", text.alias("text"), F.size("written").alias("n_messages"), learn.alias("learn"))

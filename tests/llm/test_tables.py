@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from skytrack.llm import shards, vector_groups
+from skytrack.llm import perspectives, shards, vector_groups
 from skytrack.llm.perspectives import rotate_perspectives
 from skytrack.llm.queries import HOST_WORDS, SITE_RULES, toxicity_scores, url_verdicts
 from skytrack.llm.shards import assign_shards, best_fit_decreasing, pack_evenly
@@ -141,6 +141,22 @@ def test_perspectives(spark):
     assert rotate_perspectives(chats.limit(0)).count() == 0
 
 
+def test_perspectives_join_to_whole_dialogues(spark, monkeypatch):
+    monkeypatch.setattr(perspectives, "MESSAGES", 10)
+    # Made-up chat turns for the test.
+    rows = [(conv, turn, ("ann", "bo", "christine")[turn % 3], f"line {turn} \u00e9\U0001f642") for conv in (1, None) for turn in range(-3, 150)]
+    rows += [(1, 200, "ann", f"again {i:02}") for i in range(35)] + [(1, None, "bo", "when?")]
+    chats = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    out = sorted(rotate_perspectives(chats).collect(), key=lambda r: r.start)
+    assert max(r.n_messages for r in out) == 10
+    for conv in (1, None):
+        for speaker in ("ann", "bo", "christine"):
+            whole = "".join(f"<|{'assistant' if role == speaker else 'user:' + role}|>\n{text}\n<|end|>\n" for c, _, role, text in rows if c == conv)
+            parts = [r for r in out if (r.conv_id, r.speaker) == (conv, speaker)]
+            assert "".join(r.text for r in parts) == whole
+            assert all(whole[r.start:r.start + len(r.text)] == r.text for r in parts)
+
+
 def test_vector_groups_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vector_groups, "BLOCK", 16)
     rng = np.random.default_rng(5)
