@@ -1,13 +1,15 @@
 """Runs of lines that repeat across documents, and their removal everywhere but at their first place.
 
-Every line is an id, and every document a sequence of ids. Prefix doubling
-names the run of 1, 2, 4, ... lines at each position: a name is made from the
-two names of half its length, so equal runs get equal names in every task.
-Two overlapping names cover a run of any length. Positions sorted by name are
-the suffix array; an interval of equal names holds all suffixes whose common
-prefix reaches that far. Intervals are taken at the shortest runs that have
-enough words and begin, or end, at each line: every line of a longer repeated
-run lies in one of these, so together they cover the maximal runs.
+Every line is an id, and every document a sequence of ids. Within a task, prefix
+doubling names the run of 1, 2, 4, ... lines at each position: a name is made
+from the two names of half its length, so equal runs get equal names in every
+task. Two overlapping names cover a run of any length.
+
+Repeats are found by grouping equal names, in place of a suffix array and its
+common-prefix lengths: those need all positions of all documents in one order,
+sorted anew for each doubling. Only the shortest runs that have enough words and
+begin, or end, at each line are grouped. Every line of a longer repeated run lies
+in one of these that repeats too, so together they cover the maximal runs.
 """
 
 from __future__ import annotations
