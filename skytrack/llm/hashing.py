@@ -4,31 +4,39 @@ from __future__ import annotations
 
 import numpy as np
 
-BASE = 0x9E6C63D0876A9A47
+# The two largest primes below 2**32, with a base for each. Hashes modulo a power
+# of two would not do: some patterns clash there under every base.
+MODULI = ((4294967291, 2654435761), (4294967279, 3266489917))
 BLOCK = 1 << 16
 
 
 class PowerTable:
-    """Powers of an odd base modulo 2**64, and of its inverse, grown as needed."""
+    """Powers of a base modulo a prime, and of its inverse, grown as needed."""
 
-    def __init__(self):
+    def __init__(self, prime: int, base: int):
+        self.prime, self.base = prime, base
         self.up = self.down = np.ones(1, np.uint64)
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
             size = max(BLOCK, 1 << (n - 1).bit_length())
-            self.up = self._powers(BASE, size)
-            self.down = self._powers(pow(BASE, -1, 1 << 64), size)
+            self.up = self._powers(self.base, size)
+            self.down = self._powers(pow(self.base, -1, self.prime), size)
         return self.up, self.down
 
-    @staticmethod
-    def _powers(base: int, size: int) -> np.ndarray:
-        out = np.full(size, base, np.uint64)
-        out[0] = 1
-        return np.multiply.accumulate(out)
+    def _powers(self, base: int, size: int) -> np.ndarray:
+        out = np.ones(1, np.uint64)
+        while len(out) < size:
+            out = np.concatenate([out, remainder(out * np.uint64(pow(base, len(out), self.prime)), self.prime)])
+        return out
 
 
-POWERS = PowerTable()
+POWERS = [PowerTable(*modulus) for modulus in MODULI]
+
+
+def remainder(values: np.ndarray, prime: int) -> np.ndarray:
+    """``values % prime``; numpy divides by one number much faster than it takes remainders."""
+    return values - values // np.uint64(prime) * np.uint64(prime)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -41,9 +49,19 @@ def mix(h: np.ndarray) -> np.ndarray:
 def slice_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of ``values[start:end]`` for each slice; equal slices hash alike wherever they lie.
 
-    ``values`` are non-negative integers below 2**32.
+    ``values`` are non-negative integers below 2**31, at most 2**32 of them. A
+    slice is read as the digits of a number, which is taken modulo two primes.
     """
-    up, down = POWERS.upto(len(values) + 1)
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[:len(values)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts])
+    out = np.zeros(len(starts), np.uint64)
+    digits = values.astype(np.uint64) + np.uint64(1)
+    largest_sum = (int(values.max(initial=0)) + 1) * len(values) << 32
+    for table in POWERS:
+        up, down = table.upto(len(values) + 1)
+        parts = digits * up[:len(values)]
+        if largest_sum >> 64:
+            parts = remainder(parts, table.prime)
+        total = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(parts, out=total[1:])
+        number = remainder(remainder(total[ends] - total[starts], table.prime) * down[starts], table.prime)
+        out = out << np.uint64(32) | number
+    return mix(out)
