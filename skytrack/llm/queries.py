@@ -11,8 +11,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from skytrack.llm.bpe import decode_ids, encode_texts
+from skytrack.llm.centroids import cluster_vectors
 from skytrack.llm.decontamination import find_contamination
 from skytrack.llm.jaccard_join import similar_groups
 from skytrack.llm.line_runs import drop_repeated_runs
@@ -110,3 +112,13 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token count, and that of each of its lines."""
     return count_section_tokens(read(spark, tables_dir, "documents"), ranks_file())
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding of 64 components with its cluster out of 40, the squared distances and the centroid's digest."""
+    vectors, centroids = cluster_vectors(read(spark, tables_dir, "embeddings"), clusters=40, rounds=5, size=64, seed=2)
+    sums = vectors.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia"))
+    whole = F.try_sum("cluster_inertia").over(Window.partitionBy(F.lit(0))).alias("inertia")
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")).cast("binary"), 256).alias("centroid_sha256")
+    sums = sums.join(centroids, "cluster").select("cluster", "cluster_inertia", whole, digest)
+    return vectors.join(F.broadcast(sums), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
