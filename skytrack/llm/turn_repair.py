@@ -23,6 +23,7 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 from pyspark.sql.window import Window
 
 from skytrack.llm.steps import extended, small_batches
@@ -160,7 +161,9 @@ def repair_conversations(messages: DataFrame, conv_col: str = "conv_id", turn_co
     earlier = F.row_number().over(Window.partitionBy("conv", "role", "text").orderBy(F.asc_nulls_first("turn"))) > 1
     rows = rows.withColumn("seen", earlier).repartition("conv")
     rows = rows.sortWithinPartitions("conv", F.asc_nulls_first("turn"), "role", "text", "seen")
-    out = rows.mapInArrow(_edits, extended(rows.drop("seen").schema, OUTPUT))
+    schema = extended(rows.drop("seen").schema, OUTPUT)
+    # Inserted messages have no turn and no old role.
+    out = rows.mapInArrow(_edits, StructType([StructField(f.name, f.dataType) for f in schema]))
     return out.withColumnsRenamed({"conv": conv_col, "turn": turn_col, "role": role_col, "text": text_col})
 
 

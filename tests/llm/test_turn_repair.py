@@ -7,6 +7,8 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from skytrack.llm.queries import repair_report
 from skytrack.llm.turn_repair import Repair, message_fault, repair_conversations
 
@@ -93,6 +95,9 @@ def test_odd_conversations(spark):
     assert tuple(found[1])[1:8] == (5, 0, 2, 1, 2, 12, "KKDDD")
     assert tuple(found[None])[1:8] == (0, 2, 0, 0, 1, 8, "DD")
     assert (found[2].gaps, found[2].cost, found[2].audit) == (0, 6, "IKKI")
+    # Columns that are never null still have nulls where messages are inserted.
+    never_null = messages.where("conv_id = 2").withColumns({c: F.coalesce(c, F.lit("-")) for c in ("role", "text")})
+    assert [r.role for r in repair_conversations(never_null).collect()] == [None, "assistant", "user", None]
     edits = repair_conversations(messages.where("conv_id = 1")).collect()
     assert [r.place for r in edits] == list(range(5)) and sum(r.cost for r in edits) == 12
     assert repair_conversations(messages.limit(0)).count() == 0 and repair_report(messages.limit(0)).count() == 0
