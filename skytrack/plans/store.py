@@ -19,7 +19,7 @@ def store_positions_by_date(spark: SparkSession, tables_dir: str, target: str |
     store = PositionStore(spark, target or work_dir(spark, "positions-by-date"))
     rows = positions_table(spark, tables_dir)
     # A Parquet row count reads only file footers; it picks the write layout.
-    store.create(rows, rows.count())
+    store.append(rows, rows.count())
     return store.read(with_day=True)
 
 

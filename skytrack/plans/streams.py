@@ -17,7 +17,7 @@ from ..sources.message_log import read_log_stream, streamable
 from ..sources.store import PositionStore
 from ..sources.tables import table_path
 from ..streaming.ingest import IngestSink, start_ingest
-from ..streaming.views import FLEET_SCHEMA, HOURLY_SCHEMA, View, fleet_statistics, hourly_statistics
+from ..streaming.views import FleetView, HourlyView
 
 # Event seconds that take part in hourly rollups: after 1970 and before 2100.
 ROLLUP_TS_RANGE = (0, 4102444800)
@@ -25,18 +25,19 @@ DRAIN = {"availableNow": True}
 
 
 def accepted_fixes(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
-    """Drain the message log through the ingest, and stream the new rows it saved for each batch."""
+    """Drain the message log into a new store, and stream the rows appended there."""
     configure(spark)
-    sink = IngestSink(spark, PositionStore(spark, f"{root}/keys"), f"{root}/quarantine", f"{root}/audit")
+    store = PositionStore(spark, f"{root}/store")
+    sink = IngestSink(spark, store, f"{root}/quarantine", f"{root}/audit")
     log = read_log_stream(spark, table_path(tables_dir, "fix_messages"))
     start_ingest(spark, log, sink, f"{root}/checkpoint", DRAIN).awaitTermination()
-    return sink.stream_new_rows()
+    return store.stream_appends()
 
 
 def _message_statistics(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     root = work_dir(spark, name)
-    view = View(spark, f"{root}/view", FLEET_SCHEMA, ["id"])
-    view.start(fleet_statistics(accepted_fixes(spark, tables_dir, root)), DRAIN).awaitTermination()
+    view = FleetView(spark, f"{root}/view")
+    view.start(accepted_fixes(spark, tables_dir, root), DRAIN).awaitTermination()
     return view.current()
 
 
@@ -58,8 +59,8 @@ def stream_hourly_rollup(spark: SparkSession, tables_dir: str, delay_s: int = 60
     root = work_dir(spark, "stream-hourly")
     lo, hi = ROLLUP_TS_RANGE
     rows = accepted_fixes(spark, tables_dir, root).filter((F.col("ts_unix") > lo) & (F.col("ts_unix") < hi))
-    view = View(spark, f"{root}/view", HOURLY_SCHEMA, ["id", "hour_start"])
-    view.start(hourly_statistics(rows, delay_s), DRAIN).awaitTermination()
+    view = HourlyView(spark, f"{root}/view")
+    view.start(rows, delay_s, DRAIN).awaitTermination()
     return view.current()
 
 
@@ -68,8 +69,8 @@ def stream_live_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     root = work_dir(spark, "live-view")
     rows = spark.readStream.schema(POSITIONS_SCHEMA).parquet(streamable(spark, table_path(tables_dir, "positions")))
-    view = View(spark, root, FLEET_SCHEMA, ["id"])
-    view.start(fleet_statistics(rows), DRAIN).awaitTermination()
+    view = FleetView(spark, root)
+    view.start(rows, DRAIN).awaitTermination()
     return view.current().select(
         "id", F.col("latest.ts_unix").alias("latest_ts"), F.col("latest.latitude").alias("latest_latitude"),
         F.col("latest.longitude").alias("latest_longitude"), "total_records", "min_alt", "max_alt", "avg_alt",

@@ -1,22 +1,25 @@
-"""The positions store: a Parquet table partitioned by UTC event day, kept as
-immutable snapshots.
+"""The positions store: Parquet files by UTC event day, which an ingest can append to while old rows go.
 
 Layout under the store root::
 
-    snap-00000001-1a2b3c4d/event_day=20089/part-....parquet
-    snap-00000002-5e6f7a8b/...
+    fixes/part=appends/event_day=20089/part-....parquet
+    fixes/part=20088-5e6f7a8b/event_day=20088/...
+    states/00000001.json
 
-The current snapshot is the one with the highest sequence number whose
-write committed (Spark's ``_SUCCESS`` marker). Appends add files to the
-current snapshot; a retention purge writes the surviving rows as the next
-snapshot, so an interrupted purge leaves the current one intact and a re-run
-simply writes another. The store never deletes anything: superseded
-snapshots are listed by :meth:`PositionStore.superseded` for whoever owns the
-storage to remove.
+Appends only add files, which readers see at once. A purge or compaction writes
+what replaces some files as a part of its own, and then commits a new state: a
+small file that names the parts to read, the files they replace, and the time
+before which nothing is read. So readers see all of it or nothing, rows
+appended meanwhile stay, and an interrupted run leaves the store as it was. Of
+two runs that commit the same state number, the later one starts again.
+
+The store never deletes a file: :meth:`PositionStore.superseded` lists what is
+not read any more, for whoever owns the storage to remove.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 
@@ -27,18 +30,20 @@ from pyspark.sql import types as T
 from ..functions.keys import event_day
 from ..schema import POSITIONS_COLUMNS, POSITIONS_SCHEMA
 from ..session import configure
+from .files import path_exists
 
 # Writes up to this many rows hash whole days over the cores instead of
 # letting adaptive execution rebalance them.
 SMALL_WRITE_ROWS = 2_000_000
+APPENDS = "appends"
+NOTHING_REPLACED = {"keep_from": None, "parts": [APPENDS], "replaced": []}
 
-_SNAP = re.compile(r"^snap-(\d{8})-[0-9a-f]{8}$")
+FILE = "_metadata.file_path"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def _day_of(path: str) -> int:
+    """The event day in the path of a file or the name of a replacing part."""
+    return int(re.search(r"(?:event_day=|^)(-?\d+)", path)[1])
 
 
 def with_event_day(df: DataFrame) -> DataFrame:
@@ -47,68 +52,98 @@ def with_event_day(df: DataFrame) -> DataFrame:
 
 
 class PositionStore:
-    """Date-partitioned positions table with append and snapshot purge."""
+    """Date-partitioned positions table with append, purge and compaction."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = root.rstrip("/")
+        self.fixes = f"{self.root}/fixes"
+        self._state_number = 0
+
+    # The state: which files count.
+
+    def _hadoop(self, path: str):
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+    def _state_path(self, number: int) -> str:
+        return f"{self.root}/states/{number:08d}.json"
+
+    def _state(self) -> dict:
+        """The newest committed state. Numbers only grow, so the search starts from the last one seen."""
+        folder = f"{self.root}/states"
+        if not self._state_number and path_exists(self.spark, folder):
+            fs, path = self._hadoop(folder)
+            names = [s.getPath().getName() for s in fs.listStatus(path)]
+            self._state_number = max((int(n[:8]) for n in names if re.fullmatch(r"\d{8}\.json", n)), default=0)
+        while path_exists(self.spark, self._state_path(self._state_number + 1)):
+            self._state_number += 1
+        if not self._state_number:
+            return NOTHING_REPLACED
+        lines = self.spark.read.text(self._state_path(self._state_number), wholetext=True).collect()
+        return json.loads(lines[0][0])
+
+    def _commit(self, after: int, state: dict) -> bool:
+        """Make ``state`` the one that follows number ``after``; false if another run was faster."""
+        fs, target = self._hadoop(self._state_path(after + 1))
+        _, draft = self._hadoop(f"{self.root}/drafts/{uuid.uuid4().hex}.json")
+        stream = fs.create(draft, False)
+        stream.write(bytearray(json.dumps(state).encode()))
+        stream.close()
+        fs.mkdirs(target.getParent())
+        # A rename shows the file whole, and by default does not replace another one.
+        files = self.spark.sparkContext._jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), fs.getConf())
+        options = self.spark.sparkContext._gateway.new_array(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        try:
+            files.rename(fs.makeQualified(draft), fs.makeQualified(target), options)
+        except Exception as error:
+            if "FileAlreadyExists" in str(error):
+                return False
+            raise
+        return True
 
-    # Snapshots.
-
-    def snapshots(self) -> list[tuple[int, str]]:
-        """Committed snapshots as (sequence, path), oldest first."""
-        fs, root = _fs(self.spark, self.root)
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            m = _SNAP.match(name)
-            if m and status.isDirectory() and fs.exists(
-                    self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append((int(m.group(1)), f"{self.root}/{name}"))
-        return sorted(out)
-
-    def current(self) -> str | None:
-        snaps = self.snapshots()
-        return snaps[-1][1] if snaps else None
-
-    def superseded(self) -> list[str]:
-        """Committed snapshots older than the current one."""
-        return [p for _, p in self.snapshots()[:-1]]
+    # Reads and writes.
 
     def exists(self) -> bool:
-        return self.current() is not None
+        return path_exists(self.spark, f"{self.fixes}/part={APPENDS}")
 
-    def _next_path(self) -> str:
-        snaps = self.snapshots()
-        seq = snaps[-1][0] + 1 if snaps else 1
-        return f"{self.root}/snap-{seq:08d}-{uuid.uuid4().hex[:8]}"
-
-    # Reads and writes.
+    def _read(self, state: dict, folders: list[str]) -> DataFrame:
+        schema = T.StructType(POSITIONS_SCHEMA.fields + [T.StructField("event_day", T.LongType())])
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).option("basePath", self.fixes).parquet(*folders)
+        if state["replaced"]:
+            rows = rows.filter(~F.col(FILE).isin(state["replaced"]))
+        if state["keep_from"] is not None:
+            rows = rows.filter((F.col("event_day") >= state["keep_from"] // 86400) & (F.col("ts_unix") >= state["keep_from"]))
+        return rows
+
+    def _read_all(self, state: dict) -> DataFrame:
+        if not self.exists():
+            raise FileNotFoundError(f"no positions under {self.root}")
+        return self._read(state, [f"{self.fixes}/part={p}" for p in state["parts"]])
 
     def read(self, with_day: bool = False) -> DataFrame:
-        """The current snapshot's rows (ten columns, plus ``event_day`` if asked)."""
-        path = self.current()
-        if path is None:
-            raise FileNotFoundError(f"no committed snapshot under {self.root}")
-        schema = T.StructType(POSITIONS_SCHEMA.fields + [T.StructField("event_day", T.LongType())])
-        df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
-        return df if with_day else df.select(*POSITIONS_COLUMNS)
+        """The stored rows (ten columns, plus ``event_day`` if asked)."""
+        return self._read_all(self._state()).select(*POSITIONS_COLUMNS, *["event_day"] * with_day)
 
     def read_days(self, days) -> DataFrame:
         """Rows of the given event days only (ten columns plus ``event_day``),
         listing nothing but those day folders."""
-        path = self.current()
-        if path is None:
-            raise FileNotFoundError(f"no committed snapshot under {self.root}")
-        fs, root = _fs(self.spark, path)
-        present = {st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()}
-        wanted = [f"{path}/event_day={d}" for d in sorted(set(days)) if f"event_day={d}" in present]
-        schema = T.StructType(POSITIONS_SCHEMA.fields + [T.StructField("event_day", T.LongType())])
-        if not wanted:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", path).parquet(*wanted)
+        if not self.exists():
+            raise FileNotFoundError(f"no positions under {self.root}")
+        state, wanted = self._state(), []
+        for part in state["parts"]:
+            fs, path = self._hadoop(f"{self.fixes}/part={part}")
+            present = {s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()}
+            wanted += [f"{self.fixes}/part={part}/event_day={d}" for d in sorted(set(days)) if f"event_day={d}" in present]
+        return self._read(state, wanted).select(*POSITIONS_COLUMNS, "event_day")
+
+    def stream_appends(self) -> DataFrame:
+        """A stream of every appended row, each once; purges and compactions do not show in it."""
+        fs, path = self._hadoop(f"{self.fixes}/part={APPENDS}")
+        fs.mkdirs(path)
+        return self.spark.readStream.schema(POSITIONS_SCHEMA).parquet(f"{self.fixes}/part={APPENDS}").select(*POSITIONS_COLUMNS)
 
     def _by_day(self, rows: DataFrame, row_count: int | None) -> DataFrame:
         """Rows arranged for a day-partitioned write.
@@ -123,50 +158,93 @@ class PositionStore:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, "event_day")
         return rows.hint("rebalance", "event_day")
 
-    def create(self, rows: DataFrame, row_count: int | None = None,
-               max_records_per_file: int = 1_000_000) -> str:
-        """Write ``rows`` as a new snapshot (the first one, or a full replacement).
+    def append(self, rows: DataFrame, row_count: int | None = None, max_records_per_file: int = 1_000_000) -> None:
+        """Add rows, creating the store if it is new.
 
-        ``row_count``, when the caller knows it, lets small writes skip the
-        adaptive rebalance.
+        The caller is responsible for key uniqueness (see ``new_positions``),
+        and for one append at a time. ``row_count``, when the caller knows it,
+        lets small writes skip the adaptive rebalance.
         """
-        path = self._next_path()
-        (self._by_day(rows, row_count)
-         .write.option("maxRecordsPerFile", max_records_per_file)
-         .partitionBy("event_day").parquet(path))
-        return path
+        writer = self._by_day(rows, row_count).write.mode("append").option("maxRecordsPerFile", max_records_per_file)
+        writer.partitionBy("event_day").parquet(f"{self.fixes}/part={APPENDS}")
 
-    def append(self, rows: DataFrame, row_count: int | None = None) -> None:
-        """Add rows to the current snapshot (creating the store if it is new).
+    # Maintenance, beside a running ingest.
 
-        The caller is responsible for key uniqueness (see ``new_positions``).
-        """
-        path = self.current()
-        if path is None:
-            self.create(rows, row_count)
-            return
-        self._by_day(rows, row_count).write.mode("append").partitionBy("event_day").parquet(path)
+    def _replace(self, number: int, state: dict, files: list[str], rows: DataFrame, keep_from: int | None) -> bool:
+        """Commit ``rows``, which hold ``event_day``, in place of ``files``; false if another run was faster.
 
-    def compact(self) -> str:
-        """Rewrite the current snapshot as the next one with evenly sized files
-        (many small appends leave many small files per day)."""
-        return self.create(self.read())
+        What lies wholly before ``keep_from`` is not read, and leaves the state.
+        """
+        written = f"{max(map(_day_of, files))}-{uuid.uuid4().hex[:8]}" if files else None
+        if files:
+            rows.write.partitionBy("event_day").parquet(f"{self.fixes}/part={written}")
+        oldest = -(1 << 62) if keep_from is None else keep_from // 86400
+        parts = [p for p in state["parts"][1:] + [written] * bool(files) if _day_of(p) >= oldest]
+        replaced = [f for f in state["replaced"] + files if _day_of(f) >= oldest]
+        return self._commit(number, {"keep_from": keep_from, "parts": [APPENDS, *parts], "replaced": replaced})
 
     def purge(self, as_of: int, keep_s: int = 86400) -> dict:
-        """Drop rows with ``ts_unix < as_of - keep_s`` by writing the survivors
-        as the next snapshot. Returns ``deleted_rows`` and ``remaining_rows``.
+        """Drop rows with ``ts_unix < as_of - keep_s``. Returns ``deleted_rows`` and ``remaining_rows``.
 
-        Only days at or after the cutoff's day can hold survivors, so the
-        survivor scan prunes every older day partition. Re-running with the
-        same ``as_of`` deletes nothing more.
+        Whole expired days are left as they are and not read any more. Of the
+        cutoff's own day, only the files that hold expired rows are written
+        anew without them. Fixes from before the cutoff that arrive later are
+        never read. Re-running with the same ``as_of`` deletes nothing more.
         """
         cutoff = int(as_of) - int(keep_s)
-        current = self.read(with_day=True)
-        counts = current.agg(F.count(F.lit(1)).alias("total"),
-                             F.count_if(F.col("ts_unix") < cutoff).alias("expired")).first()
-        deleted, total = int(counts["expired"]), int(counts["total"])
-        if deleted:
-            first_day = cutoff // 86400
-            survivors = current.filter((F.col("event_day") >= first_day) & (F.col("ts_unix") >= cutoff))
-            self.create(survivors.select(*POSITIONS_COLUMNS), total - deleted)
-        return {"deleted_rows": deleted, "remaining_rows": total - deleted}
+        while True:
+            state, number = self._state(), self._state_number
+            rows = self._read_all(state)
+            expired = F.col("ts_unix") < cutoff
+            total, deleted = rows.agg(F.count(F.lit(1)), F.count_if(expired)).first()
+            if state["keep_from"] is not None and state["keep_from"] >= cutoff:
+                return {"deleted_rows": 0, "remaining_rows": total}
+            day = rows.filter(F.col("event_day") == cutoff // 86400)
+            files = [r[0] for r in day.filter(expired).select(FILE).distinct().collect()]
+            survivors = day.filter(F.col(FILE).isin(files) & ~expired)
+            if self._replace(number, state, files, survivors.select(*POSITIONS_COLUMNS, "event_day"), cutoff):
+                return {"deleted_rows": deleted, "remaining_rows": total - deleted}
+
+    def files_by_day(self) -> DataFrame:
+        """Per event day its rows, data files and their bytes."""
+        return self._files_by_day(self._state())
+
+    def _files_by_day(self, state: dict) -> DataFrame:
+        files = self._read_all(state).groupBy("event_day", F.col(FILE).alias("file"), F.col("_metadata.file_size").alias("size")).agg(F.count(F.lit(1)).alias("n"))
+        return files.groupBy("event_day").agg(F.sum("n").alias("row_count"), F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"),
+                                              F.collect_list("file").alias("paths"))
+
+    def compact(self, target_bytes: int = 128 << 20) -> DataFrame:
+        """Merge the files of each day that has more than ``1 + floor(bytes / target_bytes)`` of them.
+
+        Other days are not touched, and no row changes. Returns ``event_day``,
+        ``row_count``, ``files_before`` and ``files_after`` for every day, as
+        measured before the run. Large days are written by several tasks.
+        """
+        while True:
+            state, number = self._state(), self._state_number
+            days = self._files_by_day(state).withColumn("most", 1 + F.floor(F.col("bytes") / int(target_bytes)))
+            days = days.withColumn("merged", F.col("files") > F.col("most"))
+            merged = days.filter("merged").select("event_day", "most", "paths").collect()
+            files = [path for day in merged for path in day["paths"]]
+            most = self.spark.createDataFrame([(d["event_day"], d["most"]) for d in merged], "event_day long, most long")
+            rows = self._read_all(state).filter(F.col("event_day").isin([d["event_day"] for d in merged]) & F.col(FILE).isin(files))
+            rows = rows.select(*POSITIONS_COLUMNS, "event_day").join(F.broadcast(most), "event_day")
+            writer = F.pmod(F.xxhash64("record_id"), F.col("most"))
+            rows = rows.repartition("event_day", writer).sortWithinPartitions("event_day", "id", "ts_unix").select(*POSITIONS_COLUMNS, "event_day")
+            before = self.spark.createDataFrame(days.select("event_day", "row_count", "files").collect(), "event_day long, row_count long, files_before long")
+            if not files or self._replace(number, state, files, rows, state["keep_from"]):
+                after = self.files_by_day().select("event_day", F.col("files").alias("files_after"))
+                return before.join(after, "event_day")
+
+    def superseded(self) -> list[str]:
+        """Files and day folders that are not read any more."""
+        state = self._state()
+        out = list(state["replaced"])
+        fs, path = self._hadoop(self.fixes)
+        for part in fs.listStatus(path) if fs.exists(path) else []:
+            for day in fs.listStatus(part.getPath()):
+                name = day.getPath().getName()
+                if name.startswith("event_day=") and state["keep_from"] is not None and _day_of(name) < state["keep_from"] // 86400:
+                    out.append(day.getPath().toString())
+        return out

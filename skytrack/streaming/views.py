@@ -1,90 +1,25 @@
 """Per-object views kept current by Structured Streaming aggregations.
 
 A view reads a stream of rows that hold each fix once: the stored positions, or
-the new rows that the ingest saves for every micro-batch. Spark's state store
-holds one aggregation buffer per object (and open hour). Each trigger writes
-only the rows that changed; a view's current content is each key's latest row.
+the rows that an ingest appends to them. Spark's state store holds one
+aggregation buffer per object (and open hour), and a view is read from there, so
+that reading it costs the same however long it has been running.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-_BATCH = re.compile(r"^batch=(-?\d+)$")
-
-
-class BatchParts:
-    """Output rows appended once per batch id.
+from ..sources.files import path_exists
 
-    Each batch writes a new attempt folder ``batch=<id>/attempt=<uuid>``; a
-    replayed batch whose earlier attempt committed writes nothing, and one
-    whose earlier attempt did not commit writes a fresh attempt. Readers take
-    one committed attempt per batch. Nothing is read back to stay idempotent.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _list(self, path: str) -> list:
-        jvm = self.spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(path)
-        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return [st.getPath() for st in fs.listStatus(folder)] if fs.exists(folder) else []
-
-    def attempts(self, batch_id: int) -> list[str]:
-        """The committed attempts of a batch."""
-        folders = [str(p.toString()) for p in self._list(f"{self.root}/batch={batch_id}")]
-        return sorted(f for f in folders if any(p.getName() == "_SUCCESS" for p in self._list(f)))
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        if not self.attempts(batch_id):
-            df.write.parquet(f"{self.root}/batch={batch_id}/attempt={uuid.uuid4().hex[:8]}")
-
-    def batch_ids(self) -> list[int]:
-        """Batch ids with a folder (committed or not)."""
-        return sorted(int(m.group(1)) for p in self._list(self.root) for m in [_BATCH.match(p.getName())] if m)
-
-    def read(self, schema: str, batch_ids: list[int] | None = None) -> DataFrame:
-        """The rows of the given batches (all by default), and their ``batch`` if the schema has it."""
-        ids = self.batch_ids() if batch_ids is None else batch_ids
-        paths = [found[0] for found in map(self.attempts, ids) if found]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
-        return rows.drop("attempt") if "batch " in schema else rows.drop("attempt", "batch")
-
-
-class View:
-    """A streaming aggregation's changed rows, batch by batch, and its current content."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: list[str]):
-        self.parts = BatchParts(spark, f"{root}/changes")
-        self.checkpoint = f"{root}/checkpoint"
-        self.schema, self.keys = schema, keys
-
-    def start(self, aggregation: DataFrame, trigger: dict | None = None):
-        """Keep the view current with a streaming aggregation that yields its columns."""
-        writer = aggregation.writeStream.outputMode("update").foreachBatch(self.parts.write)
-        writer = writer.option("checkpointLocation", self.checkpoint)
-        return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()
-
-    def current(self) -> DataFrame:
-        """The latest row of every key."""
-        rows = self.parts.read(f"{self.schema}, batch bigint")
-        others = [c for c in rows.columns if c not in (*self.keys, "batch")]
-        latest = F.max_by(F.struct(*others), "batch").alias("_row")
-        return rows.groupBy(*self.keys).agg(latest).select(*self.keys, "_row.*")
-
-
-FLEET_SCHEMA = ("id bigint, latest struct<ts_unix: bigint, latitude: double, longitude: double, altitude_km: double, "
-                "velocity_kmh: double, visibility: string>, total_records bigint, min_alt double, max_alt double, "
-                "avg_alt double, avg_vel double, stddev_alt double, stddev_vel double, first_record bigint, "
-                "last_record bigint")
+FIX = "struct<ts_unix: bigint, latitude: double, longitude: double, altitude_km: double, velocity_kmh: double, visibility: string>"
+# The aggregation buffers of ``fleet_statistics``, in the order of its columns.
+FLEET_STATE = (f"struct<latest: {FIX}, ordering: bigint, total_records: bigint, min_alt: double, max_alt: double, "
+               "alt_sum: double, alt_count: bigint, vel_sum: double, vel_count: bigint, alt_n: double, alt_mean: double, alt_squares: double, "
+               "vel_n: double, vel_mean: double, vel_squares: double, first_record: bigint, last_record: bigint>")
+HOURLY_STATE = "struct<record_count: bigint, alt_sum: double, alt_count: bigint, vel_sum: double, vel_count: bigint>"
 
 
 def fleet_statistics(rows: DataFrame) -> DataFrame:
@@ -98,9 +33,6 @@ def fleet_statistics(rows: DataFrame) -> DataFrame:
         F.min("ts_unix").alias("first_record"), F.max("ts_unix").alias("last_record"))
 
 
-HOURLY_SCHEMA = "id bigint, hour_start bigint, record_count bigint, avg_altitude double, avg_velocity double"
-
-
 def hourly_statistics(rows: DataFrame, delay_s: int = 600) -> DataFrame:
     """Per object and hour the number of fixes and mean altitude and velocity.
 
@@ -112,3 +44,63 @@ def hourly_statistics(rows: DataFrame, delay_s: int = 600) -> DataFrame:
         F.count(F.lit(1)).alias("record_count"), F.avg("altitude_km").alias("avg_altitude"),
         F.avg("velocity_kmh").alias("avg_velocity"))
     return hours.select("id", F.unix_seconds("_hour.start").alias("hour_start"), "record_count", "avg_altitude", "avg_velocity")
+
+
+def _state(spark: SparkSession, checkpoint: str, buffers: str) -> DataFrame:
+    """The state store's rows as of the last completed batch: ``key``, and the buffers by name."""
+    return spark.read.format("statestore").load(checkpoint).select("key", F.col("value").cast(buffers).alias("_b")).select("key", "_b.*")
+
+
+class FleetView:
+    """Every object's latest fix and statistics, kept by a stream under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.checkpoint = spark, f"{root}/checkpoint"
+
+    def start(self, rows: DataFrame, trigger: dict | None = None) -> StreamingQuery:
+        """Keep the view current with a stream of positions. The result stays in the state store and is written nowhere else."""
+        writer = fleet_statistics(rows).writeStream.format("noop").outputMode("update").option("checkpointLocation", self.checkpoint)
+        return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()
+
+    def current(self) -> DataFrame:
+        """One row per object, in the columns of ``fleet_statistics``."""
+        def mean(name):
+            return F.try_divide(f"{name}_sum", f"{name}_count")
+
+        def deviation(name):
+            return F.sqrt(F.try_divide(f"{name}_squares", f"{name}_n"))
+
+        return _state(self.spark, self.checkpoint, FLEET_STATE).select(
+            "key.id", "latest", "total_records", "min_alt", "max_alt", mean("alt").alias("avg_alt"), mean("vel").alias("avg_vel"),
+            deviation("alt").alias("stddev_alt"), deviation("vel").alias("stddev_vel"), "first_record", "last_record")
+
+
+class HourlyView:
+    """Counts and means per object and hour: closed hours in a table, open ones in the state store."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.checkpoint, self.table = spark, f"{root}/checkpoint", f"{root}/closed-hours"
+
+    def start(self, rows: DataFrame, delay_s: int = 600, trigger: dict | None = None) -> StreamingQuery:
+        """Keep the view current with a stream of positions. Each hour is written once, when the watermark passes its end."""
+        writer = hourly_statistics(rows, delay_s).writeStream.format("parquet").outputMode("append")
+        writer = writer.option("checkpointLocation", self.checkpoint).option("path", self.table)
+        return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()
+
+    def closed(self) -> DataFrame:
+        """The hours that no later fix will change."""
+        schema = "id bigint, hour_start bigint, record_count bigint, avg_altitude double, avg_velocity double"
+        if not path_exists(self.spark, self.table):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.table)
+
+    def open(self) -> DataFrame:
+        """The hours so far that may still change."""
+        return _state(self.spark, self.checkpoint, HOURLY_STATE).select(
+            "key.id", F.unix_seconds("key.window.start").alias("hour_start"), "record_count",
+            F.try_divide("alt_sum", "alt_count").alias("avg_altitude"), F.try_divide("vel_sum", "vel_count").alias("avg_velocity"))
+
+    def current(self) -> DataFrame:
+        """All hours. An hour that closes during the read counts as closed."""
+        closed = self.closed()
+        return closed.union(self.open().join(closed.select("id", "hour_start"), ["id", "hour_start"], "left_anti"))

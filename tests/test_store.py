@@ -20,7 +20,7 @@ def store(spark):
 def test_store_round_trip_and_day_layout(spark, store):
     rows = [fix(ts=T), fix(ts=T + 86400), fix(ts=0, record_id="7_0"), fix(ts=1_756_331_600_000, record_id="ms"),
             fix(ts=-5, record_id="neg", lat=None, lon=None, alt=None, vel=None, vis=None)]
-    store.create(positions_df(spark, rows))
+    store.append(positions_df(spark, rows))
     back = store.read(with_day=True).collect()
     assert sorted(r["record_id"] for r in back) == sorted(r[0] for r in rows)
     for r in back:
@@ -30,7 +30,7 @@ def test_store_round_trip_and_day_layout(spark, store):
 
 def test_purge_keeps_boundary_and_is_idempotent(spark, store):
     rows = [fix(ts=T - 86401), fix(ts=T - 86400), fix(ts=T - 86399), fix(ts=T + 10 ** 12, record_id="future")]
-    store.create(positions_df(spark, rows))
+    store.append(positions_df(spark, rows))
     first = store.purge(T)
     assert first == {"deleted_rows": 1, "remaining_rows": 3}
     assert sorted(r["ts_unix"] for r in store.read().collect()) == [T - 86400, T - 86399, T + 10 ** 12]
@@ -38,13 +38,60 @@ def test_purge_keeps_boundary_and_is_idempotent(spark, store):
     assert len(store.superseded()) == 1
 
 
-def test_append_adds_to_current_snapshot_and_compacts(spark, store):
-    store.append(positions_df(spark, [fix(ts=T)]))
-    store.append(positions_df(spark, [fix(ts=T + 1)]))
-    assert store.read().count() == 2 and len(store.snapshots()) == 1
-    before = sorted(map(tuple, store.read().collect()))
-    store.compact()
-    assert len(store.snapshots()) == 2 and sorted(map(tuple, store.read().collect())) == before
+def test_purge_rewrites_only_files_with_expired_rows(spark, store):
+    day = T - T % 86400
+    for ts in (day - 5, day + 10, day + 4000, day + 90000):
+        store.append(positions_df(spark, [fix(ts=ts), fix(ts=ts + 1)]))
+    before = set(store.read().inputFiles())
+    assert store.purge(day + 11, 0) == {"deleted_rows": 3, "remaining_rows": 5}
+    untouched = {f for f in before if f"event_day={day // 86400 + 1}" in f}
+    assert untouched <= set(store.read().inputFiles()) and len(store.superseded()) == 2
+    assert sorted(r["ts_unix"] for r in store.read().collect()) == [day + 11, day + 4000, day + 4001, day + 90000, day + 90001]
+    assert store.read_days([day // 86400]).count() == 3
+
+
+@pytest.mark.parametrize("job", ["purge", "compact"])
+def test_rows_appended_during_maintenance_stay(spark, store, monkeypatch, job):
+    for i in range(4):
+        store.append(positions_df(spark, [fix(ts=T + i), fix(ts=T - 90000 + i)]))
+    commit = PositionStore._commit
+
+    def append_then_commit(self, number, state):
+        self.append(positions_df(spark, [fix(ts=T + 50 + number)]))
+        return commit(self, number, state)
+
+    monkeypatch.setattr(PositionStore, "_commit", append_then_commit)
+    store.purge(T) if job == "purge" else store.compact()
+    kept = [T + i for i in range(4)] + [T + 50]
+    assert sorted(r["ts_unix"] for r in store.read().collect()) == ([] if job == "purge" else [T - 90000 + i for i in range(4)]) + kept
+
+
+def test_two_runs_at_once_both_take_effect(spark, store, monkeypatch):
+    for i in range(4):
+        store.append(positions_df(spark, [fix(ts=T + i), fix(ts=T - 90000 + i)]))
+    commit, other = PositionStore._commit, PositionStore(spark, store.root)
+
+    def after_a_purge(self, number, state):
+        monkeypatch.setattr(PositionStore, "_commit", commit)
+        assert other.purge(T + 86402)["deleted_rows"] == 6
+        return commit(self, number, state)
+
+    monkeypatch.setattr(PositionStore, "_commit", after_a_purge)
+    assert [tuple(r)[1:] for r in store.compact().collect()] == [(2, 2, 1)]
+    assert sorted(r["ts_unix"] for r in store.read().collect()) == [T + 2, T + 3]
+
+
+def test_compaction_merges_small_files_once(spark, store):
+    rows = [fix(ts=T + i, vis=None if i % 2 else "daylight") for i in range(12)] + [fix(ts=T + 10 ** 12, record_id="future")]
+    for i in range(0, 13, 3):
+        store.append(positions_df(spark, rows[i:i + 3]))
+    before = sorted(map(str, store.read(with_day=True).collect()))
+    found = {r["event_day"]: tuple(r)[1:] for r in store.compact().collect()}
+    assert found == {T // 86400: (12, 4, 1), (T + 10 ** 12) // 86400: (1, 1, 1)}
+    assert sorted(map(str, store.read(with_day=True).collect())) == before
+    files = store.read().inputFiles()
+    assert {r["files_after"] for r in store.compact().collect()} == {1} and store.read().inputFiles() == files
+    assert store.purge(T + 5, 0)["deleted_rows"] == 5 and store.read().count() == 8
 
 
 def test_database_round_trip_and_key_violation(spark):
@@ -64,7 +111,7 @@ def test_database_round_trip_and_key_violation(spark):
 def test_monitoring_run_measures_then_purges(spark, store):
     from skytrack.plans.loads import monitoring_cycle
     rows = [fix(ts=T - 90000), fix(ts=T - 86401), fix(ts=T - 86400), fix(ts=T - 30), fix(ts=T - 5)]
-    store.create(positions_df(spark, rows))
+    store.append(positions_df(spark, rows))
     reports = os.path.join(checkpoint_root(spark), f"reports-{uuid.uuid4().hex[:8]}")
     r = monitoring_cycle(spark, store, T, reports).first()
     assert (r["total_records"], r["expired_rows"], r["deleted_rows"], r["recent_records"]) == (5, 2, 2, 2)

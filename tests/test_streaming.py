@@ -9,7 +9,7 @@ from skytrack.sources.jdbc import DatabasePositions, create_positions_table
 from skytrack.sources.store import PositionStore
 from skytrack.streaming.ingest import IngestSink, read_audit, read_quarantine, start_ingest
 from skytrack.schema import POSITIONS_SCHEMA
-from skytrack.streaming.views import FLEET_SCHEMA, HOURLY_SCHEMA, View, fleet_statistics, hourly_statistics
+from skytrack.streaming.views import FleetView, HourlyView, fleet_statistics
 
 from .rows import fix, fix_message, log_df, message, positions_df
 
@@ -50,7 +50,7 @@ def content(df):
 def test_stream_equals_backfill_and_survives_restart(spark):
     stored = [fix(ts=T + 30)]
     a = PositionStore(spark, new_root(spark, "a"))
-    a.create(positions_df(spark, stored))
+    a.append(positions_df(spark, stored))
     log_folder = new_root(spark, "log")
     write_log_files(spark, made_up_log(), log_folder, per_file=3)
     root = new_root(spark, "ingest")
@@ -59,7 +59,7 @@ def test_stream_equals_backfill_and_survives_restart(spark):
     run_stream(spark, a, log_folder, root, max_files=1)
 
     b = PositionStore(spark, new_root(spark, "b"))
-    b.create(positions_df(spark, stored))
+    b.append(positions_df(spark, stored))
     bq = new_root(spark, "bq")
     backfill_positions(spark, log_df(spark, made_up_log()), b, bq)
     backfill_positions(spark, log_df(spark, made_up_log()), b, bq)
@@ -88,7 +88,7 @@ def test_backfill_reads_only_the_days_it_touches(spark):
             return rows
 
     store = Watched(spark, new_root(spark, "watched"))
-    store.create(positions_df(spark, [fix(ts=T + 30), fix(ts=T - 10 * 86400), fix(ts=T + 10 * 86400)]))
+    store.append(positions_df(spark, [fix(ts=T + 30), fix(ts=T - 10 * 86400), fix(ts=T + 10 * 86400)]))
     done = backfill_positions(spark, log_df(spark, made_up_log()), store, new_root(spark, "quarantine"))
     assert done == {"rows_written": 4}
     assert {f.split("event_day=")[1].split("/")[0] for f in store.read_from} == {str(T // 86400)}
@@ -113,7 +113,7 @@ def test_failed_write_fails_the_batch(spark):
     assert [r["status"] for r in audit] == ["failed"] and "disk full" in audit[0]["error"]
 
 
-@pytest.mark.parametrize("step", ["before store", "after store", "audit"])
+@pytest.mark.parametrize("step", ["before store", "half stored", "after store", "audit"])
 def test_a_stopped_batch_is_completed_by_its_replay(spark, monkeypatch, step):
     log_folder = new_root(spark, "log")
     write_log_files(spark, made_up_log(), log_folder, per_file=12)
@@ -125,8 +125,8 @@ def test_a_stopped_batch_is_completed_by_its_replay(spark, monkeypatch, step):
     append, audit = PositionStore.append, IngestSink._audit
 
     def stopped_append(self, rows, row_count=None):
-        if step == "after store":
-            append(self, rows, row_count)
+        if step != "before store":
+            append(self, rows.orderBy("record_id").limit(2) if step == "half stored" else rows, row_count)
         raise OSError("stopped (made up for the test)")
 
     def stopped_audit(self, *values):
@@ -143,8 +143,8 @@ def test_a_stopped_batch_is_completed_by_its_replay(spark, monkeypatch, step):
     assert read_audit(spark, f"{root}/audit").collect() == read_audit(spark, f"{plain_root}/audit").collect()
     views = []
     for s in (plain, sink):
-        view = View(spark, new_root(spark, "view"), FLEET_SCHEMA, ["id"])
-        view.start(fleet_statistics(s.stream_new_rows()), {"availableNow": True}).awaitTermination()
+        view = FleetView(spark, new_root(spark, "view"))
+        view.start(s.store.stream_appends(), {"availableNow": True}).awaitTermination()
         views.append(sorted(view.current().collect()))
     assert views[0] == views[1] and sum(v["total_records"] for v in views[0]) == store.read().count()
 
@@ -186,13 +186,13 @@ def stream_of(spark, batches):
 def test_view_equals_batch_statistics(spark):
     rows = [fix(id=i % 3, ts=T + 37 * i, alt=400.0 + (i * 7) % 11, vel=None if i % 5 == 0 else 27000.0 + i)
             for i in range(60)]
-    view = View(spark, new_root(spark, "view"), FLEET_SCHEMA, ["id"])
+    view = FleetView(spark, new_root(spark, "view"))
     stream = stream_of(spark, [rows[40:], rows[:20], rows[20:40]])
     for _ in range(2):  # the second run resumes from the checkpoint and finds nothing new
-        view.start(fleet_statistics(stream), {"availableNow": True}).awaitTermination()
+        view.start(stream, {"availableNow": True}).awaitTermination()
     got = {r["id"]: r for r in view.current().collect()}
     want = {r["id"]: r for r in fleet_statistics(positions_df(spark, rows)).collect()}
-    assert len(view.parts.batch_ids()) >= 3 and got.keys() == want.keys()
+    assert got.keys() == want.keys()
     for k, w in want.items():
         assert got[k]["latest"] == w["latest"] and got[k]["total_records"] == w["total_records"] == 20
         for c in ("min_alt", "max_alt", "avg_alt", "avg_vel", "stddev_alt", "stddev_vel"):
@@ -203,7 +203,8 @@ def test_hourly_view_closes_hours_and_drops_late_rows(spark):
     h = T - T % 3600
     # Rows are late once the watermark of the batch before last has passed their hour.
     stream = stream_of(spark, [[fix(ts=h + 10), fix(ts=h + 20)], [fix(ts=h + 7300)], [fix(ts=h + 7350)], [fix(ts=h + 30), fix(ts=h + 7400)]])
-    view = View(spark, new_root(spark, "hourly"), HOURLY_SCHEMA, ["id", "hour_start"])
-    view.start(hourly_statistics(stream), {"availableNow": True}).awaitTermination()
+    view = HourlyView(spark, new_root(spark, "hourly"))
+    view.start(stream, trigger={"availableNow": True}).awaitTermination()
+    assert [(r["hour_start"], r["record_count"]) for r in view.closed().collect()] == [(h, 2)]
     got = {(r["id"], r["hour_start"]): r["record_count"] for r in view.current().collect()}
     assert got == {(7, h): 2, (7, h + 7200): 3}
