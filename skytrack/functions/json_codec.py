@@ -56,7 +56,7 @@ _PARSE_SCHEMA = T.StructType([
 ])
 
 
-def _text_only(v: Column) -> Column:
+def text_only(v: Column) -> Column:
     """The text of a variant holding a JSON string; NULL for any other JSON type."""
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
 
@@ -74,7 +74,7 @@ def fix_fields(parsed: Column | None = None, ok: Column | None = None) -> list[C
     fields = []
     for name, _ in MESSAGE_FIELDS:
         raw = parsed.getField(name)
-        value = _text_only(raw) if name in _TEXT_FIELDS else raw
+        value = text_only(raw) if name in _TEXT_FIELDS else raw
         fields.append(F.when(ok, value).alias(name))
     return fields + [(~ok).alias("malformed")]
 

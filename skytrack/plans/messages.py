@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import api, messages, quality
+from ..operators import api, log_quality, messages, quality
+from ..operators.ingest import quarantine
 from ..sources.tables import api_payloads_table, message_log_table, positions_table
 from .clock import log_replay_time
 
@@ -73,9 +74,21 @@ def new_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.new_positions(firsts, positions_table(spark, tables_dir))
 
 
-def quarantine_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ..operators.ingest import quarantine
-    return quarantine(message_log_table(spark, tables_dir))
+def quarantine_messages(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write every message that the ingest rejects to a quarantine table, with the reason, and read it back.
+
+    ``target`` defaults to a new folder under the session's checkpoint root.
+    """
+    from ..session import work_dir
+    from ..streaming.ingest import read_quarantine
+    target = target or work_dir(spark, "quarantine")
+    quarantine(message_log_table(spark, tables_dir)).write.parquet(target)
+    return read_quarantine(spark, target)
+
+
+def hourly_data_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many messages arrived in each hour, and how many were rejected, repeated, late, incomplete or implausible."""
+    return log_quality.hourly_data_quality(message_log_table(spark, tables_dir))
 
 
 def ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

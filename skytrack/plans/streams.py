@@ -17,7 +17,7 @@ from ..sources.message_log import read_log_stream, streamable
 from ..sources.store import PositionStore
 from ..sources.tables import table_path
 from ..streaming.ingest import IngestSink, start_ingest
-from ..streaming.views import FleetView, HourlyView
+from ..streaming.views import FleetView, HourlyView, SilenceView
 
 # Event seconds that take part in hourly rollups: after 1970 and before 2100.
 ROLLUP_TS_RANGE = (0, 4102444800)
@@ -77,6 +77,14 @@ def stream_live_view(spark: SparkSession, tables_dir: str) -> DataFrame:
         "avg_vel", "stddev_alt", "stddev_vel", "first_record")
 
 
+def stream_silence_alerts(spark: SparkSession, tables_dir: str, silence_s: int = 60) -> DataFrame:
+    """Every silence of an object in the message stream, with the last message before it and the next one."""
+    configure(spark)
+    view = SilenceView(spark, work_dir(spark, "silences"), silence_s)
+    view.start(read_log_stream(spark, table_path(tables_dir, "fix_messages")), trigger=DRAIN).awaitTermination()
+    return view.alerts()
+
+
 def archive_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message as it arrived, in Parquet files laid out by UTC arrival day.
 

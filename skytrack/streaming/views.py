@@ -8,10 +8,11 @@ that reading it costs the same however long it has been running.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..operators.ingest import classify
 from ..sources.files import path_exists
 
 FIX = "struct<ts_unix: bigint, latitude: double, longitude: double, altitude_km: double, velocity_kmh: double, visibility: string>"
@@ -104,3 +105,40 @@ class HourlyView:
         """All hours. An hour that closes during the read counts as closed."""
         closed = self.closed()
         return closed.union(self.open().join(closed.select("id", "hour_start"), ["id", "hour_start"], "left_anti"))
+
+
+class SilenceView:
+    """When each object fell silent and reported again, kept by a stream of log messages under ``root``.
+
+    The messages of an object that follow one another within ``silence_s``
+    seconds of arrival form a session. A session is written once, as soon as the
+    log has moved further than that past its last message: the object is silent
+    now. The start of its next session ends the silence. Messages that arrive
+    in a later micro-batch, out of order by more than ``silence_s`` and
+    ``delay_s`` together, count no more.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, silence_s: int = 60):
+        self.spark, self.checkpoint, self.table = spark, f"{root}/checkpoint", f"{root}/sessions"
+        self.silence_s = int(silence_s)
+
+    def start(self, log: DataFrame, delay_s: int = 0, trigger: dict | None = None) -> StreamingQuery:
+        """Watch the log. Rejected messages are no sign of life, but show how far the log has come."""
+        accepted = classify(log.withWatermark("log_ts", f"{int(delay_s)} seconds"), F.lit(None).cast("timestamp")).filter("accepted")
+        # A message at exactly ``silence_s`` still belongs to the session.
+        sessions = accepted.groupBy("id", F.session_window("log_ts", f"{self.silence_s} seconds 1 microsecond").alias("_w")).agg(
+            F.max("log_ts").alias("last_seen_at")).select("id", F.col("_w.start").alias("first_seen_at"), "last_seen_at")
+        writer = sessions.writeStream.format("parquet").outputMode("append").option("path", self.table)
+        return writer.option("checkpointLocation", self.checkpoint).trigger(**(trigger or {"processingTime": "2 seconds"})).start()
+
+    def alerts(self) -> DataFrame:
+        """One row per silence: ``id``, ``last_seen_at``, and ``resumed_at``, null while it lasts."""
+        schema = "id bigint, first_seen_at timestamp, last_seen_at timestamp"
+        if not path_exists(self.spark, self.table):
+            return self.spark.createDataFrame([], "id bigint, last_seen_at timestamp, resumed_at timestamp")
+        ended = self.spark.read.schema(schema).parquet(self.table).withColumn("ended", F.lit(True))
+        running = self.spark.read.format("statestore").load(self.checkpoint).select("key.id", F.col("key.sessionStartTime").alias("first_seen_at"))
+        running = running.join(ended, ["id", "first_seen_at"], "left_anti")
+        sessions = ended.unionByName(running, allowMissingColumns=True)
+        resumed = F.lead("first_seen_at").over(Window.partitionBy("id").orderBy("first_seen_at"))
+        return sessions.withColumn("resumed_at", resumed).filter("ended").select("id", "last_seen_at", "resumed_at")

@@ -1,4 +1,5 @@
 import os
+import time
 import uuid
 
 import pytest
@@ -7,7 +8,7 @@ from skytrack.plans.loads import backfill_positions
 from skytrack.session import checkpoint_root
 from skytrack.sources.jdbc import DatabasePositions, create_positions_table
 from skytrack.sources.store import PositionStore
-from skytrack.streaming.ingest import IngestSink, read_audit, read_quarantine, start_ingest
+from skytrack.streaming.ingest import IngestSink, read_audit, read_quarantine, start_capped_ingest, start_ingest
 from skytrack.schema import POSITIONS_SCHEMA
 from skytrack.streaming.views import FleetView, HourlyView, fleet_statistics
 
@@ -149,6 +150,32 @@ def test_a_stopped_batch_is_completed_by_its_replay(spark, monkeypatch, step):
     assert views[0] == views[1] and sum(v["total_records"] for v in views[0]) == store.read().count()
 
 
+def test_capped_ingest_reads_bounded_batches_and_resumes(spark):
+    log_folder, root = new_root(spark, "log"), new_root(spark, "capped")
+    write_log_files(spark, made_up_log(), log_folder, per_file=12)
+    whole = PositionStore(spark, new_root(spark, "whole"))
+    run_stream(spark, whole, log_folder, new_root(spark, "plain"))
+    store = PositionStore(spark, new_root(spark, "store"))
+    for stop_after in (2, None, None):
+        sink = IngestSink(spark, store, f"{root}/q", f"{root}/audit")
+        query = start_capped_ingest(spark, log_folder, sink, root, 3, {"processingTime": "0 seconds"})
+        if stop_after:
+            while (query.lastProgress or {"batchId": -1})["batchId"] < stop_after - 1:
+                assert query.isActive, query.exception()
+                time.sleep(0.1)
+        else:
+            query.processAllAvailable()
+        query.stop()
+    assert content(store.read()) == content(whole.read())
+    assert [r["rows_read"] for r in read_audit(spark, f"{root}/audit").orderBy("batch_id").collect()] == [3, 3, 3, 3]
+    # Messages that arrive later are planned behind the others.
+    write_log_files(spark, [fix_message(20, ts=T + 90), fix_message(21, ts=T + 91)], log_folder, per_file=2)
+    query = start_capped_ingest(spark, log_folder, IngestSink(spark, store, f"{root}/q", f"{root}/audit"), root, 1, {"processingTime": "0 seconds"})
+    query.processAllAvailable()
+    query.stop()
+    assert store.read().count() == whole.read().count() + 2
+
+
 def test_ingest_into_a_database_survives_a_replay(spark, monkeypatch):
     url = f"jdbc:derby:memory:ingest_{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
