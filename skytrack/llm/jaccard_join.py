@@ -185,8 +185,12 @@ def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
 def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without those that are similar to one of a smaller id, in the columns of ``docs``.
 
-    Documents without an id stay.
+    Where an id is repeated, each of its texts is a document of its own; a null
+    id comes before all others. Rows that repeat both id and text stay or go
+    together.
     """
-    groups = similar_groups(docs, words, percent, id_col, text_col)
-    later = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(later, id_col, "left_anti").select(docs.columns)
+    row = F.struct(F.col(f"`{id_col}`").alias("id"), F.xxhash64(f"`{text_col}`").alias("text"))
+    rows = docs.select(row.alias("_row"), F.col(f"`{text_col}`").alias("text"))
+    groups = similar_groups(rows, words, percent, "_row", "text")
+    later = groups.where("_row != component_id").select("_row").distinct()
+    return docs.withColumn("_row", row).join(later, "_row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -79,12 +79,12 @@ def long_runs(raw: np.ndarray, edges: np.ndarray, min_words: int) -> tuple[np.nd
     return text[a], a - first[a], n, run_names(levels, a, n)
 
 
-def drop_repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text", count_col: str = "lines_removed") -> DataFrame:
     """``docs`` with the later copies of repeated line runs cut from the text column.
 
     A run counts from ``min_words`` words on; the copy in the document of the
-    least id, and there the first, stays. Adds ``lines_removed``, replacing a
-    column of that name. Texts without a repeated run, and null texts, are
+    least id, and there the first, stays. Adds ``count_col``, how many lines went,
+    replacing a column of that name. Texts without a repeated run, and null texts, are
     unchanged; a text that consists of later copies becomes empty. Rows that
     repeat both id and text count as one document. A null id comes before all
     others.
@@ -111,7 +111,7 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_
     later = runs.join(interval, "name").where(place > F.col("first")).select("row", "line", "n").distinct()
     cuts = later.groupBy("row").agg(F.collect_list(F.struct("line", "n")).alias("cuts"))
 
-    names = [c for c in docs.columns if c != "lines_removed"]
+    names = [c for c in docs.columns if c != count_col]
     kept = docs.select(*[F.col(f"`{c}`") for c in names], row.alias("_row"))
     kept = kept.join(cuts.withColumnRenamed("row", "_row").withColumnRenamed("cuts", "_cuts"), "_row", "left")
     kept = kept.select(*[F.col(f"`{c}`") for c in names], "_cuts")
@@ -127,9 +127,9 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_
                 for k in touched:
                     texts[k], removed[k] = cut_lines(texts[k], [(c["line"], c["n"]) for c in cuts[k].as_py()])
                 columns[at] = pa.array(texts, columns[at].type)
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed)], [*names, "lines_removed"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed)], [*names, count_col])
 
-    return kept.mapInArrow(cut, extended(kept.drop("_cuts").schema, "lines_removed int"))
+    return kept.mapInArrow(cut, extended(kept.drop("_cuts").schema, f"`{count_col}` int"))
 
 
 def cut_lines(text: str, cuts: list[tuple[int, int]]) -> tuple[str, int]:
