@@ -22,13 +22,13 @@ from skytrack.llm.toxicity import learn_toxicity, score_toxicity
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below one half, by a lexicon learned from the labels."""
     model = learn_toxicity(docs, read(spark, sf_dir, "labels"))
-    return score_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
+    return score_toxicity(docs, model, score_col="_toxicity").where("_toxicity < 0.5").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without long line runs seen before; those with nothing left go, and lengths follow the text."""
-    cut = drop_repeated_runs(docs).where("lines_removed = 0 or trim(text) != ''")
-    length = F.when(F.col("lines_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
+    cut = drop_repeated_runs(docs, count_col="_removed").where("_removed = 0 or trim(text) != ''")
+    length = F.when(F.col("_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
@@ -39,8 +39,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = find_contamination(docs, read(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    # An id may be repeated; only the rows that contain an item go.
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    leaks = find_contamination(rows, read(spark, sf_dir, "benchmark"), id_col="_row").select("_row").distinct()
+    return rows.join(leaks, "_row", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
