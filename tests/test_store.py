@@ -108,6 +108,32 @@ def test_database_round_trip_and_key_violation(spark):
     assert read_positions_jdbc(spark, url, "P", props).count() == 20
 
 
+def test_database_append_shows_all_rows_or_none(spark, monkeypatch):
+    from skytrack.sources import jdbc
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    create_positions_table(spark, url, "P", text_type="CLOB")
+    table = jdbc.DatabasePositions(spark, url, "P", props, "CLOB")
+    table.append(positions_df(spark, [fix(ts=T), fix(ts=T + 1, vis=None)]))
+    execute, seen = jdbc.execute_statement, []
+
+    def watched(spark, url, statement, properties=None):
+        if statement.startswith("INSERT"):
+            seen.append(table.read().count())
+        return execute(spark, url, statement, properties)
+
+    monkeypatch.setattr(jdbc, "execute_statement", watched)
+    table.append(positions_df(spark, [fix(ts=T + i, alt=1.0) for i in range(20)]).repartition(4))
+    rows = {r["ts_unix"]: r["altitude_km"] for r in table.read().collect()}
+    assert seen == [2] and len(rows) == 20 and rows[T] == 408.0 and rows[T + 2] == 1.0
+    # A load that fails leaves neither rows nor a table behind.
+    with pytest.raises(Exception):
+        table.append(positions_df(spark, [fix(ts=T + 50), fix(ts=T + 51, record_id="x" * 65)]))
+    assert table.read().count() == 20
+    left = spark.read.jdbc(url, "SYS.SYSTABLES", properties=props).filter("TABLETYPE = 'T'").select("TABLENAME").collect()
+    assert [r[0] for r in left] == ["P"]
+
+
 def test_monitoring_run_measures_then_purges(spark, store):
     from skytrack.plans.loads import monitoring_cycle
     rows = [fix(ts=T - 90000), fix(ts=T - 86401), fix(ts=T - 86400), fix(ts=T - 30), fix(ts=T - 5)]

@@ -180,7 +180,7 @@ def test_ingest_into_a_database_survives_a_replay(spark, monkeypatch):
     url = f"jdbc:derby:memory:ingest_{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     create_positions_table(spark, url, "FIXES", props, text_type="CLOB")
-    table = DatabasePositions(spark, url, "FIXES", props)
+    table = DatabasePositions(spark, url, "FIXES", props, "CLOB")
     table.append(positions_df(spark, [fix(ts=T + 30)]))
     log_folder, root = new_root(spark, "log"), new_root(spark, "database")
     write_log_files(spark, made_up_log(), log_folder, per_file=6)
