@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.keys import plausible_second
+from ..schema import POSITIONS_SCHEMA
 from ..sources.files import path_exists
 
 NO_DATA_AGE = 999999          # age reported when there is no row at all
@@ -257,21 +258,24 @@ def health_timeline(pos: DataFrame, start: int, end: int, tick_s: int = 300) ->
                      "expired_rows", "all_healthy")
 
 
-def table_health(spark, path: str, as_of: int, reader=None) -> DataFrame:
+def table_health(spark, path: str, as_of: int, reader=None, by=()) -> DataFrame:
     """Whether the positions table at ``path`` exists, its size, newest event and age.
 
     A missing table gives ``table_exists`` false, 0 rows and NULLs; an empty
-    one gives NULL ``latest_ts`` and the no-data age.
+    one gives NULL ``latest_ts`` and the no-data age. With ``by`` (for example
+    ``["id"]``) there is one row per group instead, and none without groups.
     """
+    from ..sources.tables import read_positions
     if not path_exists(spark, path):
-        return spark.createDataFrame(
+        missing = spark.createDataFrame(
             [(False, 0, None, None)],
             "table_exists boolean, total_records bigint, latest_ts bigint, data_age bigint")
-    from ..sources.tables import read_positions
+        groups = [F.lit(None).cast(POSITIONS_SCHEMA[c].dataType).alias(c) for c in by]
+        return missing.filter(F.lit(not by)).select(*groups, "*")
     pos = (reader or read_positions)(spark, path)
-    agg = pos.agg(F.count(F.lit(1)).alias("total_records"), F.max("ts_unix").alias("latest_ts"))
+    agg = pos.groupBy(*by).agg(F.count(F.lit(1)).alias("total_records"), F.max("ts_unix").alias("latest_ts"))
     age = F.coalesce(F.lit(int(as_of)) - F.col("latest_ts"), F.lit(NO_DATA_AGE).cast("long"))
-    return agg.select(F.lit(True).alias("table_exists"), "total_records", "latest_ts", age.alias("data_age"))
+    return agg.select(*by, F.lit(True).alias("table_exists"), "total_records", "latest_ts", age.alias("data_age"))
 
 
 def catalog_entries(catalog: DataFrame) -> DataFrame:

@@ -132,12 +132,30 @@ class PositionStore:
         listing nothing but those day folders."""
         if not self.exists():
             raise FileNotFoundError(f"no positions under {self.root}")
-        state, wanted = self._state(), []
+        state, days = self._state(), set(days)
+        wanted = [folder for day, folder in self._day_folders(state) if day in days]
+        return self._read(state, wanted).select(*POSITIONS_COLUMNS, "event_day")
+
+    def _day_folders(self, state: dict) -> list[tuple[int, str]]:
+        """The event days of all parts that are read, with their folders."""
+        out = []
         for part in state["parts"]:
             fs, path = self._hadoop(f"{self.fixes}/part={part}")
-            present = {s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()}
-            wanted += [f"{self.fixes}/part={part}/event_day={d}" for d in sorted(set(days)) if f"event_day={d}" in present]
-        return self._read(state, wanted).select(*POSITIONS_COLUMNS, "event_day")
+            names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+            out += [(_day_of(name), f"{self.fixes}/part={part}/{name}") for name in names if name.startswith("event_day=")]
+        return sorted(out)
+
+    def read_newest(self, rows: int = 1) -> DataFrame:
+        """The newest event days that together hold at least ``rows`` rows; older days are not read.
+
+        The newest fixes of the whole table are among them:
+        ``latest_position(store.read_newest())``.
+        """
+        days = sorted({day for day, _ in self._day_folders(self._state())}, reverse=True)
+        taken = 1
+        while taken < len(days) and self.read_days(days[:taken]).count() < rows:
+            taken *= 2
+        return self.read_days(days[:taken]).select(*POSITIONS_COLUMNS)
 
     def stream_appends(self) -> DataFrame:
         """A stream of every appended row, each once; purges and compactions do not show in it."""

@@ -130,6 +130,14 @@ def test_health_timeline_matches_brute_force(spark):
     assert not bad, bad[:3]
 
 
+def test_table_health_by_object(spark, tmp_path):
+    path = str(tmp_path / "positions")
+    positions_df(spark, [fix(id=1, ts=T - 5), fix(id=1, ts=T - 9), fix(id=None, ts=T - 7)]).write.parquet(path)
+    found = health.table_health(spark, path, T, by=["id"]).collect()
+    assert sorted(map(tuple, found), key=str) == [(1, True, 2, T - 5, 5), (None, True, 1, T - 7, 7)]
+    assert health.table_health(spark, str(tmp_path / "no-such-table"), T, by=["id"]).collect() == []
+
+
 def test_table_health_missing_and_empty(spark, tmp_path):
     missing = health.table_health(spark, str(tmp_path / "no-such-table"), T).first()
     assert tuple(missing) == (False, 0, None, None)

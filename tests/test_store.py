@@ -3,6 +3,7 @@ import uuid
 
 import pytest
 
+from skytrack.operators.track import latest_position, recent_positions
 from skytrack.session import checkpoint_root
 from skytrack.sources.jdbc import create_positions_table, export_positions, read_positions_jdbc
 from skytrack.sources.store import PositionStore
@@ -50,6 +51,17 @@ def test_purge_rewrites_only_files_with_expired_rows(spark, store):
     assert store.read_days([day // 86400]).count() == 3
 
 
+def test_newest_fixes_are_found_without_reading_old_days(spark, store):
+    rows = [fix(ts=T - 86400 * i - k) for i in range(9) for k in range(2)]
+    store.append(positions_df(spark, rows))
+    newest = store.read_newest()
+    assert latest_position(newest).first() == latest_position(store.read()).first()
+    assert {f.split("event_day=")[1].split("/")[0] for f in newest.inputFiles()} == {str(T // 86400)}
+    some = store.read_newest(5)
+    assert recent_positions(some, 5).collect() == recent_positions(store.read(), 5).collect()
+    assert some.count() == 8 and store.read_newest(100).count() == 18
+
+
 @pytest.mark.parametrize("job", ["purge", "compact"])
 def test_rows_appended_during_maintenance_stay(spark, store, monkeypatch, job):
     for i in range(4):
