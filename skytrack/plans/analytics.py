@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import encounters, health, passes, regions, sequence, stats, status, track
+from ..operators import coverage, encounters, health, passes, regions, sequence, stats, status, track
 from ..sources.tables import object_catalog_table, positions_table, region_boxes_table
 from .clock import replay_as_of
 
@@ -260,3 +260,8 @@ def catalog_coverage(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
 
 def closest_approach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encounters.closest_approach(_pos(spark, tables_dir))
+
+
+def coverage_revisit_map(spark: SparkSession, tables_dir: str, radius_km: float = 500) -> DataFrame:
+    """How well the fleet covers the Earth: views, objects, last view and longest time unseen of every one-degree cell."""
+    return coverage.coverage_revisit_map(_pos(spark, tables_dir), radius_km)
