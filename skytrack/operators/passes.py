@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import is_number
-from .regions import boxes_by_degree, latitude_degree
+from .regions import cells_of_boxes, in_box, with_cell
 from .sequence import with_previous
 
 
-def _inside(box: Column, lat: Column, lon: Column) -> Column:
-    every_longitude = box["lon_lo"].isNull() & box["lon_hi"].isNull()
-    return (lat >= box["lat_lo"]) & (lat < box["lat_hi"]) & (every_longitude | ((lon >= box["lon_lo"]) & (lon < box["lon_hi"])))
-
-
 def location_passes(pos: DataFrame, boxes: DataFrame, gap_s: int = 60) -> DataFrame:
     """One row for each pass of an object over a box: when it entered and left, and its fixes there.
 
@@ -31,10 +26,9 @@ def location_passes(pos: DataFrame, boxes: DataFrame, gap_s: int = 60) -> DataFr
     fixes = usable.groupBy("id", "ts_unix").agg(place).select("id", "ts_unix", "_place.*")
     fixes = with_previous(fixes, ["ts_unix", "latitude", "longitude"], order=("ts_unix",))
 
-    near = fixes.withColumn("_deg", latitude_degree(F.col("latitude"))).join(boxes_by_degree(boxes), "_deg")
-    held = F.filter("_boxes", lambda b: _inside(b, F.col("latitude"), F.col("longitude")))
-    inside = near.withColumn("_box", F.explode(held))
-    goes_on = (_inside(F.col("_box"), F.col("prev_latitude"), F.col("prev_longitude"))
+    near = with_cell(fixes).join(cells_of_boxes(boxes), ["_lat", "_lon"])
+    inside = near.filter(in_box(F.col("_box"), F.col("latitude"), F.col("longitude")))
+    goes_on = (in_box(F.col("_box"), F.col("prev_latitude"), F.col("prev_longitude"))
                & (F.col("ts_unix") - F.col("prev_ts_unix") <= int(gap_s)))
     inside = inside.select("id", "_box.region_id", "_box.region_name", "_bucket", "ts_unix",
                            F.when(~F.coalesce(goes_on, F.lit(False)), F.col("ts_unix")).alias("_start"))

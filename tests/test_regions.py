@@ -52,6 +52,17 @@ def test_region_lookup_matches_brute_force(spark, grid):
     assert got == want
 
 
+def test_a_fix_meets_only_the_boxes_of_its_cell(spark):
+    # 40,000 boxes of a tenth of a degree, under two layers that cover them all.
+    tile = "id div 200 / 10D as lat_lo, (id div 200 + 1) / 10D as lat_hi, id % 200 / 10D as lon_lo, (id % 200 + 1) / 10D as lon_hi"
+    tiles = spark.range(40_000).selectExpr("cast(id as int) as region_id", "concat('Tile ', id) as region_name", *tile.split(", "))
+    layers = spark.createDataFrame([(50_000 + i, f"Layer {i}", -10.0, 30.0, None, None) for i in range(300)], tiles.schema)
+    cells = regions.boxes_by_cell(tiles.union(layers)).selectExpr("max(size(_boxes)) as most", "count(*) as cells").first()
+    assert (cells["most"], cells["cells"]) == (101, 40 * 363)
+    bands = regions.bands_by_degree(tiles.union(layers)).selectExpr("max(size(_bands)) as most").first()
+    assert bands["most"] == 1
+
+
 def test_region_traffic_counts(spark):
     boxes = spark.createDataFrame(BOXES, "region_id int, region_name string, lat_lo double, lat_hi double, "
                                          "lon_lo double, lon_hi double")
