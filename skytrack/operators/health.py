@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.keys import plausible_second
+from ..functions.keys import event_day, plausible_second
 from ..schema import POSITIONS_SCHEMA
 from ..sources.files import path_exists
 
@@ -165,7 +165,11 @@ def health_report(pos: DataFrame, as_of: int) -> DataFrame:
     ``all_healthy`` needs an active producer, fresh data and at least one row;
     the range checks are reported beside it but do not decide it.
     """
-    df = _report_columns(pos.agg(*_report_aggs(as_of)), as_of)
+    return _verdict(pos.agg(*_report_aggs(as_of)), as_of)
+
+
+def _verdict(measured: DataFrame, as_of: int) -> DataFrame:
+    df = _report_columns(measured, as_of)
     df = (df.withColumn("altitude_ok", in_range(F.col("avg_altitude"), F.lit(ALTITUDE_RANGE_KM[0]),
                                                  F.lit(ALTITUDE_RANGE_KM[1])))
           .withColumn("velocity_ok", in_range(F.col("avg_velocity"), F.lit(VELOCITY_RANGE_KMH[0]),
@@ -179,7 +183,11 @@ def health_report(pos: DataFrame, as_of: int) -> DataFrame:
 def fleet_health_report(pos: DataFrame, catalog: DataFrame, as_of: int) -> DataFrame:
     """The monitoring verdict per object (NULL id one group), range checks
     against each object's catalog bounds."""
-    per_id = _report_columns(pos.groupBy("id").agg(*_report_aggs(as_of)), as_of)
+    return _fleet_verdict(pos.groupBy("id").agg(*_report_aggs(as_of)), catalog, as_of)
+
+
+def _fleet_verdict(measured: DataFrame, catalog: DataFrame, as_of: int) -> DataFrame:
+    per_id = _report_columns(measured, as_of)
     bounds = catalog_bounds(catalog)
     rows = _effective_bounds(per_id.join(bounds, "id", "left"))
     rows = (rows.withColumn("altitude_ok", in_range(F.col("avg_altitude"), F.col("alt_min_km"), F.col("alt_max_km")))
@@ -189,6 +197,66 @@ def fleet_health_report(pos: DataFrame, catalog: DataFrame, as_of: int) -> DataF
                        "altitude_ok", "velocity_ok", "expired_rows", "all_healthy")
 
 
+# Reports from summaries. A summary stands for any number of fixes of one
+# object; a fix is a summary of one, so both can be added up together.
+
+def fixes_as_summaries(pos: DataFrame) -> DataFrame:
+    """Every fix as a summary of one fix, with its ``event_day``."""
+    measures = [c for name, value in (("altitude", "altitude_km"), ("velocity", "velocity_kmh"))
+                for c in (F.col(value).alias(f"{name}_sum"), F.col(value).isNotNull().cast("long").alias(f"{name}_count"))]
+    return pos.select(event_day("ts_unix").alias("event_day"), "id", F.lit(1).cast("long").alias("fixes"), F.col("ts_unix").alias("first_ts"),
+                      F.col("ts_unix").alias("last_ts"), *measures, F.col("altitude_km").alias("altitude_min"), F.col("altitude_km").alias("altitude_max"))
+
+
+def summarise_days(pos: DataFrame) -> DataFrame:
+    """One summary for each event day and object."""
+    sums = [F.sum(c).alias(c) for c in ("altitude_sum", "altitude_count", "velocity_sum", "velocity_count")]
+    return fixes_as_summaries(pos).groupBy("event_day", "id").agg(
+        F.sum("fixes").alias("fixes"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), *sums,
+        F.min("altitude_min").alias("altitude_min"), F.max("altitude_max").alias("altitude_max"))
+
+
+def _summary_aggs(as_of: int) -> list[Column]:
+    """The measures of :func:`_report_aggs`, from summaries."""
+    def since(seconds, c):
+        return F.when(F.col("first_ts") > F.lit(int(as_of) - seconds), F.col(c))
+
+    def mean(name):
+        return F.try_divide(F.sum(since(METRICS_S, f"{name}_sum")), F.sum(since(METRICS_S, f"{name}_count")))
+
+    def total(c):
+        return F.coalesce(F.sum(c), F.lit(0))
+
+    return [
+        total("fixes").alias("total_records"),
+        F.max("last_ts").alias("latest_ts"),
+        total(since(ACTIVE_S, "fixes")).alias("recent_records"),
+        total(since(METRICS_S, "fixes")).alias("window_records"),
+        mean("altitude").alias("avg_altitude"),
+        mean("velocity").alias("avg_velocity"),
+        F.min(since(METRICS_S, "altitude_min")).alias("min_altitude"),
+        F.max(since(METRICS_S, "altitude_max")).alias("max_altitude"),
+        F.min(since(METRICS_S, "first_ts")).alias("oldest_ts"),
+        F.max(since(METRICS_S, "last_ts")).alias("newest_ts"),
+        total(F.when(F.col("last_ts") < F.lit(int(as_of) - RETENTION_S), F.col("fixes"))).alias("expired_rows"),
+    ]
+
+
+def days_to_scan(as_of: int) -> set[int]:
+    """The event days that a report's windows cut through, of which it needs the single fixes."""
+    return {(int(as_of) - seconds) // 86400 for seconds in (ACTIVE_S, METRICS_S, RETENTION_S)}
+
+
+def health_report_from_summaries(summaries: DataFrame, as_of: int) -> DataFrame:
+    """:func:`health_report` from summaries, with single fixes for :func:`days_to_scan`."""
+    return _verdict(summaries.agg(*_summary_aggs(as_of)), as_of)
+
+
+def fleet_health_from_summaries(summaries: DataFrame, catalog: DataFrame, as_of: int) -> DataFrame:
+    """:func:`fleet_health_report` from summaries, with single fixes for :func:`days_to_scan`."""
+    return _fleet_verdict(summaries.groupBy("id").agg(*_summary_aggs(as_of)), catalog, as_of)
+
+
 def _ceil_to(x: Column, step: int) -> Column:
     return (F.ceil(x / F.lit(step)) * F.lit(step)).cast("long")
 

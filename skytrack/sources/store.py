@@ -19,6 +19,7 @@ not read any more, for whoever owns the storage to remove.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import uuid
@@ -46,6 +47,11 @@ def _day_of(path: str) -> int:
     return int(re.search(r"(?:event_day=|^)(-?\d+)", path)[1])
 
 
+def _within_store(path: str) -> str:
+    """A data file's part, day and name."""
+    return "/".join(path.split("/")[-3:])
+
+
 def with_event_day(df: DataFrame) -> DataFrame:
     """The ten position columns plus ``event_day = floor(ts_unix / 86400)``."""
     return df.select(*POSITIONS_COLUMNS, event_day("ts_unix").alias("event_day"))
@@ -136,6 +142,21 @@ class PositionStore:
         wanted = [folder for day, folder in self._day_folders(state) if day in days]
         return self._read(state, wanted).select(*POSITIONS_COLUMNS, "event_day")
 
+    def read_with_versions(self) -> tuple[DataFrame, dict[int, str]]:
+        """The stored rows with ``event_day``, and for each day a digest that changes with its files.
+
+        Both come from one listing, so that rows appended later are in neither.
+        """
+        state = self._state()
+        rows = self._read_all(state)
+        oldest = -(1 << 62) if state["keep_from"] is None else state["keep_from"] // 86400
+        files = {_within_store(f) for f in rows.inputFiles()} - {_within_store(f) for f in state["replaced"]}
+        digests = {}
+        for file in sorted(files):
+            if _day_of(file) >= oldest:
+                digests.setdefault(_day_of(file), hashlib.sha256()).update(f"{file}\n".encode())
+        return rows.select(*POSITIONS_COLUMNS, "event_day"), {day: d.hexdigest() for day, d in digests.items()}
+
     def _day_folders(self, state: dict) -> list[tuple[int, str]]:
         """The event days of all parts that are read, with their folders."""
         out = []
