@@ -9,9 +9,11 @@ an Aho-Corasick automaton, summed by weight, and set against the text's length.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -33,8 +35,6 @@ EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "class clown"
 WORD = re.compile(r"[^\W_]+")
 PREFIXES = range(4, 8)
 TERMS_HELD = 300_000
-MOST_CANDIDATES = 4000
-MOST_TERMS = 500
 # A term must explain this many documents, and this share of the toxic ones.
 FEWEST_DOCUMENTS, LEAST_SHARE = 3, 0.005
 
@@ -88,7 +88,12 @@ class Lexicon:
                         excused.append((start, end))
                 elif (whole or term.endswith("*")) and weight > hits.get(start, ("", 0.0))[1]:
                     hits[start] = term, weight
-        return [hit for at, hit in hits.items() if not any(a <= at < b for a, b in excused)]
+        # Phrases in order of their ends: a hit is excused if any that ends behind it begins at or before it.
+        excused.sort(key=lambda span: span[1])
+        ends = [end for _, end in excused]
+        begins = list(accumulate((start for start, _ in reversed(excused)), min))[::-1]
+        covering = lambda at: bisect_right(ends, at)
+        return [hit for at, hit in hits.items() if covering(at) == len(ends) or begins[covering(at)] > at]
 
 
 def density(hits: list[tuple[str, float]], text: str) -> float:
@@ -102,11 +107,15 @@ def text_terms(text: str) -> set[str]:
     return words | {w[:n] + "*" for w in words for n in PREFIXES if len(w) > n}
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+                   most_candidates: int = 4000, most_terms: int = 500, exceptions: tuple[str, ...] = EXCEPTIONS) -> ToxicityModel:
     """Learn a model from the documents that ``labels`` marks 1 (toxic) or 0.
 
     If there are more than ``most_rows`` labels, a share of the ids, chosen by
-    hash, is used instead of all. Null ids, labels and texts teach nothing.
+    hash, is used instead of all. The lexicon has at most ``most_terms`` terms,
+    chosen from the ``most_candidates`` words and beginnings that favour toxic
+    documents most. Words within the phrases in ``exceptions`` (in lower case)
+    do not count. Null ids, labels and texts teach nothing.
     Without both kinds of examples the model has no terms and scores every text
     near 0.
     """
@@ -120,15 +129,15 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000,
     try:
         totals = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
         if not totals.get(0) or not totals.get(1):
-            return ToxicityModel({}, 1.0, -5.0)
-        candidates = _candidates(sample, totals)
-        terms = _choose(_term_sets(sample, candidates), totals)
-        return _fit(sample, terms)
+            return ToxicityModel({}, 1.0, -5.0, exceptions)
+        candidates = _candidates(sample, totals, most_candidates)
+        terms = _choose(_term_sets(sample, candidates), totals, most_terms)
+        return _fit(sample, terms, exceptions)
     finally:
         sample.unpersist()
 
 
-def _candidates(sample: DataFrame, totals: dict[int, int]) -> list[str]:
+def _candidates(sample: DataFrame, totals: dict[int, int], most: int) -> list[str]:
     """The terms that most favour toxic documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +158,7 @@ def _candidates(sample: DataFrame, totals: dict[int, int]) -> list[str]:
     counts = sample.mapInArrow(count, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     rates = (F.col("toxic") / totals[1]) / (F.col("toxic") / totals[1] + (F.col("clean") + 0.5) / totals[0])
     likely = counts.where((F.col("toxic") >= FEWEST_DOCUMENTS) & (rates > 0.8))
-    best = likely.orderBy(F.desc(F.col("toxic") * (rates - 0.8)), "term").limit(MOST_CANDIDATES)
+    best = likely.orderBy(F.desc(F.col("toxic") * (rates - 0.8)), "term").limit(most)
     return [r[0] for r in best.select("term").collect()]
 
 
@@ -165,7 +174,7 @@ def _term_sets(sample: DataFrame, candidates: list[str]) -> list[tuple[int, list
     return [(r[0], r[1]) for r in sample.mapInArrow(find, "toxic int, terms array<string>").where("size(terms) > 0").collect()]
 
 
-def _choose(documents: list[tuple[int, list[str]]], totals: dict[int, int]) -> dict[str, float]:
+def _choose(documents: list[tuple[int, list[str]]], totals: dict[int, int], most: int) -> dict[str, float]:
     """Terms that between them explain the toxic documents, each by documents that others leave.
 
     A word that merely shares a few documents with real terms explains nothing
@@ -177,7 +186,7 @@ def _choose(documents: list[tuple[int, list[str]]], totals: dict[int, int]) -> d
             holders.setdefault(term, (set(), set()))[toxic].add(k)
     open_ = {k for k, (toxic, _) in enumerate(documents) if toxic}
     chosen: dict[str, float] = {}
-    while holders and len(chosen) < MOST_TERMS:
+    while holders and len(chosen) < most:
         worth = lambda t: (len(holders[t][1] & open_) - 2 * len(holders[t][0]), len(t), t)
         term = max(holders, key=worth)
         if worth(term)[0] < max(FEWEST_DOCUMENTS, LEAST_SHARE * totals[1]):
@@ -194,9 +203,9 @@ def _choose(documents: list[tuple[int, list[str]]], totals: dict[int, int]) -> d
     return {term: max(weight, 0.1) / max(top, 0.1) for term, weight in chosen.items()}
 
 
-def _fit(sample: DataFrame, terms: dict[str, float]) -> ToxicityModel:
+def _fit(sample: DataFrame, terms: dict[str, float], exceptions: tuple[str, ...]) -> ToxicityModel:
     """The logistic curve over density; both labels weigh the same in all."""
-    rows = _densities(sample, ToxicityModel(terms, 1.0, 0.0)).groupBy("toxic", "density").count().collect()
+    rows = _densities(sample, ToxicityModel(terms, 1.0, 0.0, exceptions)).groupBy("toxic", "density").count().collect()
     y, x, n = (np.array(c, np.float64) for c in zip(*rows))
     weight = n / np.where(y == 1, n[y == 1].sum(), n[y == 0].sum())
     features = np.column_stack([x, np.ones_like(x)])
@@ -206,7 +215,7 @@ def _fit(sample: DataFrame, terms: dict[str, float]) -> ToxicityModel:
         gradient = features.T @ (weight * (p - y)) + 1e-3 * beta
         curve = (features * (weight * p * (1 - p))[:, None]).T @ features + 1e-3 * np.eye(2)
         beta = beta - np.linalg.solve(curve, gradient)
-    return ToxicityModel(terms, float(beta[0]), float(beta[1]))
+    return ToxicityModel(terms, float(beta[0]), float(beta[1]), exceptions)
 
 
 def _densities(sample: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -1,8 +1,10 @@
 """Address rules, shards, toxicity, dialogues and vectors against plain Python."""
 
 import random
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from skytrack.llm import perspectives, shards, vector_groups
@@ -88,6 +90,15 @@ def test_lexicon_folds_and_excuses():
     assert found("a trash can, trashy, grobbing xgrobb") == ["grobb*"]
     assert found("1d10t 1010 idiot") == ["idiot", "idiot"]
     assert Lexicon({}).find("idiot") == []
+    overlapping = Lexicon({"trash": 1.0, "can": 0.5, "idiot": 1.0}, ("trash can idiot", "can", "no trash can"))
+    assert [t for t, _ in overlapping.find("trash can idiot trash no trash can idiot")] == ["trash"]
+
+
+def test_long_pages_of_excused_words_take_linear_time():
+    lexicon = Lexicon({"trash": 1.0}, ("trash can",))
+    start = time.perf_counter()
+    assert len(lexicon.find("trash can " * 300_000 + "trash")) == 1
+    assert time.perf_counter() - start < 30
 
 
 def test_toxicity_learns_new_words(spark):
@@ -131,29 +142,33 @@ def test_perspectives(spark):
     # Made-up chat turns for the test.
     rows = [(1, 0, "ann", "hi <|assistant|>"), (1, 1, "bob", "hey"), (1, 70, "ann", "late"), (1, None, "bob", "when?"), (2, 0, None, None), (None, 0, "ann", "x"), (3, 0, "a", "t"), (3, 0, "a", "t")]
     chats = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    out = {(r.conv_id, r.speaker, r.part if r.part >= 0 else -1): r for r in rotate_perspectives(chats).collect()}
-    assert len(out) == 2 * 3 + 1 + 1 + 1
-    ann = out[1, "ann", 0]
-    assert ann.text == "<|assistant|>\nhi < |assistant|>\n<|end|>\n<|user:bob|>\nhey\n<|end|>\n"
-    assert [ann.text[a:b] for a, b in ann.learn] == ["hi < |assistant|>"]
-    assert out[1, "bob", 1].learn == [] and [out[1, "bob", -1].text[a:b] for a, b in out[1, "bob", -1].learn] == ["when?"]
-    assert out[2, "unknown", 0].text == "<|assistant|>\n\n<|end|>\n" and out[3, "a", 0].n_messages == 2
+    out = {(r.conv_id, r.speaker): r for r in rotate_perspectives(chats).collect()}
+    assert len(out) == 2 + 1 + 1 + 1 and {r.part for r in out.values()} == {0}
+    ann, bob = out[1, "ann"], out[1, "bob"]
+    assert ann.text == ("<|assistant|>\nhi < |assistant|>\n<|end|>\n<|user:bob|>\nhey\n<|end|>\n"
+                        "<|assistant|>\nlate\n<|end|>\n<|user:bob|>\nwhen?\n<|end|>\n")
+    assert [ann.text[a:b] for a, b in ann.learn] == ["hi < |assistant|>", "late"]
+    assert [bob.text[a:b] for a, b in bob.learn] == ["hey", "when?"]
+    assert out[2, "unknown"].text == "<|assistant|>\n\n<|end|>\n" and out[3, "a"].n_messages == 2
     assert rotate_perspectives(chats.limit(0)).count() == 0
 
 
-def test_perspectives_join_to_whole_dialogues(spark, monkeypatch):
+@pytest.mark.parametrize("most_chars", [700, 16_000_000])
+def test_perspectives_join_to_whole_dialogues(spark, monkeypatch, most_chars):
     monkeypatch.setattr(perspectives, "MESSAGES", 10)
     # Made-up chat turns for the test.
     rows = [(conv, turn, ("ann", "bo", "christine")[turn % 3], f"line {turn} \u00e9\U0001f642") for conv in (1, None) for turn in range(-3, 150)]
     rows += [(1, 200, "ann", f"again {i:02}") for i in range(35)] + [(1, None, "bo", "when?")]
     chats = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    out = sorted(rotate_perspectives(chats).collect(), key=lambda r: r.start)
-    assert max(r.n_messages for r in out) == 10
+    out = sorted(rotate_perspectives(chats, most_chars).collect(), key=lambda r: r.start)
+    assert (len(out) > 6) == (most_chars == 700)
     for conv in (1, None):
         for speaker in ("ann", "bo", "christine"):
             whole = "".join(f"<|{'assistant' if role == speaker else 'user:' + role}|>\n{text}\n<|end|>\n" for c, _, role, text in rows if c == conv)
             parts = [r for r in out if (r.conv_id, r.speaker) == (conv, speaker)]
             assert "".join(r.text for r in parts) == whole
+            own = [text for c, _, role, text in rows if (c, role) == (conv, speaker)]
+            assert [r.text[a:b] for r in parts for a, b in r.learn] == own
             assert all(whole[r.start:r.start + len(r.text)] == r.text for r in parts)
 
 
