@@ -83,7 +83,8 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_
     """``docs`` with the later copies of repeated line runs cut from the text column.
 
     A run counts from ``min_words`` words on; the copy in the document of the
-    least id, and there the first, stays. Adds ``count_col``, how many lines went,
+    least id, and there the first, stays; of copies that overlap it, only the
+    lines behind it go. Adds ``count_col``, how many lines went,
     replacing a column of that name. Texts without a repeated run, and null texts, are
     unchanged; a text that consists of later copies becomes empty. Rows that
     repeat both id and text count as one document. A null id comes before all
@@ -108,7 +109,11 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = 50, id_col: str = "doc_
     runs = save_step(rows.mapInArrow(find, schema), "line-runs")
     place = F.struct("doc", "row", "line")
     interval = runs.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    later = runs.join(interval, "name").where(place > F.col("first")).select("row", "line", "n").distinct()
+    later = runs.join(interval, "name").where(place > F.col("first"))
+    # A copy that overlaps the first one loses only the lines behind it.
+    beside = F.struct("doc", "row").eqNullSafe(F.struct("first.doc", "first.row"))
+    start = F.when(beside, F.greatest("line", F.col("first.line") + F.col("n"))).otherwise(F.col("line"))
+    later = later.select("row", start.alias("line"), (F.col("line") + F.col("n") - start).alias("n")).distinct()
     cuts = later.groupBy("row").agg(F.collect_list(F.struct("line", "n")).alias("cuts"))
 
     names = [c for c in docs.columns if c != count_col]

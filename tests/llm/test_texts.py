@@ -146,7 +146,7 @@ def test_similar_groups_keep_the_texts_of_a_repeated_id_apart(spark):
 
 
 def brute_cut(texts, min_words):
-    """Lines in any run of at least ``min_words`` words that also begins at an earlier place."""
+    """Texts without the runs of at least ``min_words`` words that also begin at an earlier place, but for lines of that copy."""
     places = [(d, i) for d, t in enumerate(texts) for i in range(len(t))]
     gone = [[False] * len(t) for t in texts]
     for k, (d, i) in enumerate(places):
@@ -154,8 +154,10 @@ def brute_cut(texts, min_words):
             n = 0
             while i + n < len(texts[d]) and j + n < len(texts[e]) and texts[d][i + n] == texts[e][j + n]:
                 n += 1
-            if sum(len(x.split()) for x in texts[d][i:i + n]) >= min_words:
-                gone[d][i:i + n] = [True] * n
+            for m in range(1, n + 1):
+                start = max(i, j + m) if d == e else i
+                if sum(len(x.split()) for x in texts[d][i:i + m]) >= min_words:
+                    gone[d][start:i + m] = [True] * (i + m - start)
     return ["\n".join(x for x, out in zip(t, g) if not out) for t, g in zip(texts, gone)]
 
 
@@ -175,6 +177,14 @@ def test_line_runs_equal_all_pairs(spark):
     assert [found[i] for i in range(len(texts))] == brute_cut(texts, 10)
 
 
+def test_first_copy_of_overlapping_runs_stays_whole(spark):
+    line, other = words(1, 25), words(2, 30)
+    rows = [(1, "\n".join([line] * 3)), (2, "\n".join([line] * 9)), (3, "\n".join([other, line] * 4)), (4, "\n".join([line, "x", line]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.lines_removed) for r in drop_repeated_runs(docs).collect()}
+    assert found == {1: (f"{line}\n{line}", 1), 2: ("", 9), 3: (f"{other}\n{line}", 6), 4: (rows[3][1], 0)}
+
+
 def test_line_runs_odd_rows(spark):
     long = words(1, 60)
     rows = [(5, long, "a"), (5, long, "a"), (6, f"x\n{long}\ny", "b"), (None, "short", None), (7, None, "c"), (8, "", "d")]
