@@ -25,3 +25,19 @@ def test_counts_and_gaps(spark):
             fix(id=None, ts=T + 5), fix(id=4, lat=None, ts=T + 6), fix(id=5, ts=0), fix(id=6, lat=91.0, ts=T + 7)]
     assert seen(spark, rows)[10, 20] == (5, 3, T + 200_010, 199_950)
     assert seen(spark, rows[:2])[10, 20] == (2, 1, T, None)
+
+
+def test_objects_and_gaps_across_ranges(spark):
+    # Object 1 has nearly all fixes, so that several ranges share it, and a second has many objects.
+    rows = [fix(id=1, ts=T + 3 * i, record_id=f"a{i}") for i in range(3000)] + [fix(id=i, ts=T + 20_000, record_id=f"b{i}") for i in range(500)]
+    assert seen(spark, rows)[10, 20] == (3500, 500, T + 20_000, 20_000 - 3 * 2999)
+
+
+def test_only_fixes_are_shuffled(spark):
+    # A fix at the pole has 1,800 cells in view.
+    plan = coverage_revisit_map(positions_df(spark, [fix(lat=90.0)]))._jdf.queryExecution().optimizedPlan().toString()
+    exchanged = [i for i, line in enumerate(plan.splitlines()) if "RepartitionByExpression" in line]
+    exploded = [i for i, line in enumerate(plan.splitlines()) if "Generate explode" in line]
+    summarised = [i for i, line in enumerate(plan.splitlines()) if "MapInArrow" in line]
+    assert len(exchanged) == len(exploded) == len(summarised) == 2
+    assert all(m < e < x for m, e, x in zip(summarised, exploded, exchanged))
