@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators.health import days_to_scan, fixes_as_summaries, summarise_days
 from .files import folder_names, path_exists
-from .store import PositionStore
+from .store import FAR_DAY, PositionStore
 
 
 class DaySummaries:
@@ -42,7 +42,8 @@ class DaySummaries:
         return saved.filter(F.col("version").isin(known)), {day: v for day, v in versions.items() if v not in known}
 
     def refresh(self, as_of: int) -> int:
-        """Summarise the days that have no true summary, but for the day of ``as_of``, which still grows.
+        """Summarise the days that have no true summary, but for the day of ``as_of``, which still grows,
+        and the folder of far days, which holds more than one.
 
         Returns how many days were read. Summaries that are still true are
         carried over into the new table; a run that stops early changes nothing.
@@ -50,6 +51,7 @@ class DaySummaries:
         rows, versions = self.store.read_with_versions()
         true, missing = self._split(versions)
         missing.pop(int(as_of) // 86400, None)
+        missing.pop(FAR_DAY, None)
         if missing:
             named = self.spark.createDataFrame(list(missing.items()), "event_day long, version string")
             new = summarise_days(rows.filter(F.col("event_day").isin(list(missing)))).join(named, "event_day")

@@ -2,6 +2,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from skytrack.operators.track import latest_position, recent_positions
 from skytrack.session import checkpoint_root
@@ -158,3 +159,20 @@ def test_monitoring_run_measures_then_purges(spark, store):
     assert spark.read.parquet(reports).count() == 1
     again = monitoring_cycle(spark, store, T, reports).first()
     assert again["deleted_rows"] == 0 and again["total_records"] == 3
+
+
+def test_far_days_share_a_folder(spark):
+    # Made-up times in milliseconds, each of which is a day of its own.
+    far = [fix(ts=(T + 1000 * i) * 1000) for i in range(40)]
+    rows = positions_df(spark, [fix(ts=T), *far])
+    store, apart = (PositionStore(spark, f"{checkpoint_root(spark)}/far-{uuid.uuid4().hex}", far_days_together=t) for t in (True, False))
+    for s in (store, apart):
+        s.append(rows)
+    folders = [len({f.split("/")[-2] for f in s.read().inputFiles()}) for s in (store, apart)]
+    assert folders == [2, 41]
+    day = far[7][2] // 86400
+    for s in (store, apart):
+        assert sorted(s.read(with_day=True).collect()) == sorted(apart.read(with_day=True).collect())
+        assert s.read_days([day]).filter(F.col("event_day") == day).count() == 1
+        assert s.purge(T + 86401) == {"deleted_rows": 1, "remaining_rows": 40}
+        assert s.read().count() == 40
