@@ -3,10 +3,13 @@ import time
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from skytrack.plans.loads import backfill_positions
 from skytrack.session import checkpoint_root
 from skytrack.sources.jdbc import DatabasePositions, create_positions_table
+from skytrack.sources.log_steps import plan_steps, read_step
+from skytrack.sources.message_log import read_log
 from skytrack.sources.store import PositionStore
 from skytrack.streaming.ingest import IngestSink, read_audit, read_quarantine, start_capped_ingest, start_ingest
 from skytrack.schema import POSITIONS_SCHEMA
@@ -176,6 +179,15 @@ def test_capped_ingest_reads_bounded_batches_and_resumes(spark):
     assert store.read().count() == whole.read().count() + 2
 
 
+def test_messages_of_one_file_are_decoded_in_several_tasks(spark):
+    log_folder, steps_path = new_root(spark, "log"), new_root(spark, "steps")
+    write_log_files(spark, made_up_log(), log_folder, per_file=12)
+    assert plan_steps(read_log(spark, log_folder), steps_path, 100) == 1
+    step = read_step(spark, log_folder, steps_path, 1)
+    assert sorted(map(str, step.collect())) == sorted(map(str, read_log(spark, log_folder).collect()))
+    assert step.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_ingest_into_a_database_survives_a_replay(spark, monkeypatch):
     url = f"jdbc:derby:memory:ingest_{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
