@@ -1,6 +1,8 @@
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from skytrack.functions.json_codec import fix_fields, is_plain, parse_fix, parse_plain, whole_object
 from skytrack.operators import messages, quality
 from skytrack.operators.ingest import quarantine, reconcile
 from skytrack.schema import MESSAGE_COLUMNS
@@ -38,6 +40,21 @@ def test_decode_types_are_strict_and_malformed_is_flagged(spark):
     assert d[11]["latitude"] is None and d[11]["id"] == 1
 
 
+def test_fast_parse_is_kept_only_where_it_equals_the_careful_one(spark):
+    # Made-up values: text fields of every JSON type, and what may stand around an object.
+    texts = ['"daylight"', "null", '""', '" daylight"', '"12"', "12", "-1.5", "true", '"true"', "false", "[1]", '["A"]', '"[1]"', '{"a": 1}', '"a}b"', '"\\u00e9}"', '"\\u007b"', '"Étoile"']
+    values = [f'{{"id": 5, "timestamp": 100, "{field}": {text}}}' for text in texts for field in ("visibility", "name")]
+    first = values[0]
+    values += [first + " ", " " + first, first + first, first + "]}", first[:-1], f"[{first}]", "{}", "{", "}", "", None, '{"id": "5"}', '{"id": 5.0, "timestamp": 1}', '{"id": 5, "id": 6}', '{"~misfit": "a", "id": 5}', '{"id": 5, "seq": [1, 2]}']
+    log = log_df(spark, [message(i, v) for i, v in enumerate(values)])
+    parsed = log.select("log_offset", F.inline(F.array(F.struct(parse_fix(F.col("msg_value").cast("string")).alias("_all")))))
+    parsed = parsed.select("log_offset", whole_object(F.col("_all")).alias("_parsed"))
+    careful = parsed.select("log_offset", *fix_fields(ok=F.col("_parsed").isNotNull()))
+    assert sorted(messages.decode_messages(log).collect(), key=str) == sorted(careful.collect(), key=str)
+    sure = log.select("log_offset", is_plain(F.col("msg_value"), parse_plain(F.col("msg_value")))).collect()
+    assert {texts[i // 2] for i, s in sure if s and i < 2 * len(texts)} == {'"daylight"', "null", '"\\u007b"', '"Étoile"'}
+
+
 def test_only_one_complete_utf8_object_is_accepted(spark):
     good = '{"id": 5, "timestamp": 1}'
     bad = [good + " trailing", good + good, f"{good}, {good}", good + "]", good + "] x", f"{good}, {good}] x", f"[{good}]",
