@@ -4,8 +4,9 @@ from pyspark.sql import functions as F
 
 from skytrack.functions.json_codec import fix_fields, is_plain, parse_fix, parse_plain, whole_object
 from skytrack.operators import messages, quality
-from skytrack.operators.ingest import quarantine, reconcile
+from skytrack.operators.ingest import plan_ingest, quarantine, reconcile
 from skytrack.schema import MESSAGE_COLUMNS
+from skytrack.sources.store import with_event_day
 
 from .rows import fix, fix_message, log_df, message, positions_df
 
@@ -115,6 +116,19 @@ def test_new_positions_law(spark):
     assert out.count() + matched.count() == incoming.count()
 
 
+def test_a_small_batch_finds_its_new_rows_without_a_shuffle(spark):
+    # Made-up log with repeats, a reject and two stored keys, one of them stored twice.
+    log = log_df(spark, [fix_message(0, ts=1), fix_message(1, ts=2), fix_message(2, ts=1, altitude=1.0), message(3, "{oops"),
+                         fix_message(4, ts=90_000), fix_message(5, ts=90_001), fix_message(6, id=8, ts=1)])
+    stored = with_event_day(positions_df(spark, [fix(ts=2), fix(ts=2), fix(ts=90_000), fix(ts=5)]).repartition(3))
+    small, large = (plan_ingest(log, stored, 0, is_small=s).new_rows for s in (True, False))
+    assert sorted(small.collect()) == sorted(large.collect())
+    assert sorted((r["record_id"], r["altitude_km"]) for r in small.collect()) == [("7_1", 408.0), ("7_90001", 408.0), ("8_1", 408.0)]
+    held = with_event_day(positions_df(spark, [fix(ts=2)]))
+    plan = plan_ingest(log, held, 0, is_small=True).new_rows._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan
+
+
 def test_quarantine_and_reconciliation_account_for_every_message(spark):
     # Made-up log: good fixes, a repeat, a changed re-send, rejects of each kind, one already stored key.
     log = log_df(spark, [
